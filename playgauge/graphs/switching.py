@@ -60,7 +60,7 @@ def game_centrality(usage: DataFrame, damping: float = 0.85, hub_size: int = 64)
         games = scratch.save(_game_nodes(histories, members))
 
         is_hub = F.col("size") > hub_size
-        nodes = games.select("node", F.lit(1.0).alias("inflow")).union(
+        inflow = games.select("node", F.lit(1.0).alias("flow")).union(
             events.filter(is_hub).select("hub", F.lit(0.0))
         )
         members = lookup(members, games, ["pkgName"]).withColumn(
@@ -69,7 +69,7 @@ def game_centrality(usage: DataFrame, damping: float = 0.85, hub_size: int = 64)
         edges = _direct_edges(members.filter(~is_hub)).union(_hub_edges(members.filter(is_hub)))
 
         # Jumps land on all games alike, so the flow is the PageRank up to a constant factor.
-        ranked = games.join(steady_flow(nodes, edges, scratch), "node")
+        ranked = scratch.save(games.join(steady_flow(inflow, edges, scratch), "node"))
         score = F.col("flow") / ranked.select(F.sum("flow")).first()[0]
         return materialize(
             ranked.select("pkgName", score.alias("score"), "in_weight", "out_weight"), "centrality"

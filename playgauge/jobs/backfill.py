@@ -8,13 +8,14 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.files import FileSystem
 from playgauge.jobs.results import read_result, write_result
 from playgauge.operators.performance import game_performance, panel_size
 from playgauge.plans.joins import local_table
+from playgauge.plans.months import Months
 from playgauge.plans.scratch import Scratch
 from playgauge.sources.journal import Journal
 from playgauge.sources.loading import REPORT_SCHEMA, Load, load_months
-from playgauge.sources.manifest import manifest_entries
 
 PROGRESS_SCHEMA = (
     "date string, status string, run_no bigint, shard_num bigint, input_rows bigint, "
@@ -37,17 +38,17 @@ def run_backfill(
     """
     spark = manifest.sparkSession
     progress = _progress(spark, output_folder)
-    settled = dict(progress.read().select("date", "run_no").collect())
-    run_no = max(settled.values(), default=0) + 1
-    listed = {entry.date for entry in manifest_entries(manifest)}
-    pending = sorted(listed - settled.keys())[:stop_after]
-    for months in batched(pending, months_per_step):
+    pending = Months.of(manifest.join(progress.read(), "date", "left_anti")).labels
+    if not pending:
+        return ()
+    run_no = _register_run(spark, output_folder)
+    for months in batched(pending[:stop_after], months_per_step):
         with Scratch(spark, "backfill") as scratch:
             load = load_months(input_folder, manifest, months, scratch)
             write_result(game_performance(load.records), output_folder, "perf", load.months)
             written = read_result(spark, output_folder, "perf").filter(F.col("date").isin(*months))
             progress.append(_progress_rows(load, written, run_no))
-    return pending
+    return pending[:stop_after]
 
 
 def read_progress(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -59,6 +60,14 @@ def _progress(spark: SparkSession, output_folder: str) -> Journal:
     return Journal(spark, f"{output_folder}/progress", PROGRESS_SCHEMA, by_month=False)
 
 
+def _register_run(spark: SparkSession, output_folder: str) -> int:
+    """Take the next run number. A run that stops before settling anything still uses one up."""
+    storage = FileSystem(spark, output_folder)
+    run_no = len(storage.names(f"{output_folder}/runs")) + 1
+    storage.touch(f"{output_folder}/runs/{run_no}")
+    return run_no
+
+
 def _progress_rows(load: Load, written: DataFrame, run_no: int) -> DataFrame:
     done = F.col("status") == "loaded"
 

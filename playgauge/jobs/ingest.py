@@ -12,22 +12,23 @@ from playgauge.plans.scratch import Scratch
 from playgauge.schema import LOADED_USAGE_SCHEMA, QUARANTINE_SCHEMA
 from playgauge.sources.loading import MonthReport, load_months, write_load_report
 from playgauge.sources.monthly import read_monthly_table, write_monthly_table
+from playgauge.sources.tables import USAGE_TABLE
 
 
 def run_load(
     input_folder: str, manifest: DataFrame, output_folder: str, months: Sequence[str] | None = None
 ) -> list[MonthReport]:
-    """Load the given months, or all, into ``usage/``, and their dropped lines into ``quarantine/``.
+    """Load the given months, or all, so that the output folder can serve as a data folder.
 
-    ``seq`` numbers each month's records from 1 in input order. Only the files of the given months
-    are read, and only these months are replaced.
+    ``seq`` numbers each month's records from 1 in input order, and dropped lines are kept under
+    ``quarantine/``. Only the files of the given months are read, and only these are replaced.
     """
     spark = manifest.sparkSession
     with Scratch(spark, "load") as scratch:
         load = load_months(input_folder, manifest, months, scratch)
         usage = close_gaps(load.records, ["date"], "seq")
         writes = [
-            lambda: write_monthly_table(usage, f"{output_folder}/usage", load.months),
+            lambda: write_monthly_table(usage, f"{output_folder}/{USAGE_TABLE}", load.months),
             lambda: write_monthly_table(load.dropped, f"{output_folder}/quarantine", load.months),
             lambda: write_load_report(spark, load.report, output_folder),
         ]
@@ -37,7 +38,7 @@ def run_load(
 
 def read_loaded_usage(spark: SparkSession, output_folder: str) -> DataFrame:
     """The usage table that ``run_load`` keeps. Every operator accepts it."""
-    return read_monthly_table(spark, f"{output_folder}/usage", LOADED_USAGE_SCHEMA)
+    return read_monthly_table(spark, f"{output_folder}/{USAGE_TABLE}", LOADED_USAGE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:

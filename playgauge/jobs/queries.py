@@ -12,9 +12,14 @@ from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.user_apps import UserAppTable
 from playgauge.plans.months import Months
 from playgauge.plans.scratch import new_folder
-from playgauge.sources.loading import accepted_months
-from playgauge.sources.queries import restored_input
-from playgauge.sources.tables import read_late_usage, read_shard_manifest, read_usage
+from playgauge.sources.archive import restore_shards
+from playgauge.sources.loading import accepted_months, read_load_report
+from playgauge.sources.tables import (
+    read_late_usage,
+    read_shard_lines,
+    read_shard_manifest,
+    read_usage,
+)
 
 
 def job_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +81,13 @@ def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_loaded_usage(spark, output)
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run that writes no result: each month's records and dropped lines, or why it is refused."""
+    shards, manifest, output = _job_arguments(spark, data_dir)
+    results.run_results(shards, manifest, output, results=[])
+    return read_load_report(spark, output)
+
+
 def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored performance table after the months with late records were recomputed."""
     usage, folder = read_usage(spark, data_dir), new_folder(spark, "performance")
@@ -84,6 +96,12 @@ def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.read_performance(spark, folder)
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings to which late records add users, and how their published rates move."""
+    late = read_late_usage(spark, data_dir)
+    return restatement.restatement_impact(read_usage(spark, data_dir), late)
+
+
 def upsert_user_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of users' apps after the late records were merged into it."""
     table = UserAppTable(spark, new_folder(spark, "user-apps"))
@@ -104,8 +122,8 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job_arguments(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, str]:
-    manifest = read_shard_manifest(spark, data_dir)
-    return restored_input(spark, data_dir), manifest, new_folder(spark, "output")
+    shards = restore_shards(read_shard_lines(spark, data_dir))
+    return shards, read_shard_manifest(spark, data_dir), new_folder(spark, "output")
 
 
 def _run_one_result(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

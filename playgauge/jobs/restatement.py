@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.functions.usage import known
+from playgauge.operators.audiences import game_rows
 from playgauge.operators.performance import game_performance
+from playgauge.plans.joins import lookup
 from playgauge.plans.months import Months
-from playgauge.schema import FIELD_NAMES, PERFORMANCE_SCHEMA
+from playgauge.schema import FIELD_NAMES, LISTING, PERFORMANCE_SCHEMA, USER
 from playgauge.sources.monthly import read_monthly_table, write_monthly_table
 
 
@@ -24,13 +27,49 @@ def restate_performance(usage: DataFrame, late: DataFrame, folder: str) -> tuple
     not an input, so a stopped run can simply be repeated.
     """
     months = Months.of(late)
-    columns = [*FIELD_NAMES, "date"]
-    records = usage.filter(months.contains()).select(columns).unionByName(late.select(columns))
-    restated = game_performance(records).withColumn("restated", F.lit(True))
-    write_monthly_table(restated, folder, months.labels)
+    restated = game_performance(_with_late(usage, late, months))
+    write_monthly_table(restated.withColumn("restated", F.lit(True)), folder, months.labels)
     return months.labels
 
 
+def restatement_impact(usage: DataFrame, late: DataFrame) -> DataFrame:
+    """What a restatement would change: the listings that gain users, and how their rates move.
+
+    A rate can fall although users are added, if the panel grows faster. A missing rate counts as 0.
+    """
+    records = _with_late(usage, late, Months.of(late)).filter(known("tdid"))
+
+    def before_and_after(count: str, only_late: str) -> list[Column]:
+        before = F.count_if(~F.col(only_late)).alias(f"{count}_before")
+        return [before, F.count(only_late).alias(f"{count}_after")]
+
+    def change(count: str) -> Column:
+        before = F.coalesce(F.try_divide(f"{count}_before", "user_before"), F.lit(0.0))
+        return F.col(f"{count}_after") / F.col("user_after") - before
+
+    seen = F.bool_and("is_late").alias("seen_late")
+    played = F.bool_and(F.when(F.col("is_active"), F.col("is_late"))).alias("played_late")
+    panel = records.groupBy(*USER).agg(seen).groupBy("date").agg(*before_and_after("user", "seen_late"))
+    gains = (
+        game_rows(records, "pkgName")
+        .groupBy(*LISTING, "tdid")
+        .agg(seen, played)
+        .groupBy(*LISTING)
+        .agg(*before_and_after("active", "played_late"), *before_and_after("cover", "seen_late"))
+        .filter("active_after > active_before OR cover_after > cover_before")
+    )
+    return lookup(gains, panel, ["date"]).select(
+        *gains.columns, change("active").alias("mau_change"), change("cover").alias("coverage_change")
+    )
+
+
 def read_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table. ``restated`` marks the months that late records have touched."""
     return read_monthly_table(spark, folder, f"{PERFORMANCE_SCHEMA}, restated boolean")
+
+
+def _with_late(usage: DataFrame, late: DataFrame, months: Months) -> DataFrame:
+    """The loaded and the late records of the given months, told apart by ``is_late``."""
+    columns = [*FIELD_NAMES, "date"]
+    loaded = usage.filter(months.contains()).select(*columns, F.lit(False).alias("is_late"))
+    return loaded.unionByName(late.select(*columns, F.lit(True).alias("is_late")))

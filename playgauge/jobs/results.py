@@ -119,9 +119,9 @@ def _compute(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str,
         builders["perf"] = lambda: rates
         builders["mau"] = partial(performance.active_part, rates)
         builders["cover"] = partial(performance.coverage_part, rates)
-    tallies = None
+    gamers = None
     if wanted >= {"gamedemand", "demand_category"}:
-        tallies = scratch.save(profiles.category_tallies(usage))
-    builders["gamedemand"] = partial(demand.game_demand, usage, tallies)
-    builders["demand_category"] = partial(demand.category_demand, usage, tallies)
+        gamers = scratch.save(profiles.gamer_profiles(usage))
+    builders["gamedemand"] = partial(demand.game_demand, usage, gamers)
+    builders["demand_category"] = partial(demand.category_demand, usage, gamers)
     return {name: builders[name]() for name in RESULTS if name in wanted}

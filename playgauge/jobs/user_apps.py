@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import known
+from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.months import Months
 from playgauge.sources.journal import Journal
 
@@ -63,9 +64,9 @@ class UserAppTable:
 
 
 def _one_row_per_key(records: DataFrame) -> DataFrame:
-    return (
-        records.filter(known(*_KEY))
-        .groupBy(F.xxhash64(*_KEY), *_KEY)
-        .agg(F.min(F.struct(*_FIRST_RECORD)).alias("first"), F.max("is_active").alias("is_active"))
-        .select(*_KEY, "first.*", "is_active")
-    )
+    return aggregate_by(
+        records.filter(known(*_KEY)),
+        _KEY,
+        F.min(F.struct(*_FIRST_RECORD)).alias("first"),
+        F.max("is_active").alias("is_active"),
+    ).select(*_KEY, "first.*", "is_active")

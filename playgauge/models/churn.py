@@ -6,12 +6,13 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import any_active, known, usage_count
 from playgauge.models.linear import LinearModel
 from playgauge.operators.audiences import game_rows
+from playgauge.plans.grouping import window_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.months import Months
 from playgauge.plans.scratch import Scratch, materialize
@@ -64,7 +65,7 @@ def churn_examples(usage: DataFrame, months: Months, scratch: Scratch) -> DataFr
     )
     staying = usage.filter(known("tdid")).select("tdid", (months.position() - 1).alias("month"))
 
-    life = Window.partitionBy(F.xxhash64("tdid", "pkgName"), "tdid", "pkgName").orderBy("month")
+    life = window_by("tdid", "pkgName").orderBy("month")
     month_played = F.when(F.col("active"), F.col("month"))
     played = held.withColumns(
         {

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import is_game, known
+from playgauge.operators.demand import category_demand
+from playgauge.operators.profiles import gamer_profiles
 from playgauge.plans.scratch import materialize
 
 # Rates are measured as if every id had this many more ordinary apps, so that an id with three
@@ -55,6 +57,12 @@ def unusual_devices(usage: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def screened_category_demand(usage: DataFrame) -> DataFrame:
+    """``category_demand`` without the unusual ids, of which one can make up most of a variance."""
+    unusual = unusual_devices(usage).filter("is_unusual")
+    return category_demand(usage, gamer_profiles(usage).join(unusual, "tdid", "left_anti"))
+
+
 def _device_profiles(usage: DataFrame) -> DataFrame:
     records = usage.filter(known("tdid"))
     presence = records.groupBy("tdid").agg(

@@ -62,3 +62,8 @@ def mau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids scored by how unlike a real phone they are, to find shared ids and test benches."""
     return devices.unusual_devices(read_usage(spark, data_dir))
+
+
+def screened_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category demand table without the shared ids and test benches that distort it."""
+    return devices.screened_category_demand(read_usage(spark, data_dir))

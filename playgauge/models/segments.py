@@ -131,7 +131,9 @@ def _inputs() -> list[Column]:
 
 
 def _k_means(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
-    estimator = KMeans(k=segments, weightCol="count", seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-10)
-    fitted = estimator.fit(points)
+    # The block solver fails when there are fewer distinct points than centres.
+    fitted = KMeans(
+        k=segments, weightCol="count", seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-10, solver="row"
+    ).fit(points)
     centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     return fitted.summary.trainingCost, centres

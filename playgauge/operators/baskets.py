@@ -50,7 +50,7 @@ def frequent_game_bundles(
         support = F.col("user_num") / basket_num
         described = (
             lookup(bundles.withColumn("game", F.explode("bundle")), games, ["game"])
-            .groupBy(F.xxhash64("bundle"), "bundle", "user_num")
+            .groupBy("user_num", "bundle")
             .agg(
                 F.sort_array(F.collect_list("pkgName")).alias("games"),
                 F.count("*").alias("game_num"),

@@ -20,6 +20,7 @@ from playgauge.operators.performance import game_performance
 from playgauge.operators.profiles import FEATURES
 from playgauge.plans.histograms import histogram, quantile, value_count
 from playgauge.plans.joins import lookup
+from playgauge.plans.scratch import materialize
 from playgauge.schema import CATEGORY, GAME, LISTING, USER
 
 # The user features and the stems of their columns in the demand tables.
@@ -31,6 +32,7 @@ FEATURE_STEMS = {
     "ratio_game": "rgame",
     "ratio_game_type": "rgtype",
 }
+SHARE_STEM = {"type_ratio": "type_ratio"}
 GAME_DEMAND_COLUMNS = tuple(f"g_{stem}_{kind}" for stem in FEATURE_STEMS.values() for kind in "mv")
 PROFILE_COLUMNS = tuple(name.removeprefix("g_") for name in GAME_DEMAND_COLUMNS)
 SHARE_COLUMNS = ("type_ratio_m", "type_ratio_v")
@@ -39,51 +41,50 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 _NO_CORRELATION = 1e-9
 
 
-def category_members(usage: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
-    """One row per month, game category and user, with ``played`` and the user's features.
+def category_members(usage: DataFrame, gamers: DataFrame | None = None) -> DataFrame:
+    """One row per month, game category and user: ``played``, the features and ``type_ratio``.
 
-    Here and below, ``tallies`` can be a stored ``category_tallies(usage)`` that results share.
+    ``type_ratio`` is the category's share of the user's games. It is null, not 0, if none of the
+    user's apps comes first under the category. Here and below, ``gamers`` can be a stored
+    ``gamer_profiles(usage)`` that several results share.
     """
-    return lookup(category_players(usage), _features(usage, tallies), USER)
+    share = F.try_divide(F.try_element_at("game_mix", category_key()), "game_num")
+    return lookup(category_players(usage), _gamers(usage, gamers), USER).select(
+        *CATEGORY, "tdid", "played", *FEATURES, share.alias("type_ratio")
+    )
 
 
-def category_profile_stats(usage: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
-    """Mean and variance of the six features over each game category's users, per month."""
+def category_demand(usage: DataFrame, gamers: DataFrame | None = None) -> DataFrame:
+    """Mean and variance of the six features and ``type_ratio`` over each category's users."""
     return (
-        category_members(usage, tallies)
+        category_members(usage, gamers)
         .groupBy(*CATEGORY)
-        .agg(*means_and_variances(FEATURE_STEMS))
-        .select("type_code", *PROFILE_COLUMNS, "date")
+        .agg(*means_and_variances(FEATURE_STEMS | SHARE_STEM))
+        .select("type_code", *PROFILE_COLUMNS, *SHARE_COLUMNS, "date")
     )
 
 
-def category_share_stats(usage: DataFrame) -> DataFrame:
-    """Mean and variance of the share that each category has among its users' games, per month."""
-    stats = _share_stats(profiles.game_tallies(usage))
-    return profiles.with_codes(stats, usage).select("type_code", *SHARE_COLUMNS, "date")
-
+def category_profile_stats(usage: DataFrame) -> DataFrame:
+    """Mean and variance of the six features over each game category's users, per month."""
+    return category_demand(usage).drop(*SHARE_COLUMNS)
 
-def category_demand(usage: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
-    """``category_profile_stats`` and ``category_share_stats`` side by side.
 
-    The shares are null for a category under which none of its users' apps comes first.
-    """
-    tallies = _tallies(usage, tallies)
-    shares = _share_stats(profiles.leading_games(tallies))
-    return (
-        category_profile_stats(usage, tallies)
-        .withColumn("category", category_key())
-        .join(shares, ["date", "category"], "left")
-        .select("type_code", *PROFILE_COLUMNS, *SHARE_COLUMNS, "date")
+def category_share_stats(usage: DataFrame) -> DataFrame:
+    """Mean and variance of the share that each category has among its users' games, per month."""
+    stats = (
+        profiles.category_shares(profiles.game_tallies(usage))
+        .groupBy("date", "category")
+        .agg(*means_and_variances(SHARE_STEM))
     )
+    return profiles.with_codes(stats, usage).select("type_code", *SHARE_COLUMNS, "date")
 
 
-def game_demand(usage: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+def game_demand(usage: DataFrame, gamers: DataFrame | None = None) -> DataFrame:
     """Mean and variance of the six features over each game's users, per month.
 
     A user who has a package under two game codes counts twice.
     """
-    stats = _audience_stats(game_audience(usage), _features(usage, tallies))
+    stats = _audience_stats(game_audience(usage), _gamers(usage, gamers))
     return stats.select("pkgName", *GAME_DEMAND_COLUMNS, "date")
 
 
@@ -96,10 +97,11 @@ def game_demand_distinct_users(usage: DataFrame) -> DataFrame:
 
 def game_month_panel(usage: DataFrame) -> DataFrame:
     """Every performance row with its category label, its game demand and its category demand."""
+    gamers = materialize(profiles.gamer_profiles(usage), "gamers")
     performance = game_performance(usage)
     panel = performance.join(listing_labels(usage), list(LISTING), "left")
-    panel = panel.join(game_demand(usage), list(GAME), "left")
-    panel = lookup(panel, category_demand(usage), CATEGORY, "left")
+    panel = panel.join(game_demand(usage, gamers), list(GAME), "left")
+    panel = lookup(panel, category_demand(usage, gamers), CATEGORY, "left")
     return panel.select(
         *performance.columns, "type", *GAME_DEMAND_COLUMNS, *PROFILE_COLUMNS, *SHARE_COLUMNS
     )
@@ -189,20 +191,8 @@ def demand_correlations(usage: DataFrame) -> DataFrame:
     )
 
 
-def _tallies(usage: DataFrame, stored: DataFrame | None) -> DataFrame:
-    return profiles.category_tallies(usage) if stored is None else stored
-
-
-def _features(usage: DataFrame, tallies: DataFrame | None) -> DataFrame:
-    return profiles.gamer_features(profiles.user_counts(_tallies(usage, tallies)))
-
-
-def _share_stats(games: DataFrame) -> DataFrame:
-    return (
-        profiles.category_shares(games)
-        .groupBy("date", "category")
-        .agg(*means_and_variances({"type_ratio": "type_ratio"}))
-    )
+def _gamers(usage: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return profiles.gamer_profiles(usage) if stored is None else stored
 
 
 def _audience_stats(audience: DataFrame, features: DataFrame) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from playgauge.operators.audiences import game_rows, holdings
 from playgauge.operators.demand import category_members
 from playgauge.operators.performance import PERFORMANCE_COLUMNS
 from playgauge.operators.profiles import user_game_profile
+from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.months import Months
 from playgauge.plans.pairs import shared_users
@@ -29,13 +28,11 @@ _SKETCH_BITS = 13
 def approx_game_performance(usage: DataFrame) -> DataFrame:
     """The performance table from HyperLogLog sketches, which are shuffled in place of users."""
     active = F.hll_sketch_estimate(_user_sketch(F.col("is_active")))
-    counts = (
-        game_rows(usage, "pkgName")
-        .groupBy(F.xxhash64(*LISTING), *LISTING)
-        .agg(
-            F.when(any_active(), active).alias("active_num"),
-            F.hll_sketch_estimate(_user_sketch()).alias("cover_num"),
-        )
+    counts = aggregate_by(
+        game_rows(usage, "pkgName"),
+        LISTING,
+        F.when(any_active(), active).alias("active_num"),
+        F.hll_sketch_estimate(_user_sketch()).alias("cover_num"),
     )
     panel = usage.groupBy("date").agg(F.hll_sketch_estimate(_user_sketch()).alias("user_num"))
     return (
@@ -72,13 +69,12 @@ def cumulative_reach(sketches: DataFrame, months: Months) -> DataFrame:
 def approx_game_demand_quantiles(usage: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and upper decile of the games held by each game's users, to 1/``accuracy`` in rank."""
     quantiles = F.percentile_approx("game_num", [0.5, 0.9], accuracy)
-    return (
-        lookup(holdings(usage, "date"), user_game_profile(usage), USER)
-        .groupBy(F.xxhash64(*GAME).alias("digest"), *GAME)
-        .agg(
-            F.count("*").alias("audience_num"), quantiles[0].alias("p50"), quantiles[1].alias("p90")
-        )
-        .drop("digest")
+    return aggregate_by(
+        lookup(holdings(usage, "date"), user_game_profile(usage), USER),
+        GAME,
+        F.count("*").alias("audience_num"),
+        quantiles[0].alias("p50"),
+        quantiles[1].alias("p90"),
     )
 
 
@@ -147,62 +143,36 @@ def panel_sample(usage: DataFrame, fraction: float = 0.1, seed: int = 0) -> Data
 def demand_bootstrap_errors(usage: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
     """Bootstrap standard errors of each category's mean and variance of ``ratio_game``.
 
-    In a Poisson bootstrap every user is drawn Poisson(1) times, so the n users who share a value
-    are together drawn Poisson(n) times. Resampling therefore works on the histogram of values, and
-    its cost does not depend on the number of users.
+    Drawing users with replacement is the same as drawing multinomial counts for the values that
+    they have. The ratios are fractions of small numbers, so Spark first reduces a category's users
+    to a short histogram, and resampling costs the same for a thousand users as for a billion.
     """
-    cells = (
+    histograms = (
         category_members(usage)
         .filter(known("ratio_game"))
         .groupBy(*CATEGORY, F.col("ratio_game").alias("value"))
         .count()
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *CATEGORY, "value"), 1))
     )
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = [
-                np.append(count, np.random.default_rng(cell_seed).poisson(count, resamples))
-                for count, cell_seed in zip(batch["count"].to_numpy(), batch["seed"].to_numpy())
-            ]
-            column = pa.array(weights, pa.list_(pa.int64()))
-            yield batch.drop_columns(["count", "seed"]).append_column("weights", column)
-
-    schema = "date string, type_code string, value double, weights array<bigint>"
-    value, weight = F.col("value"), F.col("weight")
-    size, total = F.sum(weight), F.sum(weight * value)
-    scatter = F.sum(weight * value * value) - total * total / size
-    # Sample 0 is the observed one.
-    samples = (
-        cells.mapInArrow(draw, schema)
-        .select(*CATEGORY, value, F.posexplode("weights").alias("sample", "weight"))
-        .filter(weight > 0)
-        .groupBy(*CATEGORY, "sample")
-        .agg(
-            size.alias("size"),
-            (total / size).alias("mean"),
-            F.when(F.min(value) < F.max(value), scatter).otherwise(0.0).alias("scatter"),
-        )
-        .withColumn("variance", F.try_divide("scatter", F.col("size") - 1))
-    )
+    def resample(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
+        values, counts = histogram.sort_values("value")[["value", "count"]].to_numpy().T
+        size = int(counts.sum())
 
-    def observed(column: str) -> Column:
-        return F.max(F.when(F.col("sample") == 0, F.col(column)))
+        def mean_and_variance(weights: np.ndarray) -> tuple[float, float]:
+            mean = (weights / size) @ values
+            return mean, weights @ (values - mean) ** 2 / max(size - 1, 1)
 
-    def spread(column: str) -> Column:
-        return F.stddev_samp(F.when(F.col("sample") > 0, F.col(column)))
+        generator = np.random.default_rng([seed, *repr(key).encode()])
+        draws = (generator.multinomial(size, counts / size) for _ in range(resamples))
+        errors = np.std([mean_and_variance(draw) for draw in draws], axis=0, ddof=1)
+        return pd.DataFrame([(*key, size, *mean_and_variance(counts), *errors)])
 
-    return (
-        samples.groupBy(*CATEGORY)
-        .agg(
-            observed("size").alias("value_num"),
-            observed("mean").alias("rgame_m"),
-            observed("variance").alias("rgame_v"),
-            spread("mean").alias("mean_se"),
-            spread("variance").alias("variance_se"),
-        )
-        .filter(F.col("value_num") >= 2)
+    schema = (
+        "date string, type_code string, value_num bigint, rgame_m double, rgame_v double, "
+        "mean_se double, variance_se double"
     )
+    errors = histograms.groupBy(*CATEGORY).applyInPandas(resample, schema)
+    return errors.filter(F.col("value_num") >= 2)
 
 
 def _user_sketch(where: Column | None = None) -> Column:

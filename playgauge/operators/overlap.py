@@ -12,7 +12,7 @@ from playgauge.plans.components import both_directions
 from playgauge.plans.joins import lookup
 from playgauge.plans.pairs import shared_users
 from playgauge.plans.ranking import top_rows
-from playgauge.schema import GAME, USER
+from playgauge.schema import CATEGORY, GAME, LISTING, USER
 
 
 def audience_overlaps(usage: DataFrame, *scope: str) -> DataFrame:
@@ -43,6 +43,27 @@ def similar_games(usage: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def game_loyalty(usage: DataFrame) -> DataFrame:
+    """How far each game has its players to itself within its category, per month.
+
+    ``exclusive_num`` players play no other game of the category, ``rivals_mean`` is how many other
+    ones a player plays on average, and ``play_share`` is the game's mean share of these games.
+    """
+    played = holdings(usage.filter("is_active"), *CATEGORY)
+    player = [*CATEGORY, "tdid"]
+    games = F.col("count")
+    return (
+        lookup(played, played.groupBy(*player).count(), player)
+        .groupBy(*LISTING)
+        .agg(
+            F.count("*").alias("active_num"),
+            F.count_if(games == 1).alias("exclusive_num"),
+            F.avg(games - 1).alias("rivals_mean"),
+            F.avg(1 / games).alias("play_share"),
+        )
+    )
+
+
 def category_overlap(usage: DataFrame) -> DataFrame:
     """What share of each game category's users also have, and play, each other category.
 

@@ -12,12 +12,13 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import leading
 from playgauge.functions.usage import category_key, is_game_key, known
 from playgauge.operators.audiences import game_rows
+from playgauge.plans.grouping import aggregate_by, window_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.ranking import first_rows
 from playgauge.schema import USER
@@ -31,17 +32,35 @@ def dedup_keep_first(usage: DataFrame) -> DataFrame:
     return first_rows(usage, [*USER, "pkgName", "appHash"], "seq")
 
 
-def category_tallies(usage: DataFrame) -> DataFrame:
-    """One row per month, user and category key under which one of the user's apps comes first.
+def user_profiles(usage: DataFrame) -> DataFrame:
+    """The ``COUNT_FEATURES`` of every user and month, with or without games.
 
-    ``hash_num`` counts the hashes that come first under the category. ``leads`` says whether any
-    hash does, the unknown one included. All profile tables can be derived from this one.
+    ``game_mix`` maps the key of each of the user's game categories to their games in it.
     """
-    return _tally(_deciding_categories(usage).withColumnRenamed("first", "category"))
+    tallies = _tally(_deciding_categories(usage).withColumnRenamed("first", "category"))
+    counts = (count.alias(name) for name, count in _count_features(F.lit(True)).items())
+    entry = F.when(is_game_key() & F.col("leads"), F.struct("category", "hash_num"))
+    game_mix = F.map_from_entries(F.collect_list(entry)).alias("game_mix")
+    return aggregate_by(tallies, USER, *counts, game_mix)
+
+
+def keep_gamers(profiles: DataFrame) -> DataFrame:
+    """Keep the profiles that have a game and add the two ratios; 0/0 is null."""
+    return profiles.filter(F.col("game_type_num") > 0).withColumns(
+        {
+            "ratio_game": F.try_divide("game_num", "app_num"),
+            "ratio_game_type": F.try_divide("game_type_num", "app_type_num"),
+        }
+    )
+
+
+def gamer_profiles(usage: DataFrame) -> DataFrame:
+    """The ``FEATURES`` and ``game_mix`` of every user who has a game: the base of all demand."""
+    return keep_gamers(user_profiles(usage))
 
 
 def game_tallies(usage: DataFrame) -> DataFrame:
-    """``leading_games(category_tallies(usage))`` at half the cost, as packages play no part."""
+    """Each user's games (``hash_num``) per category key. Half the cost of a whole profile."""
     return (
         _keyed_records(usage)
         .groupBy(*USER, "appHash")
@@ -52,31 +71,9 @@ def game_tallies(usage: DataFrame) -> DataFrame:
     )
 
 
-def leading_games(tallies: DataFrame) -> DataFrame:
-    """The tallies that make up the users' games."""
-    return tallies.filter(is_game_key() & F.col("leads")).drop("leads")
-
-
-def user_counts(tallies: DataFrame) -> DataFrame:
-    """The four counts of every user, with or without games."""
-    counts = _count_features(F.lit(True))
-    return tallies.groupBy(*USER).agg(*(count.alias(name) for name, count in counts.items()))
-
-
-def gamer_features(counts: DataFrame) -> DataFrame:
-    """Keep the users who have a game and add the two ratios; 0/0 is null."""
-    return counts.filter(F.col("game_type_num") > 0).select(
-        "tdid",
-        *COUNT_FEATURES,
-        F.try_divide("game_num", "app_num").alias("ratio_game"),
-        F.try_divide("game_type_num", "app_type_num").alias("ratio_game_type"),
-        "date",
-    )
-
-
 def category_shares(games: DataFrame) -> DataFrame:
     """Add the user's totals and the category's share (``type_ratio``) to game tallies."""
-    categories = Window.partitionBy(F.xxhash64(*USER), *USER)
+    categories = window_by(*USER)
     return games.withColumns(
         {
             "game_type_num": F.count("*").over(categories),
@@ -93,7 +90,7 @@ def with_codes(rows: DataFrame, usage: DataFrame) -> DataFrame:
 
 def user_app_profile(usage: DataFrame) -> DataFrame:
     """Each user's distinct apps and categories per month, over all apps."""
-    return user_counts(category_tallies(usage)).select("tdid", "app_num", "app_type_num", "date")
+    return user_profiles(usage).select("tdid", "app_num", "app_type_num", "date")
 
 
 def user_game_profile(usage: DataFrame) -> DataFrame:
@@ -128,24 +125,22 @@ def user_category_share(usage: DataFrame) -> DataFrame:
 
 def user_demand_features(usage: DataFrame) -> DataFrame:
     """The six ``FEATURES`` of every user who has a game, per month."""
-    return gamer_features(user_counts(category_tallies(usage)))
+    return gamer_profiles(usage).select("tdid", *FEATURES, "date")
 
 
 def user_taste_diversity(usage: DataFrame) -> DataFrame:
     """How widely each user's games spread over categories, and the user's main category."""
     games = with_codes(game_tallies(usage).filter(F.col("hash_num") > 0), usage)
-    share = F.col("type_ratio")
-    return (
-        category_shares(games)
-        .groupBy(F.xxhash64(*USER).alias("digest"), *USER)
-        .agg(
-            F.sum("hash_num").alias("game_num"),
-            F.sum(share * F.log(1 / share)).alias("entropy"),
-            F.sum(share * share).alias("concentration"),
-            leading("type_code", by="hash_num").alias("main_code"),
-            F.max(share).alias("main_share"),
-        )
-        .drop("digest")
+    count, total = F.col("hash_num"), F.sum("hash_num")
+    entropy = (total * F.log(total) - F.sum(count * F.log(count))) / total
+    return aggregate_by(
+        games,
+        USER,
+        total.alias("game_num"),
+        entropy.alias("entropy"),
+        (F.sum(count * count) / (total * total)).alias("concentration"),
+        leading("type_code", by="hash_num").alias("main_code"),
+        (F.max(count) / total).alias("main_share"),
     )
 
 
@@ -179,14 +174,16 @@ def _keyed_records(usage: DataFrame) -> DataFrame:
 
 
 def _deciding_categories(usage: DataFrame) -> DataFrame:
-    """The first and last category of each app, for both meanings of "app" in one shuffle."""
-    by_hash = [*USER, "appHash"]
-    by_package = [*by_hash, "pkgName"]
+    """The first and last category of each app, for both meanings of "app" in one shuffle.
+
+    Builds are not counted, only their categories, so a digest can stand in for the long names.
+    """
     return (
         _keyed_records(usage)
-        .groupingSets([by_package, by_hash], *by_package)
+        .withColumn("build", F.xxhash64("pkgName", known("pkgName"), "appHash"))
+        .groupingSets([[*USER, "appHash"], [*USER, "build"]], *USER, "appHash", "build")
         .agg(
-            (F.grouping("pkgName") == 1).alias("per_hash"),
+            (F.grouping("build") == 1).alias("per_hash"),
             F.min_by("category", "seq").alias("first"),
             F.max_by("category", "seq").alias("last"),
         )
@@ -194,6 +191,7 @@ def _deciding_categories(usage: DataFrame) -> DataFrame:
 
 
 def _tally(choices: DataFrame, *more_keys: str) -> DataFrame:
+    """Per user and category: its known hashes, and whether it ``leads`` any hash, known or not."""
     return choices.groupBy(*USER, "category", *more_keys).agg(
         F.count_if(F.col("per_hash") & known("appHash")).alias("hash_num"),
         F.bool_or("per_hash").alias("leads"),

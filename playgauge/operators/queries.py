@@ -222,6 +222,11 @@ def play_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.play_streaks(read_usage(spark, data_dir))
 
 
+def game_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each game's installs that is still there after each number of months."""
+    return retention.game_survival(read_usage(spark, data_dir))
+
+
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between main game categories from month to month."""
     return retention.category_transitions(read_usage(spark, data_dir))
@@ -237,6 +242,11 @@ def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.similar_games(read_usage(spark, data_dir))
 
 
+def game_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each game has its players to itself within its category, per month."""
+    return overlap.game_loyalty(read_usage(spark, data_dir))
+
+
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each game category's users who also have each other category."""
     return overlap.category_overlap(read_usage(spark, data_dir))

@@ -190,6 +190,31 @@ def play_streaks(usage: DataFrame) -> DataFrame:
     return lengths.withColumn("at_least_share", at_least / F.sum("streak_num").over(game))
 
 
+def game_survival(usage: DataFrame) -> DataFrame:
+    """The share of a game's installs that is still there after each number of months.
+
+    An install counts if the user was in the panel without the game in the month before. When the
+    user leaves the panel or the data ends, it stops being ``at_risk_num`` without counting as
+    removed, so panel churn does not look like uninstalling (the Kaplan-Meier estimate).
+    """
+    months = Months.of(usage)
+    length = F.col("last") - F.col("first") + 1
+    removed = F.array_contains("present", F.col("last") + 1)
+    is_final = F.col("month_num") == length
+    ages = (
+        _histories_with_presence(usage, months)
+        .select("pkgName", "present", F.inline(consecutive_runs("held")))
+        .filter(F.array_contains("present", F.col("first") - 1))
+        .withColumn("month_num", F.explode(F.sequence(F.lit(1), length.cast("long"))))
+        .filter(~is_final | removed)
+        .groupBy("pkgName", "month_num")
+        .agg(F.count("*").alias("at_risk_num"), F.count_if(is_final).alias("removed_num"))
+    )
+    kept = 1 - F.col("removed_num") / F.col("at_risk_num")
+    so_far = Window.partitionBy("pkgName").orderBy("month_num")
+    return ages.withColumn("survival", F.product(kept).over(so_far))
+
+
 def category_transitions(usage: DataFrame) -> DataFrame:
     """How users move between main game categories, or in and out of play, month by month.
 

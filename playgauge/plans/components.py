@@ -53,9 +53,12 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(str(step)), end).alias("lot"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    return links.groupBy(F.col("a").alias("follower")).agg(
+    nearest = links.groupBy(F.col("a").alias("follower")).agg(
         F.min(F.least(*ends))["node"].alias("leader")
     )
+    # Going on to the leader's own leader costs one join of nodes and saves whole steps over edges.
+    onward = _follow(nearest.toDF("node", "next"), nearest, "next")
+    return onward.select("node", "next").toDF("follower", "leader")
 
 
 def _follow(rows: DataFrame, leaders: DataFrame, end: str) -> DataFrame:

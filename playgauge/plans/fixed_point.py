@@ -1,75 +1,72 @@
 """The steady state of a damped flow through a graph: the ``x`` with ``x = inflow + M x``.
 
-Plain iteration needs well over a hundred passes when the graph has closed loops. Here the part of
-the flow that is not yet accounted for is pushed a few steps along the edges, and these steps are
-then combined so as to leave the least of it (restarted GMRES, in the form known as reduced rank
-extrapolation). Vectors and edges stay distributed; only the weights of the steps are local.
+Plain iteration needs well over a hundred passes when the graph has closed loops. Its limit can be
+read off much earlier from a few snapshots: it is their mean under the weights with which their
+changes cancel out (reduced rank extrapolation). Vectors and edges stay distributed, and only
+these weights are computed locally.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import weighted_sum
-from playgauge.plans.joins import lookup
-from playgauge.plans.least_squares import RANK_TOLERANCE, triangular_factor
+from playgauge.plans.joins import local_table, lookup
+from playgauge.plans.least_squares import triangular_factor
 from playgauge.plans.scratch import Scratch
 
-_STEPS = [f"step_{step}" for step in range(13)]
-_MAX_CYCLES = 100
+_SPRING = -(2**63)
+_PASSES_PER_SNAPSHOT = 8
+_SNAPSHOTS_PER_CHECK = 3
+_SNAPSHOTS_KEPT = 12
+_MAX_CHECKS = 200
 
 
 def steady_flow(
-    nodes: DataFrame, edges: DataFrame, scratch: Scratch, tolerance: float = 1e-10
+    inflow: DataFrame, edges: DataFrame, scratch: Scratch, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The ``flow`` through each ``node``, given its outside ``inflow``.
+    """The total ``flow`` through each ``node``, given the ``flow`` that enters it from outside.
 
     An edge passes ``share`` of the flow of ``node`` on to ``target``. Every loop must lose some
     flow. The result reads from ``scratch``.
     """
-    # A loop without a share lets each node's earlier steps ride along in the same shuffle.
-    loops = nodes.select("node", F.col("node").alias("target"))
-    links = scratch.save(edges.unionByName(loops, allowMissingColumns=True))
-    state = nodes.select("node", F.lit(0.0).alias("flow"), F.col("inflow").alias(_STEPS[0]))
-    goal = None
-    for _ in range(_MAX_CYCLES):
-        walk = scratch.save(_walk(state, links))
-        steps = triangular_factor(walk, _STEPS).r
-        settled, left_over = _best_weights(steps)
-        state = walk.select(
-            "node",
-            (F.col("flow") + weighted_sum(dict(zip(_STEPS, settled)))).alias("flow"),
-            weighted_sum(dict(zip(_STEPS, left_over))).alias(_STEPS[0]),
-        )
-        if goal is None:
-            goal = tolerance * np.linalg.norm(steps[:, 0])
-        if np.linalg.norm(steps @ left_over) <= goal:
-            return state.select("node", "flow")
-    raise ArithmeticError(f"the flow did not settle in {_MAX_CYCLES} cycles")
+    # With the inflow as the edges of a node that keeps a flow of 1, a pass is one join and one sum.
+    start = inflow.union(local_table(inflow.sparkSession, [(_SPRING, 1.0)], "node bigint, flow double"))
+    edges = scratch.save(edges.union(start.select(F.lit(_SPRING), "node", "flow")))
+    snapshots = [start]
+    for _ in range(_MAX_CHECKS):
+        for _ in range(_SNAPSHOTS_PER_CHECK):
+            snapshots.append(scratch.save(_iterate(snapshots[-1], edges)))
+        limit, error = _extrapolate(snapshots[-_SNAPSHOTS_KEPT:])
+        if error <= tolerance:
+            return limit.filter(F.col("node") != _SPRING)
+    raise ArithmeticError("the flow does not settle; some loop loses too little of it")
+
 
+def _iterate(flow: DataFrame, edges: DataFrame) -> DataFrame:
+    target = F.col("target").alias("node")
+    arriving = F.sum(F.col("share") * F.col("flow")).alias("flow")
+    for _ in range(_PASSES_PER_SNAPSHOT):
+        flow = lookup(edges, flow, ["node"]).groupBy(target).agg(arriving)
+    return flow
 
-def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
-    for taken, step in enumerate(_STEPS[1:], 1):
-        kept = (
-            F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name)
-            for name in ["flow", *_STEPS[:taken]]
-        )
-        pushed = F.coalesce(F.sum(F.col("share") * F.col(_STEPS[taken - 1])), F.lit(0.0))
-        state = (
-            lookup(links, state, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, pushed.alias(step))
-        )
-    return state
 
+def _extrapolate(snapshots: Sequence[DataFrame]) -> tuple[DataFrame, float]:
+    """The estimated limit, and by what share of its size further passes would still change it."""
+    names = [f"snapshot_{index}" for index in range(len(snapshots))]
+    labelled = (flow.withColumn("name", F.lit(name)) for name, flow in zip(names, snapshots))
+    history = reduce(DataFrame.union, labelled).groupBy("node").pivot("name", names).sum("flow")
+    columns = [*(F.col(after) - F.col(before) for before, after in pairwise(names)), names[-1]]
+    r = triangular_factor(history, columns).r
 
-def _best_weights(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How much of each step to add to the flow, and how much of each is then left over."""
-    progress = steps[:, :-1] - steps[:, 1:]
-    extra = np.linalg.lstsq(progress, steps[:, -1], rcond=RANK_TOLERANCE)[0]
-    if np.linalg.norm(steps[:, -1] - progress @ extra) > np.linalg.norm(steps[:, 0]) / 2:
-        # Extrapolation can stall, which plain iteration never does.
-        extra[:] = 0
-    return 1 + extra, np.append(0, extra) - np.append(extra, -1)
+    earlier, latest = r[:, :-2], r[:, -2]
+    weights = np.linalg.lstsq(latest[:, None] - earlier, latest)[0]
+    weights = np.append(weights, 1 - weights.sum())
+    error = np.linalg.norm(r[:, :-1] @ weights) / (np.linalg.norm(r[:, -1]) or 1.0)
+    return history.select("node", weighted_sum(dict(zip(names[1:], weights))).alias("flow")), error

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import materialize
 from playgauge.session import shuffle_partitions
@@ -144,10 +145,9 @@ def _expand_tiles(tiled: DataFrame, group: Sequence[str]) -> DataFrame:
     tile = [*group, "row", "column"]
     # A fixed number keeps adaptive execution from merging partitions that are about to grow.
     partitions = shuffle_partitions(tiled.sparkSession)
+    sides = F.collect_list("a").alias("lefts"), F.collect_list("b").alias("rights")
     return (
-        tiled.repartition(partitions, *tile)
-        .groupBy(F.xxhash64(*tile), *tile)
-        .agg(F.collect_list("a").alias("lefts"), F.collect_list("b").alias("rights"))
+        aggregate_by(tiled.repartition(partitions, *tile), tile, *sides)
         .select(*tile, F.explode("lefts").alias("a"), "rights")
         .select(*tile, "a", F.explode("rights").alias("b"))
     )

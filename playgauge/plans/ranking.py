@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playgauge.plans.grouping import window_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import Scratch
 
@@ -17,9 +18,9 @@ def top_rows(
     """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
 
     Spark applies the limit in every task before the shuffle, so a huge group never gathers in
-    one place. Null keys equal each other. The leading hash spares the sort most text comparisons.
+    one place. Null keys equal each other.
     """
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = window_by(*keys).orderBy(*order)
     placed = rows.withColumn("place", F.row_number().over(group)).filter(F.col("place") <= count)
     return placed.withColumn("place", F.col("place").cast("long"))
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from playgauge.files import BYTE_ORDER_MARK
 from playgauge.functions.csv_fields import line_defect, split_fields
 from playgauge.functions.usage import known
+from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import lookup
-from playgauge.plans.scratch import materialize
+from playgauge.plans.scratch import materialize, new_folder
 from playgauge.session import shuffle_partitions
 from playgauge.sources.delivery import shard_status
 
 
-def restore_shards(lines: DataFrame, folder: str) -> None:
-    """Write archived lines to a new input folder. A long shard becomes several ordered parts."""
-    line = F.col("line")
+def restore_shards(lines: DataFrame) -> str:
+    """Write archived lines to a new input folder, a long shard in several parts, and return it."""
+    folder, line = new_folder(lines.sparkSession, "shards"), F.col("line")
     # Readers strip this mark at the start of a file, where any line may come to stand.
     shielded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     (
@@ -26,6 +27,7 @@ def restore_shards(lines: DataFrame, folder: str) -> None:
         .write.partitionBy("path")
         .text(folder)
     )
+    return folder
 
 
 def shard_audit(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _file_summaries(lines: DataFrame) -> DataFrame:
-    return (
-        lines.filter(F.col("line") != "")
-        .groupBy(F.xxhash64("path").alias("digest"), "path")
-        .agg(F.count("*").alias("line_num"), F.min_by("line", "line_no").alias("first_line"))
-        .withColumn("width", F.array_size(split_fields(F.col("first_line"))).cast("long"))
-    )
+    return aggregate_by(
+        lines.filter(F.col("line") != ""),
+        ["path"],
+        F.count("*").alias("line_num"),
+        F.min_by("line", "line_no").alias("first_line"),
+    ).withColumn("width", F.array_size(split_fields(F.col("first_line"))).cast("long"))

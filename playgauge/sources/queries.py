@@ -14,13 +14,6 @@ from playgauge.sources.manifest import manifest_entries
 from playgauge.sources.tables import read_shard_lines, read_shard_manifest, read_usage
 
 
-def restored_input(spark: SparkSession, data_dir: str) -> str:
-    """A new input folder that holds the archived shards as CSV files."""
-    folder = new_folder(spark, "shards")
-    archive.restore_shards(read_shard_lines(spark, data_dir), folder)
-    return folder
-
-
 def scan_headerless_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every shard listed as headerless, read by position."""
     return _scan_listed(spark, data_dir, has_header=False)
@@ -56,4 +49,5 @@ def write_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scan_listed(spark: SparkSession, data_dir: str, has_header: bool) -> DataFrame:
     entries = manifest_entries(read_shard_manifest(spark, data_dir))
     names = [entry.path for entry in entries if entry.has_header == has_header]
-    return scan_shards(spark, restored_input(spark, data_dir), names, has_header)
+    folder = archive.restore_shards(read_shard_lines(spark, data_dir))
+    return scan_shards(spark, folder, names, has_header)

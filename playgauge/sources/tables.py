@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playgauge import schema
 
+USAGE_TABLE = "app_usage.parquet"
+
 
 def read_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded usage records. ``seq`` is their input order."""
-    return spark.read.schema(schema.USAGE_SCHEMA).parquet(f"{data_dir}/app_usage.parquet")
+    return spark.read.schema(schema.USAGE_SCHEMA).parquet(f"{data_dir}/{USAGE_TABLE}")
 
 
 def read_late_usage(spark: SparkSession, data_dir: str) -> DataFrame:

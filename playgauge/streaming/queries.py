@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.plans.scratch import new_folder
-from playgauge.sources.queries import restored_input
-from playgauge.sources.tables import read_late_usage, read_shard_manifest, read_usage
+from playgauge.sources.archive import restore_shards
+from playgauge.sources.tables import (
+    read_late_usage,
+    read_shard_lines,
+    read_shard_manifest,
+    read_usage,
+)
 from playgauge.streaming.catalog import LiveCatalog
 from playgauge.streaming.counters import LateArrivals, LivePerformance
 from playgauge.streaming.features import LiveUserFeatures
@@ -18,7 +23,7 @@ def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the shards as they land, and sum up the usage table by month and shard."""
     landing, manifest = new_landing_folder(spark), read_shard_manifest(spark, data_dir)
     job = ShardIngest(spark, new_folder(spark, "shard-ingest"), landing, manifest)
-    replay_files(job, job.arrivals(), restored_input(spark, data_dir), landing)
+    replay_files(job, job.arrivals(), restore_shards(read_shard_lines(spark, data_dir)), landing)
     return job.summary()
 
 

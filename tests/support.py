@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playgauge import schema
 from playgauge.definitions import sql_definition
+from playgauge.files import FileSystem
 from playgauge.plans.joins import local_table
 
+HEADER = ",".join(schema.FIELD_NAMES)
 TABLE_SCHEMAS = {
     "app_usage": schema.USAGE_SCHEMA,
     "late_usage": schema.LATE_USAGE_SCHEMA,
@@ -55,9 +59,41 @@ def write_data_folder(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> st
     return str(folder)
 
 
+def shard_line(tdid: str, active: str = "true", code: str = "T201") -> str:
+    return f"{tdid},game,{active},Puzzle,{code},1,#game"
+
+
+def write_shards(folder: Path, shards: Mapping[str, Sequence[str]]) -> str:
+    """Write text files with the given lines."""
+    for name, lines in shards.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(folder)
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file in a non-empty folder was last written."""
+    states = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert states
+    return states
+
+
+def stop_before_commit():
+    """Within this context, a job stops after writing a revision's files and before its marker."""
+    return mock.patch.object(FileSystem, "touch", side_effect=InterruptedError)
+
+
+def grouped(rows: Iterable[tuple]) -> dict[tuple, list]:
+    """The last value of each row, listed under the values before it."""
+    groups = defaultdict(list)
+    for *key, value in rows:
+        groups[tuple(key)].append(value)
+    return groups
+
+
 def defined(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """The result of a SQL definition on a data folder."""
-    connection = duckdb.default_connection()
+    connection = duckdb.connect()
     for table in TABLE_SCHEMAS:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection.sql(sql_definition(name))

@@ -39,7 +39,7 @@ def app_identity_groups(usage: DataFrame) -> DataFrame:
         F.count("*").alias("package_num"), F.sum("count").alias("hash_num")
     )
     users = (
-        lookup(records.select("pkgName", "tdid"), packages, ["pkgName"])
+        lookup(records.select("pkgName", "tdid").distinct(), packages, ["pkgName"])
         .groupBy("group_id")
         .agg(F.count_distinct("tdid").alias("user_num"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.usage import is_game, known
 from playgauge.operators.demand import category_demand
 from playgauge.operators.profiles import gamer_profiles
+from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.scratch import materialize
 
 # Rates are measured as if every id had this many more ordinary apps, so that an id with three
@@ -68,9 +69,13 @@ def _device_profiles(usage: DataFrame) -> DataFrame:
     presence = records.groupBy("tdid").agg(
         F.count_distinct("date").alias("month_num"), F.count("*").alias("row_num")
     )
-    apps = (
-        records.filter(known("pkgName"))
-        .groupBy("tdid", "pkgName", "date")
+    apps = per_user(records.filter(known("pkgName")), _count_apps)
+    return presence.join(apps, "tdid", "left").fillna(0)
+
+
+def _count_apps(records: DataFrame) -> DataFrame:
+    return (
+        records.groupBy("tdid", "pkgName", "date")
         .agg(
             (F.count("*") - 1).alias("repeats"),
             F.bool_or(is_game()).alias("is_game"),
@@ -85,7 +90,6 @@ def _device_profiles(usage: DataFrame) -> DataFrame:
             F.count_if("conflict").alias("conflicts"),
         )
     )
-    return presence.join(apps, "tdid", "left").fillna(0)
 
 
 def _signals() -> dict[str, Column]:

@@ -18,7 +18,7 @@ from playgauge.operators import profiles
 from playgauge.operators.audiences import category_players, game_audience, holdings, listing_labels
 from playgauge.operators.performance import game_performance
 from playgauge.operators.profiles import FEATURES
-from playgauge.plans.histograms import histogram, quantile, value_count
+from playgauge.plans.histograms import histogram, quantile
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import materialize
 from playgauge.schema import CATEGORY, GAME, LISTING, USER
@@ -153,17 +153,13 @@ def game_demand_gap(usage: DataFrame) -> DataFrame:
 
 def demand_quantiles(usage: DataFrame) -> DataFrame:
     """Exact quantiles of the six features per month and category, which outliers do not move."""
-    values = (
-        category_members(usage)
-        .unpivot(list(CATEGORY), list(FEATURES), "feature", "value")
-        .filter(known("value"))
-    )
+    values = category_members(usage).unpivot(list(CATEGORY), list(FEATURES), "feature", "value")
     keys = [*CATEGORY, "feature"]
     return (
         histogram(values, keys, "value")
         .groupBy(*keys)
         .agg(
-            value_count("value").alias("value_num"),
+            F.sum("weight").alias("value_num"),
             *(quantile("value", share).alias(name) for name, share in QUANTILES.items()),
         )
     )

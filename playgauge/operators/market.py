@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.usage import usage_count
 from playgauge.operators.audiences import audience_sizes, game_rows
 from playgauge.operators.performance import panel_size, with_rates
-from playgauge.plans.histograms import histogram, quantile, value_count
+from playgauge.plans.histograms import histogram, quantile, wide_histogram
 from playgauge.plans.joins import lookup
 from playgauge.plans.months import Months
 from playgauge.plans.ranking import top_rows
@@ -155,18 +155,15 @@ def game_usage_intensity(usage: DataFrame) -> DataFrame:
         .groupBy(*GAME, "tdid")
         .agg(F.max(usage_count()).alias("uses"))
     )
-    total = F.sum(F.col("uses") * F.col("weight"))
-    return (
-        histogram(players, GAME, "uses")
-        .groupBy(*GAME)
-        .agg(
-            F.sum("weight").alias("active_num"),
-            value_count("uses").alias("counted_num"),
-            total.alias("use_total"),
-            F.try_divide(total, value_count("uses")).alias("use_mean"),
-            quantile("uses", 0.5).alias("use_median"),
-        )
+    totals = players.groupBy(*GAME).agg(
+        F.count("*").alias("active_num"),
+        F.count("uses").alias("counted_num"),
+        F.sum("uses").alias("use_total"),
+        F.avg("uses").alias("use_mean"),
     )
+    uses = wide_histogram(players, GAME, "uses")
+    medians = uses.groupBy(*GAME).agg(quantile("uses", 0.5).alias("use_median"))
+    return totals.join(medians, list(GAME), "left")
 
 
 def _in_own_and_next_month(rows: DataFrame, months: Months) -> DataFrame:

@@ -5,9 +5,8 @@ with the lowest ``seq``. For ``app_type_num`` an app is a package and a hash; fo
 it is a hash alone. The choice is made before games are told from other apps, so an app whose
 first code is missing or no game code is not one of the user's games.
 
-A user's records are never gathered in one task, since a placeholder id can hold a large share of
-them. They are reduced per app, then per category, then per user, each step combining before its
-shuffle.
+Records are reduced per app, then per category, then per user, by aggregates alone. None holds a
+user's apps, since a placeholder id can have a large share of all there are.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from playgauge.functions.statistics import leading
 from playgauge.functions.usage import category_key, is_game_key, known
 from playgauge.operators.audiences import game_rows
 from playgauge.plans.grouping import aggregate_by, window_by
+from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.joins import lookup
 from playgauge.plans.ranking import first_rows
 from playgauge.schema import USER
@@ -32,18 +32,34 @@ def dedup_keep_first(usage: DataFrame) -> DataFrame:
     return first_rows(usage, [*USER, "pkgName", "appHash"], "seq")
 
 
-def user_profiles(usage: DataFrame) -> DataFrame:
-    """The ``COUNT_FEATURES`` of every user and month, with or without games.
+def keyed_records(usage: DataFrame) -> DataFrame:
+    """What profiles need of each record.
 
-    ``game_mix`` maps the key of each of the user's game categories to their games in it.
+    A ``build`` is a package with a hash. Builds are never counted, so a digest can stand in.
     """
-    tallies = _tally(_deciding_categories(usage).withColumnRenamed("first", "category"))
+    build = F.xxhash64("pkgName", known("pkgName"), "appHash")
+    return usage.filter(known(*USER)).select(
+        *USER, "appHash", "seq", build.alias("build"), category_key().alias("category")
+    )
+
+
+def profile_records(records: DataFrame) -> DataFrame:
+    """Reduce ``keyed_records`` to ``user_profiles``."""
+    tallies = _tally(_deciding_categories(records).withColumnRenamed("first", "category"))
     counts = (count.alias(name) for name, count in _count_features(F.lit(True)).items())
     entry = F.when(is_game_key() & F.col("leads"), F.struct("category", "hash_num"))
     game_mix = F.map_from_entries(F.collect_list(entry)).alias("game_mix")
     return aggregate_by(tallies, USER, *counts, game_mix)
 
 
+def user_profiles(usage: DataFrame) -> DataFrame:
+    """The ``COUNT_FEATURES`` of every user and month, with or without games.
+
+    ``game_mix`` maps the key of each of the user's game categories to their games in it.
+    """
+    return per_user(keyed_records(usage), profile_records)
+
+
 def keep_gamers(profiles: DataFrame) -> DataFrame:
     """Keep the profiles that have a game and add the two ratios; 0/0 is null."""
     return profiles.filter(F.col("game_type_num") > 0).withColumns(
@@ -62,7 +78,7 @@ def gamer_profiles(usage: DataFrame) -> DataFrame:
 def game_tallies(usage: DataFrame) -> DataFrame:
     """Each user's games (``hash_num``) per category key. Half the cost of a whole profile."""
     return (
-        _keyed_records(usage)
+        keyed_records(usage)
         .groupBy(*USER, "appHash")
         .agg(F.min_by("category", "seq").alias("category"))
         .filter(is_game_key())
@@ -146,9 +162,6 @@ def user_taste_diversity(usage: DataFrame) -> DataFrame:
 
 def row_order_sensitivity(usage: DataFrame) -> DataFrame:
     """How many profiles per month would change if an app's last record decided, not its first."""
-    choices = _deciding_categories(usage).unpivot(
-        [*USER, "appHash", "per_hash"], ["first", "last"], "choice", "category"
-    )
     first, last = (_count_features(F.col("choice") == choice) for choice in ("first", "last"))
     changes = {
         f"{stem}_changed": first[f"{stem}_num"] != last[f"{stem}_num"]
@@ -160,33 +173,33 @@ def row_order_sensitivity(usage: DataFrame) -> DataFrame:
         **changes,
         "any_changed": F.greatest(*changes.values()),
     }
+
+    def compare(records: DataFrame) -> DataFrame:
+        choices = _deciding_categories(records).unpivot(
+            [*USER, "appHash", "per_hash"], ["first", "last"], "choice", "category"
+        )
+        findings = (flag.alias(name) for name, flag in flags.items())
+        return _tally(choices, "choice").groupBy(*USER).agg(*findings)
+
     return (
-        _tally(choices, "choice")
-        .groupBy(*USER)
-        .agg(*(flag.alias(name) for name, flag in flags.items()))
+        per_user(keyed_records(usage), compare)
         .groupBy("date")
         .agg(F.count("*").alias("user_num"), *(F.count_if(name).alias(name) for name in flags))
     )
 
 
-def _keyed_records(usage: DataFrame) -> DataFrame:
-    return usage.filter(known(*USER)).withColumn("category", category_key())
-
-
-def _deciding_categories(usage: DataFrame) -> DataFrame:
-    """The first and last category of each app, for both meanings of "app" in one shuffle.
-
-    Builds are not counted, only their categories, so a digest can stand in for the long names.
-    """
+def _deciding_categories(records: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` category per hash and per build, in one aggregate."""
+    per_hash = F.col("per_hash")
     return (
-        _keyed_records(usage)
-        .withColumn("build", F.xxhash64("pkgName", known("pkgName"), "appHash"))
-        .groupingSets([[*USER, "appHash"], [*USER, "build"]], *USER, "appHash", "build")
-        .agg(
-            (F.grouping("build") == 1).alias("per_hash"),
-            F.min_by("category", "seq").alias("first"),
-            F.max_by("category", "seq").alias("last"),
+        records.withColumn("per_hash", F.explode(F.lit([True, False])))
+        .groupBy(
+            *USER,
+            per_hash,
+            F.when(per_hash, F.col("appHash")).alias("appHash"),
+            F.when(~per_hash, F.col("build")).alias("build"),
         )
+        .agg(F.min_by("category", "seq").alias("first"), F.max_by("category", "seq").alias("last"))
     )
 
 

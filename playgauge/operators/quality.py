@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import leading
 from playgauge.functions.usage import is_game, known
+from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import materialize
 from playgauge.schema import FIELD_NAMES, GAME, USER
@@ -27,21 +28,7 @@ def usage_quality_report(usage: DataFrame) -> DataFrame:
         F.count_if(is_game()).alias("game_rows"),
         *(F.count_if(~known(column)).alias(name) for name, column in _NULL_COUNTS.items()),
     )
-    apps = (
-        usage.groupBy("date", *FIELD_NAMES)
-        .count()
-        .groupBy(*USER, "pkgName")
-        .agg(
-            F.sum("count").alias("rows"),
-            F.sum(F.col("count") - 1).alias("repeats"),
-            (F.min("is_active") != F.max("is_active")).alias("conflict"),
-        )
-    )
-    users = apps.groupBy(*USER).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("repeats").alias("repeats"),
-        F.count_if(F.col("conflict") & known("tdid", "pkgName")).alias("conflicts"),
-    )
+    users = per_user(usage.select("date", *FIELD_NAMES), _findings_per_user)
     findings = users.groupBy("date").agg(
         F.sum("repeats").alias("repeated_rows"),
         F.sum("conflicts").alias("flag_conflicts"),
@@ -82,3 +69,22 @@ def app_identity_conflicts(usage: DataFrame) -> DataFrame:
     return conflicts.join(audiences, list(GAME)).select(
         *GAME, "codes", "hash_num", "cover_num", "main_code", "mixed"
     )
+
+
+def _findings_per_user(records: DataFrame) -> DataFrame:
+    return (
+        records.groupBy(*records.columns)
+        .count()
+        .groupBy(*USER, "pkgName")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.sum(F.col("count") - 1).alias("repeats"),
+            (F.min("is_active") != F.max("is_active")).alias("conflict"),
+        )
+        .groupBy(*USER)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("repeats").alias("repeats"),
+            F.count_if(F.col("conflict") & known("tdid", "pkgName")).alias("conflicts"),
+        )
+    )

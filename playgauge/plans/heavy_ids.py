@@ -1,0 +1,33 @@
+"""Work per user in one shuffle, on data in which a few ids hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The heaviest ids with more rows than any phone has are treated apart. An id beyond that list may
+# be left to one task as long as it has no more rows than a task usually handles.
+PHONE_ROWS = 10_000
+MAX_LISTED_IDS = 1_000
+TASK_ROWS = 1_000_000
+
+
+def per_user(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as ``reduce(rows)``, for a chain of aggregates that all group by ``tdid``.
+
+    Run as written, each aggregate combines rows and shuffles by its own keys. That spreads even a
+    placeholder id over the cluster, but costs a shuffle per step. Partitioning by user first costs
+    one shuffle in all, but would hand that id to one task. So the ids are counted first, and the
+    heavy ones take the first way and all others the second.
+    """
+    counts = rows.groupBy("tdid").count().filter(F.col("count") > PHONE_ROWS)
+    heavy = dict(counts.orderBy(F.desc("count")).take(MAX_LISTED_IDS))
+    if not heavy:
+        return reduce(rows.repartition("tdid"))
+    if len(heavy) == MAX_LISTED_IDS and min(heavy.values()) > TASK_ROWS:
+        return reduce(rows)
+    is_heavy = F.col("tdid").isNull() | F.col("tdid").isin(sorted(heavy.keys() - {None}))
+    ordinary = rows.filter(~is_heavy).repartition("tdid")
+    return reduce(ordinary).unionByName(reduce(rows.filter(is_heavy)))

@@ -1,7 +1,7 @@
 """Exact order statistics from value counts.
 
-Counts of apps, sessions or users repeat heavily, so a group of a billion rows has a histogram of
-a few thousand. Only that histogram is ever sorted.
+Counts of apps or users repeat heavily, since n different counts take n * n / 2 records. A group of
+a billion rows thus has a histogram of a few thousand, and only that is ever sorted.
 """
 
 from __future__ import annotations
@@ -11,28 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playgauge.plans.ranking import with_running_total
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and value, with the rows at (``weight``), ``below`` and ``above`` it.
 
-    A null value has a row too, but lies neither below nor above any other.
-    """
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and non-null value, the number of rows at (``weight``), ``below`` and ``above``."""
     group = Window.partitionBy(*keys).orderBy(value)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = F.when(F.col(value).isNotNull(), F.col("weight")).otherwise(0)
-    up_to_here = F.sum(counted).over(group)
-    return (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("weight"))
-        .withColumns(
-            {"below": up_to_here - counted, "above": F.sum(counted).over(whole_group) - up_to_here}
-        )
-    )
+    sums = {"running": F.sum("weight").over(group), "total": F.sum("weight").over(whole_group)}
+    return _with_sides(_value_counts(rows, keys, value).withColumns(sums))
 
 
-def value_count(value: str) -> Column:
-    """Aggregate over a histogram: the number of non-null values."""
-    return F.sum(F.when(F.col(value).isNotNull(), F.col("weight")).otherwise(0))
+def wide_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``histogram`` for integers that are read from the records, and so need not repeat at all."""
+    counts = _value_counts(rows, keys, value)
+    return _with_sides(with_running_total(counts, keys, value, F.col("weight")))
 
 
 def quantile(value: str, probability: float) -> Column:
@@ -40,5 +33,16 @@ def quantile(value: str, probability: float) -> Column:
     position = probability * (F.col("below") + F.col("weight") + F.col("above") - 1)
     lower = F.max(F.when(F.col("below") <= F.floor(position), F.col(value)))
     upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col(value)))
-    fraction = probability * (value_count(value) - 1) % 1
+    fraction = probability * (F.sum("weight") - 1) % 1
     return lower + fraction * (upper - lower)
+
+
+def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    present = rows.filter(F.col(value).isNotNull())
+    return present.groupBy(*keys, value).agg(F.count("*").alias("weight"))
+
+
+def _with_sides(counts: DataFrame) -> DataFrame:
+    running = F.col("running")
+    sides = {"below": running - F.col("weight"), "above": F.col("total") - running}
+    return counts.withColumns(sides).drop("running", "total")

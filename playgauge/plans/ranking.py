@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playgauge.plans.grouping import window_by
-from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import Scratch
 
+RANGE_BITS = 15
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -30,28 +31,36 @@ def first_rows(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Da
     return top_rows(rows, keys, order, 1).drop("place")
 
 
-def close_gaps(
-    rows: DataFrame, keys: Sequence[str], column: str, range_bits: int = 20
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, weight: Column, range_bits: int = RANGE_BITS
 ) -> DataFrame:
-    """Replace an integer column that is unique within each group by 1, 2, 3... in the same order.
+    """Add each group's ``running`` and ``total`` weight along an integer that is unique in it.
 
-    Rows are numbered within ranges of ``2 ** range_bits`` values, and each range is shifted by
-    the rows before it, so no task sorts a whole group.
+    Weights are summed within ranges of ``2 ** range_bits`` values, and each range is shifted by the
+    weight before it, so no task sorts a whole group.
     """
-    ranged = rows.withColumn("_range", F.shiftright(column, range_bits))
-    range_keys = [*keys, "_range"]
-    running_total = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+    ranged = rows.withColumn("_range", F.shiftright(order, range_bits))
+    range_keys, group = [*keys, "_range"], Window.partitionBy(*keys)
     offsets = (
         ranged.groupBy(*range_keys)
-        .count()
-        .select(*range_keys, (running_total - F.col("count")).alias("_offset"))
-    )
-    within_range = Window.partitionBy(*range_keys).orderBy(column)
-    return (
-        lookup(ranged, offsets, range_keys)
-        .withColumn(column, F.col("_offset") + F.row_number().over(within_range))
-        .select(*rows.columns)
+        .agg(F.sum(weight).alias("_weight"))
+        .select(
+            *range_keys,
+            (F.sum("_weight").over(group.orderBy("_range")) - F.col("_weight")).alias("_offset"),
+            F.sum("_weight").over(group).alias("total"),
+        )
     )
+    so_far = Window.partitionBy(*range_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.col("_offset") + F.sum(weight).over(so_far)
+    return ranged.join(offsets, range_keys).select(*rows.columns, running.alias("running"), "total")
+
+
+def close_gaps(
+    rows: DataFrame, keys: Sequence[str], column: str, range_bits: int = RANGE_BITS
+) -> DataFrame:
+    """Replace an integer that is unique within each group by 1, 2, 3... in the same order."""
+    counted = with_running_total(rows, keys, column, F.lit(1), range_bits)
+    return counted.withColumn(column, F.col("running")).select(*rows.columns)
 
 
 def rank_all(

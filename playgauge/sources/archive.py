@@ -9,7 +9,7 @@ from playgauge.files import BYTE_ORDER_MARK
 from playgauge.functions.csv_fields import line_defect, split_fields
 from playgauge.functions.usage import known
 from playgauge.plans.grouping import aggregate_by
-from playgauge.plans.joins import lookup
+from playgauge.plans.joins import broadcast_if_small, lookup
 from playgauge.plans.scratch import materialize, new_folder
 from playgauge.session import shuffle_partitions
 from playgauge.sources.delivery import shard_status
@@ -53,10 +53,11 @@ def shard_audit(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line with broken quotes, or with more or fewer fields than its file's first."""
     widths = _file_summaries(lines).select("path", F.col("width").alias("expected_num"))
-    # Stored, the widths are known to be few, so the lines are not shuffled to meet them.
-    measured = lookup(lines.filter(F.col("line") != ""), materialize(widths, "widths"), ["path"])
+    widths = materialize(widths, "widths")
     return (
-        measured.withColumn("field_num", F.array_size(split_fields(F.col("line"))).cast("long"))
+        lookup(lines, broadcast_if_small(widths, widths.count()), ["path"])
+        .filter(F.col("line") != "")
+        .withColumn("field_num", F.array_size(split_fields(F.col("line"))).cast("long"))
         .withColumn("reason", line_defect(F.col("field_num"), F.col("expected_num")))
         .filter(known("reason"))
         .select("path", "line_no", "line", "reason", "field_num", "expected_num")

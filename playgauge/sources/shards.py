@@ -67,10 +67,10 @@ def parse_shards(lines: DataFrame, shards: Sequence[Shard], scratch: Scratch) ->
     staged = scratch.save(_parse(numbered.join(broadcast_if_small(files, file_num), "file")))
     blocks = scratch.save(_block_table(staged, files))
 
-    placed = staged.join(blocks, ["file_id", "block"]).withColumn(
-        "line_no", F.col("ordinal") + F.col("shift")
-    )
-    is_record = F.col("filled") & ~known("reason") & ~F.col("line_no").eqNullSafe(F.col("header_no"))
+    placed = staged.join(broadcast_if_small(blocks, blocks.count()), ["file_id", "block"])
+    placed = placed.withColumn("line_no", F.col("ordinal") + F.col("shift"))
+    is_header = F.col("line_no").eqNullSafe(F.col("header_no"))
+    is_record = F.col("filled") & ~known("reason") & ~is_header
     return ParsedShards(
         records=placed.filter(is_record).select(
             *FIELD_NAMES, "date", (F.col("start") + F.col("line_no")).alias("seq"), "path"
@@ -109,25 +109,24 @@ def _file_table(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
+    """The typed fields of each line and, if it is dropped, the ``reason`` and its text."""
     filled = F.col("line") != ""
     defect = F.nullif(line_defect(F.array_size("fields"), F.col("width")), F.lit("too_short"))
-    picked = lines.withColumn("fields", split_fields(F.col("line"))).select(
+    # A loop over the fields: spelled out for each, the generated code is too long for the JIT.
+    picked = F.transform("positions", lambda position: F.get("fields", position))
+    parsed = lines.withColumn("fields", split_fields(F.col("line"))).select(
         "file_id",
         "block",
         "ordinal",
         "line",
         filled.alias("filled"),
         F.when(filled, F.coalesce("refusal", defect)).alias("reason"),
-        *(
-            F.get("fields", F.col("positions")[index]).alias(name)
-            for index, name in enumerate(FIELD_NAMES)
-        ),
-    )
-    return (
-        picked.withColumns({name: field_value(F.col(name)) for name in FIELD_NAMES})
-        .withColumn("is_active", parse_flag(F.col("is_active")))
-        .withColumn("line", F.when(known("reason"), F.col("line")))
+        F.transform(picked, field_value).alias("values"),
     )
+    columns = {name: F.col("values")[index] for index, name in enumerate(FIELD_NAMES)}
+    columns["is_active"] = parse_flag(columns["is_active"])
+    columns["line"] = F.when(known("reason"), F.col("line"))
+    return parsed.withColumns(columns).drop("values")
 
 
 def _block_table(staged: DataFrame, files: DataFrame) -> DataFrame:

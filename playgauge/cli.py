@@ -59,7 +59,7 @@ def _manifest(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def _check(spark: SparkSession, arguments: Namespace) -> int:
-    """Judge each listed shard by its first line, without reading the rest."""
+    """Check each listed shard by its first line, without reading the rest."""
     entries = manifest_entries(read_manifest(spark, arguments.manifest), arguments.months)
     shards = inspect_shards(spark, arguments.input, entries)
     _print_rows((shard.entry.date, shard.entry.path, shard.status) for shard in shards)

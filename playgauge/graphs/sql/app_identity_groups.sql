@@ -1,4 +1,5 @@
-WITH RECURSIVE builds AS (SELECT DISTINCT pkgName, appHash FROM app_usage WHERE pkgName IS NOT NULL),
+WITH RECURSIVE
+builds AS (SELECT DISTINCT pkgName, appHash FROM app_usage WHERE pkgName IS NOT NULL),
 reachable AS (
     SELECT pkgName, pkgName AS other FROM builds
     UNION

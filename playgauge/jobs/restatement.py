@@ -49,7 +49,8 @@ def restatement_impact(usage: DataFrame, late: DataFrame) -> DataFrame:
 
     seen = F.bool_and("is_late").alias("seen_late")
     played = F.bool_and(F.when(F.col("is_active"), F.col("is_late"))).alias("played_late")
-    panel = records.groupBy(*USER).agg(seen).groupBy("date").agg(*before_and_after("user", "seen_late"))
+    users = records.groupBy(*USER).agg(seen)
+    panel = users.groupBy("date").agg(*before_and_after("user", "seen_late"))
     gains = (
         game_rows(records, "pkgName")
         .groupBy(*LISTING, "tdid")
@@ -59,7 +60,9 @@ def restatement_impact(usage: DataFrame, late: DataFrame) -> DataFrame:
         .filter("active_after > active_before OR cover_after > cover_before")
     )
     return lookup(gains, panel, ["date"]).select(
-        *gains.columns, change("active").alias("mau_change"), change("cover").alias("coverage_change")
+        *gains.columns,
+        change("active").alias("mau_change"),
+        change("cover").alias("coverage_change"),
     )
 
 

@@ -1,5 +1,7 @@
 WITH dropped AS (
-    SELECT path, count(*) AS dropped FROM ${malformed_lines} WHERE reason <> 'too_short' GROUP BY path
+    SELECT path, count(*) AS dropped FROM ${malformed_lines}
+    WHERE reason <> 'too_short'
+    GROUP BY path
 ),
 listed AS (
     SELECT date, count(*) AS shard_num, coalesce(sum(dropped), 0)::BIGINT AS dropped,

@@ -47,12 +47,13 @@ class UserAppTable:
         new_is_first = only_late & (F.col("new.seq") == F.least("old.seq", "new.seq"))
         is_active = F.greatest("old.is_active", "new.is_active")
         updated = ~only_late & ~is_active.eqNullSafe(F.col("old.is_active"))
+        first_record = (
+            F.when(new_is_first, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+            for name in _FIRST_RECORD
+        )
         merged = matched.select(
             *_KEY,
-            *(
-                F.when(new_is_first, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-                for name in _FIRST_RECORD
-            ),
+            *first_record,
             is_active.alias("is_active"),
             F.when(updated, "updated").otherwise(state).alias("merge_state"),
         )

@@ -42,8 +42,8 @@ def game_churn_scores(usage: DataFrame, model_folder: str) -> DataFrame:
         model = fit_churn_model(examples.filter(F.col("month") < months.last - 1))
         model.save(spark, model_folder)
         latest = examples.filter((F.col("month") == months.last - 1) & (F.col("month") > 0))
-        score = 1 / (1 + F.exp(-model.predict()))
-        return materialize(latest.select("tdid", "pkgName", score.alias("score"), "churned"), "churn")
+        scored = latest.withColumn("score", 1 / (1 + F.exp(-model.predict())))
+        return materialize(scored.select("tdid", "pkgName", "score", "churned"), "churn")
 
 
 def churn_examples(usage: DataFrame, months: Months, scratch: Scratch) -> DataFrame:

@@ -93,11 +93,11 @@ def _count_apps(records: DataFrame) -> DataFrame:
 
 
 def _signals() -> dict[str, Column]:
-    months, apps = F.col("month_num"), F.col("app_months")
+    months, apps, packages = F.col("month_num"), F.col("app_months"), F.col("package_num")
     return {
         "many_apps": F.log1p(apps / months),
         "many_games": F.log1p(F.col("game_months") / months),
-        "fast_turnover": F.log((F.col("package_num") + _PRIOR_APPS) / (apps / months + _PRIOR_APPS)),
+        "fast_turnover": F.log((packages + _PRIOR_APPS) / (apps / months + _PRIOR_APPS)),
         "repeated_records": F.log1p(F.col("repeats") / (apps + _PRIOR_APPS)),
         "conflicting_flags": F.col("conflicts") / (apps + _PRIOR_APPS),
     }

@@ -38,7 +38,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each player stops playing a game in the latest month, and whether they did."""
+    """The chance that each player gives up a game in the latest month, and whether they did."""
     return churn.game_churn_scores(read_usage(spark, data_dir), new_folder(spark, "churn-model"))
 
 

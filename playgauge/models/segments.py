@@ -120,7 +120,7 @@ class Segmentation:
             distance, farthest = max(row[2] for row in found)
             if len(centres) < segments and distance > RANK_TOLERANCE:
                 centres.append(farthest)
-            elif len(centres) == len(model.centres) and np.allclose(centres, model.centres, 0, 1e-9):
+            if len(centres) == len(model.centres) and np.allclose(centres, model.centres, rtol=0):
                 break
             model = replace(model, centres=centres)
         return model

@@ -85,9 +85,8 @@ def _grow_bundles(baskets: DataFrame, needed: int, max_games: int, scratch: Scra
         )
         found = found.unionByName(frequent.select(extended, "user_num"))
         extensions = frequent.groupBy("bundle").agg(F.collect_list("game").alias("extensions"))
-        holders = lookup(holders, extensions, ["bundle"]).select(
-            "bundle", F.sort_array(F.array_intersect("rest", "extensions")).alias("rest"), "user_num"
-        )
+        promising = F.sort_array(F.array_intersect("rest", "extensions")).alias("rest")
+        holders = lookup(holders, extensions, ["bundle"]).select("bundle", promising, "user_num")
     return found
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import uniform_lot
-from playgauge.functions.usage import any_active, known
+from playgauge.functions.usage import any_active, is_game, known
 from playgauge.operators.audiences import game_rows, holdings
 from playgauge.operators.demand import category_members
 from playgauge.operators.performance import PERFORMANCE_COLUMNS
@@ -46,18 +46,23 @@ def approx_game_performance(usage: DataFrame) -> DataFrame:
 
 
 def category_sketches(usage: DataFrame) -> DataFrame:
-    """Mergeable sketches of the ``users`` and ``players`` of each month and game category."""
-    return (
-        game_rows(usage, "tdid")
-        .groupBy(*CATEGORY)
-        .agg(_user_sketch().alias("users"), _user_sketch(F.col("is_active")).alias("players"))
+    """Mergeable sketches of the ``users`` and ``players`` of each month and game category.
+
+    All other records share a row with a null code and empty sketches, so every month has a row.
+    """
+    counts = is_game() & known("tdid")
+    return usage.groupBy("date", F.when(counts, F.col("type_code")).alias("type_code")).agg(
+        _user_sketch(counts).alias("users"),
+        _user_sketch(counts & F.col("is_active")).alias("players"),
     )
 
 
-def cumulative_reach(sketches: DataFrame, months: Months) -> DataFrame:
+def cumulative_reach(sketches: DataFrame) -> DataFrame:
     """Each category's distinct users up to each month, from ``category_sketches`` alone."""
+    months = Months.of(sketches)
     return (
-        sketches.withColumn("month", F.explode(F.sequence(months.position(), F.lit(months.last))))
+        sketches.filter(known("type_code"))
+        .withColumn("month", F.explode(F.sequence(months.position(), F.lit(months.last))))
         .groupBy(months.label("month").alias("date"), "type_code")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("cover_num"),

@@ -16,7 +16,6 @@ from playgauge.operators import (
     quality,
     retention,
 )
-from playgauge.plans.months import Months
 from playgauge.plans.scratch import new_folder
 from playgauge.sources.monthly import read_monthly_table, write_monthly_table
 from playgauge.sources.tables import read_usage
@@ -299,9 +298,8 @@ def demand_bootstrap_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game category's distinct users to date, estimated from stored monthly sketches."""
-    usage = read_usage(spark, data_dir)
-    sketches = _store_by_month(estimates.category_sketches(usage), "category-sketches")
-    return estimates.cumulative_reach(sketches, Months.of(usage))
+    sketches = estimates.category_sketches(read_usage(spark, data_dir))
+    return estimates.cumulative_reach(_store_by_month(sketches, "category-sketches"))
 
 
 def game_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH played AS (
     FROM ${game_activity}
     WHERE is_active AND tdid IS NOT NULL AND pkgName IS NOT NULL
 )
-SELECT date, type_code, pkgName, count(*) AS active_num, count(*) FILTER (games = 1) AS exclusive_num,
+SELECT date, type_code, pkgName, count(*) AS active_num,
+    count(*) FILTER (games = 1) AS exclusive_num,
     avg(games - 1) AS rivals_mean, avg(1 / games) AS play_share
 FROM played
 GROUP BY ALL

@@ -15,5 +15,6 @@ ages AS (
     GROUP BY ALL
 )
 SELECT *,
-    product(1 - removed_num / at_risk_num) OVER (PARTITION BY pkgName ORDER BY month_num) AS survival
+    product(1 - removed_num / at_risk_num) OVER (PARTITION BY pkgName ORDER BY month_num)
+        AS survival
 FROM ages

@@ -1,5 +1,6 @@
 WITH rates AS (
-    SELECT month, type_code, pkgName, active_num / user_num AS mau, cover_num / user_num AS coverage,
+    SELECT month, type_code, pkgName,
+        active_num / user_num AS mau, cover_num / user_num AS coverage,
         rank() OVER (PARTITION BY month, type_code ORDER BY active_num DESC) AS mau_rank
     FROM ${listing_sizes} JOIN ${panel_size} USING (date)
 ),

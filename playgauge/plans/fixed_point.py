@@ -37,7 +37,8 @@ def steady_flow(
     flow. The result reads from ``scratch``.
     """
     # With the inflow as the edges of a node that keeps a flow of 1, a pass is one join and one sum.
-    start = inflow.union(local_table(inflow.sparkSession, [(_SPRING, 1.0)], "node bigint, flow double"))
+    spring = local_table(inflow.sparkSession, [(_SPRING, 1.0)], "node bigint, flow double")
+    start = inflow.union(spring)
     edges = scratch.save(edges.union(start.select(F.lit(_SPRING), "node", "flow")))
     snapshots = [start]
     for _ in range(_MAX_CHECKS):

@@ -40,7 +40,7 @@ def with_running_total(
     weight before it, so no task sorts a whole group.
     """
     ranged = rows.withColumn("_range", F.shiftright(order, range_bits))
-    range_keys, group = [*keys, "_range"], Window.partitionBy(*keys)
+    range_keys, group = ["_range", *keys], Window.partitionBy(*keys)
     offsets = (
         ranged.groupBy(*range_keys)
         .agg(F.sum(weight).alias("_weight"))
@@ -50,8 +50,7 @@ def with_running_total(
             F.sum("_weight").over(group).alias("total"),
         )
     )
-    so_far = Window.partitionBy(*range_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_offset") + F.sum(weight).over(so_far)
+    running = F.col("_offset") + F.sum(weight).over(Window.partitionBy(*range_keys).orderBy(order))
     return ranged.join(offsets, range_keys).select(*rows.columns, running.alias("running"), "total")
 
 

@@ -1,4 +1,4 @@
-"""Finding the listed shards in the input folder and judging each by its first line.
+"""Finding the listed shards in the input folder and checking each by its first line.
 
 This reads the folder listing and one line per shard, so a month is refused before any of its data
 is scanned. A shard named ``N`` is the file ``N``, plain or compressed, or a folder ``N`` or
@@ -71,7 +71,7 @@ def shard_status(first_line: Column, has_header: Column) -> Column:
 
 
 def inspect_shards(spark: SparkSession, folder: str, entries: Sequence[Entry]) -> list[Shard]:
-    """Locate and judge the shard of each entry."""
+    """Locate and check the shard of each entry."""
     storage = FileSystem(spark, folder)
     listing = _list_folder(spark, storage.absolute(folder))
 
@@ -113,10 +113,11 @@ def _natural_order(name: str) -> list[str | int]:
 def _layouts(spark: SparkSession, heads: Sequence[tuple[str | None, bool]]) -> list[tuple]:
     """Status, width and field positions for each first line and list."""
     first_line, has_header = F.col("first_line"), F.col("has_header")
-    positions = F.transform(
-        F.lit(list(FIELD_NAMES)),
-        lambda name, index: F.when(has_header, F.array_position("names", name) - 1).otherwise(index),
-    )
+
+    def position(name: Column, index: Column) -> Column:
+        return F.when(has_header, F.array_position("names", name) - 1).otherwise(index)
+
+    positions = F.transform(F.lit(list(FIELD_NAMES)), position)
     return (
         local_table(spark, heads, "first_line string, has_header boolean")
         .withColumn("names", header_names(first_line))

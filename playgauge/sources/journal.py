@@ -1,12 +1,13 @@
 """Parquet tables that are changed by adding numbered revisions.
 
 Plain Parquet has no transactions, and rewriting a table in place loses it if the job stops halfway.
-Here a revision is a new folder that counts only once its marker exists. A stopped write is thus
-invisible and can be repeated, and no committed file is ever changed.
+Here each attempt at a revision is a new folder that counts only once its marker exists. A stopped
+write is thus invisible and can be repeated, and no file is ever changed or removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,25 @@ from playgauge.files import FileSystem, escape_glob
 from playgauge.plans.joins import local_table
 from playgauge.sources.monthly import restore_months
 
-_MARKER = "_COMMITTED"
-
 
 class Journal:
-    """The revisions in one folder, each optionally split by date."""
+    """The revisions in one folder, each optionally split by date. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, by_month: bool = True):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, by_month: bool = True
+    ) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = f"{schema}, revision bigint"
+        self._markers = f"{folder}/_committed"
+        self._schema = f"{schema}, revision bigint, attempt string"
         self._partitions = ["date"] if by_month else []
         self._storage = FileSystem(spark, folder)
 
-    def revisions(self) -> list[int]:
-        """The numbers of the committed revisions, rising."""
-        names = self._storage.names(self._folder)
-        numbers = (int(name.removeprefix("revision=")) for name in names)
-        return sorted(number for number in numbers if self._is_committed(number))
+    def revisions(self) -> dict[int, str]:
+        """The folders of the committed revisions, by rising number."""
+        markers = (name.split("-") for name in self._storage.names(self._markers))
+        attempts = sorted((int(number), attempt) for number, attempt in markers)
+        return {number: self._attempt_folder(number, attempt) for number, attempt in attempts}
 
     def append(self, rows: DataFrame) -> None:
         """Commit the rows as the next revision."""
@@ -40,42 +42,43 @@ class Journal:
 
     def commit(self, rows: DataFrame, number: int) -> None:
         """Commit the rows under a given number, unless that has happened before."""
-        if self._is_committed(number):
+        if number in self.revisions():
             # A replayed streaming batch must still be consumed, or its state is not saved.
-            rows.write.format("noop").mode("overwrite").save()
+            rows.write.format("noop").mode("append").save()
             return
-        folder = self._revision_folder(number)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, "overwrite", self._partitions)
-        self._storage.touch(f"{folder}/{_MARKER}")
+        attempt = uuid.uuid4().hex
+        rows.write.parquet(self._attempt_folder(number, attempt), partitionBy=self._partitions)
+        self._storage.touch(f"{self._markers}/{number}-{attempt}")
+
+    def read(self) -> DataFrame:
+        """The rows of all revisions, with their number in ``revision``."""
+        return self._read(list(self.revisions().values()))
 
-    def read(self, revisions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given revisions, or of all, with their number in ``revision``."""
-        numbers = self.revisions() if revisions is None else revisions
-        return self._read([self._revision_folder(number) for number in numbers])
+    def read_revision(self, number: int) -> DataFrame:
+        """The rows of one revision."""
+        return self._read([self.revisions()[number]]).drop("revision")
 
     def read_last(self) -> DataFrame:
         """The table, if each revision replaces all of it."""
-        return self.read(self.revisions()[-1:]).drop("revision")
+        return self._read(list(self.revisions().values())[-1:]).drop("revision")
 
     def read_latest_months(self) -> DataFrame:
         """The table, if each revision replaces the months in which it has rows."""
         latest = {
             month: f"{folder}/{month}"
-            for folder in map(self._revision_folder, self.revisions())
+            for folder in self.revisions().values()
             for month in self._storage.names(folder)
         }
         return self._read(list(latest.values())).drop("revision")
 
-    def _revision_folder(self, number: int) -> str:
-        return f"{self._folder}/revision={number}"
-
-    def _is_committed(self, number: int) -> bool:
-        return self._storage.exists(f"{self._revision_folder(number)}/{_MARKER}")
+    def _attempt_folder(self, number: int, attempt: str) -> str:
+        return f"{self._folder}/revision={number}/attempt={attempt}"
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return local_table(self._spark, [], self._schema)
+            return local_table(self._spark, [], self._schema).drop("attempt")
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
         stored = reader.parquet(*map(escape_glob, folders))
-        return restore_months(stored, self._schema) if self._partitions else stored
+        if self._partitions:
+            stored = restore_months(stored, self._schema)
+        return stored.drop("attempt")

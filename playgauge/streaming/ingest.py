@@ -19,11 +19,12 @@ from playgauge.streaming.base import StreamingJob
 class ShardIngest(StreamingJob):
     """Appends the records of each listed shard exactly once to ``usage/``, split by date.
 
-    Shards must be moved into the landing folder whole. Unlike in a batch load, an unacceptable
-    shard costs only its own records: its lines go to ``quarantine/``, as do malformed lines.
+    Shards must be listed first and then moved into the landing folder whole. Unlike in a batch
+    load, an unacceptable shard costs only its own records: its lines go to ``quarantine/``, as do
+    malformed lines.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str, manifest: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, landing: str, manifest: DataFrame) -> None:
         super().__init__(spark, folder)
         self._landing = landing
         self._awaited = manifest_entries(manifest)

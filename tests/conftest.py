@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         # The tables are tiny, so start-up speed matters more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

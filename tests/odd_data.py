@@ -12,13 +12,14 @@ from tests.support import HEADER, record
 
 MONTHS = ["", "007", "2023/01: a=b%20", "20230228", "20230228-trial", "7", "é{1}*"]
 USERS = [None, "", "007", "7", "u1", "U1", " u1", "NA", "\xe9", "e\u0301", "\U0001d11e", "\uffee"]
-PACKAGES = [None, "", "a", "A", "a ", "b,c", 'd"e', "line\nbreak", "cr\rlf\r\n", "#x", "\\", "x" * 1500]
+PACKAGES = [None, "", "a", "A", "a ", "b,c", 'd"e', "f\ng", "h\ri\r\n", "#x", "\\", "x" * 1500]
 CODES = [None, "", "T2", "XT27", "t204", "T201", "T201 ", "T202", "T101", "Ｔ２０２", "T103|T209"]
 HASHES = [None, "", "a", "h1", "h2", "h3", "h4", "h5", "h6", "null"]
 LABELS = [None, "", "Puzzle", "Cards, tiles", "益智", " padded "]
 COUNTS = [None, "", "0", "008", "3", "12", " 7", "7\n", "3.0", "-1", "many", "9" * 9, "9" * 22, "٣"]
 FLAGS = [True, True, False, None]
 
+ODD_NAME = "_bare[1]:100%+é.csv_5"
 SHARDS = {
     "plain.csv_1": [
         "",
@@ -46,7 +47,7 @@ SHARDS = {
     ],
     "misspelled.csv_3": ["tdid,pkgname,type_code", "u1,a,T201", "u10,a,T201,surplus"],
     "header only.csv_4": [HEADER],
-    "_bare[1]:100%+é.csv_5": [
+    ODD_NAME: [
         "u1,a,false,Social,T101,0,h1",
         "u2,d,2,Puzzle,T201,0,",
         ",e,true,Puzzle,T201,0,h5",
@@ -60,8 +61,8 @@ SHARDS = {
 }
 LISTS = {
     "": (["misspelled.csv_3"], []),
-    "007": (["re ordered (2).csv_2", "plain.csv_1"], ["nested/bare.csv_6", "_bare[1]:100%+é.csv_5"]),
-    "2023/01": (["plain.csv_1"], ["_bare[1]:100%+é.csv_5", "plain.csv_1", "_bare[1]:100%+é.csv_5"]),
+    "007": (["re ordered (2).csv_2", "plain.csv_1"], ["nested/bare.csv_6", ODD_NAME]),
+    "2023/01": (["plain.csv_1"], [ODD_NAME, "plain.csv_1", ODD_NAME]),
     "7": (["header only.csv_4"], []),
     "absent": (["plain.csv_1"], ["nowhere.csv_0"]),
     "blank": (["blank.csv_9"], []),

@@ -37,7 +37,8 @@ def test_every_short_line_is_split_like_a_strict_reader_does(spark):
 
 def test_very_long_lines_do_not_overflow_the_stack(spark):
     wide, deep = ",".join(['"a"'] * 50_000), '"' + 'x""' * 50_000 + '"'
-    widths = evaluate(spark, lambda line: F.array_size(split_fields(line)), [wide, deep, deep + "!"])
+    lines = [wide, deep, deep + "!"]
+    widths = evaluate(spark, lambda line: F.array_size(split_fields(line)), lines)
     assert list(widths.values()) == [50_000, 1, None]
 
 

@@ -58,7 +58,9 @@ def test_game_demand_quantiles(spark, data_dir):
     profiles = defined("user_game_profile", data_dir).fetchall()
     games = {(date, user): game_num for user, _, game_num, date in profiles}
     held = defined("holdings", data_dir).select("date, tdid, pkgName").fetchall()
-    exact = grouped((date, game, games[date, user]) for date, user, game in held if (date, user) in games)
+    exact = grouped(
+        (date, game, games[date, user]) for date, user, game in held if (date, user) in games
+    )
     rows = queries.approx_game_demand_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(exact)
     for row in rows:

@@ -75,4 +75,5 @@ def test_leaving_the_panel_is_not_an_uninstall(spark):
         [record(month, user, "chat", code="T101") for user in chats for month in chats[user]]
         + [record(month, user, "game") for user in games for month in games[user]],
     )
-    assert_same_rows(retention.game_survival(usage), [("game", 1, 2, 1, 0.5), ("game", 2, 1, 0, 0.5)])
+    expected = [("game", 1, 2, 1, 0.5), ("game", 2, 1, 0, 0.5)]
+    assert_same_rows(retention.game_survival(usage), expected)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playgauge.operators import demand, market, overlap, performance, profiles, quality, retention
+from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.joins import lookup
 from playgauge.sources.tables import read_usage
 
@@ -13,12 +14,14 @@ from playgauge.sources.tables import read_usage
 @pytest.fixture
 def usage(spark, small_data, configure):
     """A table that the planner must treat as too large to broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 500})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     return read_usage(spark, small_data)
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 500})
+
     def explain(table):
         table.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
@@ -58,14 +61,14 @@ def test_filters_and_columns_reach_the_scan(usage, plan_of):
     assert "appHash" not in plan
 
 
-def test_features_need_one_scan_and_no_sort(usage, plan_of):
+def test_features_need_one_shuffle_and_no_sort(usage, plan_of):
     plan = plan_of(profiles.user_demand_features(usage))
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert not re.search("Sort|Window|collect_", plan)
 
 
 def test_category_demand_profiles_users_once(usage, plan_of):
-    assert plan_of(demand.category_demand(usage)).count("Expand") == 1
+    assert plan_of(demand.category_demand(usage)).count("partial_min_by") == 1
 
 
 @pytest.mark.parametrize("operator", [profiles.dedup_keep_first, market.top_games_per_category])
@@ -73,6 +76,15 @@ def test_groups_are_cut_down_before_the_shuffle(usage, plan_of, operator):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(operator(usage)))
 
 
+def test_a_heavy_id_is_not_left_to_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    user = F.when(F.col("id") % 3 == 0, "shared").otherwise((F.col("id") % 999).cast("string"))
+    rows = spark.range(60_000).withColumn("tdid", user)
+    placed = per_user(rows, lambda part: part.distinct().withColumn("task", F.spark_partition_id()))
+    loads = [load for _, load in placed.groupBy("task").count().collect()]
+    assert sum(loads) == 60_000 and max(loads) < 10_000
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, plan_of):
     configure(
         {

@@ -11,16 +11,38 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playgauge.plans import months
+from playgauge.operators.demand import category_demand
+from playgauge.operators.profiles import row_order_sensitivity
+from playgauge.operators.quality import usage_quality_report
+from playgauge.plans import heavy_ids, months
 from playgauge.plans.components import connected_components
 from playgauge.plans.fixed_point import steady_flow
-from playgauge.plans.histograms import histogram, quantile
+from playgauge.plans.histograms import histogram, quantile, wide_histogram
 from playgauge.plans.joins import local_table
 from playgauge.plans.least_squares import triangular_factor
 from playgauge.plans.pairs import link_sides, shared_users
 from playgauge.plans.ranking import close_gaps, rank_all
 from playgauge.plans.scratch import Scratch, materialize, shared_folder
-from tests.support import assert_same_rows
+from playgauge.sources.tables import read_usage
+from tests.support import assert_matches_definition, assert_same_rows
+
+
+@pytest.mark.parametrize("operator", [category_demand, row_order_sensitivity, usage_quality_report])
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {"PHONE_ROWS": 100},
+        {"PHONE_ROWS": 10, "MAX_LISTED_IDS": 3},
+        {"PHONE_ROWS": 10, "MAX_LISTED_IDS": 3, "TASK_ROWS": 20},
+    ],
+    ids=["one heavy id", "more than are listed", "too many to list"],
+)
+def test_results_do_not_depend_on_which_ids_are_heavy(
+    spark, odd_data, monkeypatch, operator, limits
+):
+    for name, value in limits.items():
+        monkeypatch.setattr(heavy_ids, name, value)
+    assert_matches_definition(operator(read_usage(spark, odd_data)), operator.__name__, odd_data)
 
 
 @pytest.mark.parametrize("block_size", [3, 1000])
@@ -84,7 +106,7 @@ def test_steady_flow_through_closed_loops(spark, scratch):
 def test_close_gaps_across_ranges(spark):
     values = sorted(random.Random(3).sample(range(-500, 500), 200))
     rows = local_table(spark, list(product("ab", values)), "key string, value bigint")
-    numbered = close_gaps(rows.withColumn("number", F.col("value")), ["key"], "number", range_bits=4)
+    numbered = close_gaps(rows.withColumn("place", F.col("value")), ["key"], "place", range_bits=4)
     expected = [(key, value, place) for key in "ab" for place, value in enumerate(values, 1)]
     assert_same_rows(numbered, expected)
 
@@ -98,10 +120,12 @@ def test_rank_all_over_several_partitions(spark, configure, scratch):
     )
 
 
-def test_quantiles_from_a_histogram(spark):
-    values, shares = random.Random(4).choices(range(30), k=42), [0, 0.25, 0.5, 0.95, 1]
+@pytest.mark.parametrize("count_values", [histogram, wide_histogram])
+def test_quantiles_from_a_histogram(spark, count_values):
+    values = random.Random(4).choices(range(0, 300_000, 10_000), k=42)
+    shares = [0, 0.25, 0.5, 0.95, 1]
     rows = local_table(spark, [(1, value) for value in [*values, None]], "key int, value bigint")
-    found = histogram(rows, ["key"], "value").select(*(quantile("value", p) for p in shares))
+    found = count_values(rows, ["key"], "value").select(*(quantile("value", p) for p in shares))
     assert list(found.first()) == pytest.approx(np.quantile(values, shares))
 
 

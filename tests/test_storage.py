@@ -12,7 +12,7 @@ from playgauge.plans.joins import local_table
 from playgauge.sources import monthly
 from playgauge.sources.journal import Journal
 from tests.odd_data import MONTHS
-from tests.support import assert_same_rows, file_states
+from tests.support import assert_same_rows, file_states, stop_before_commit
 
 SCHEMA = "first string, date string, last string"
 FORMATS = [
@@ -69,12 +69,13 @@ def test_journal_shows_only_complete_revisions(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), SCHEMA)
     assert journal.read().count() == 0
     journal.append(rows(("old", "1"), ("old", "2")))
-    rows(("half", "1")).write.partitionBy("date").parquet(str(tmp_path / "revision=1"))
+    with stop_before_commit(), pytest.raises(InterruptedError):
+        journal.append(rows(("half", "1")))
     assert_same_rows(journal.read_latest_months(), rows(("old", "1"), ("old", "2")))
 
     journal.append(rows(("new", "2")))
     journal.commit(rows(("repeated", "2")), 1)
 
-    assert journal.revisions() == [0, 1]
+    assert list(journal.revisions()) == [0, 1]
     assert_same_rows(journal.read_latest_months(), rows(("old", "1"), ("new", "2")))
     assert_same_rows(journal.read_last(), rows(("new", "2")))

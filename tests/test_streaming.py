@@ -31,9 +31,10 @@ def run_with_a_failure(job, stream, monkeypatch):
         if batch_id == 1:
             raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
-        patch.setattr(job, "store", store_and_fail)
+    monkeypatch.setattr(job, "store", store_and_fail)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job.start(stream).awaitTermination()
+    monkeypatch.undo()
     job.start(stream).awaitTermination()
 
 

@@ -5,13 +5,16 @@ Each writes to a new folder in ``spark.checkpoint.dir`` and returns what it stor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.jobs import backfill, ingest, pieces, restatement, results
 from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.user_apps import UserAppTable
 from playgauge.plans.months import Months
-from playgauge.plans.scratch import new_folder
+from playgauge.plans.scratch import Scratch, new_folder
 from playgauge.sources.archive import restore_shards
 from playgauge.sources.loading import accepted_months, read_load_report
 from playgauge.sources.tables import (
@@ -54,37 +57,37 @@ def job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six results for all months from one load, and report the shape of each."""
-    shards, manifest, output = _job_arguments(spark, data_dir)
-    report = results.run_results(shards, manifest, output)
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        report = results.run_results(shards, manifest, output)
     return results.result_shapes(spark, output, list(results.RESULTS), accepted_months(report))
 
 
 def job_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress record of a backfill that stops after half of the months and is resumed."""
-    shards, manifest, output = _job_arguments(spark, data_dir)
-    backfill.run_backfill(shards, manifest, output, stop_after=len(Months.of(manifest)) // 2)
-    backfill.run_backfill(shards, manifest, output)
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        backfill.run_backfill(shards, manifest, output, stop_after=len(Months.of(manifest)) // 2)
+        backfill.run_backfill(shards, manifest, output)
     return backfill.read_progress(spark, output)
 
 
 def job_month_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game performance, merged from separate runs over the headered and the headerless shards."""
-    shards, manifest, output = _job_arguments(spark, data_dir)
-    pieces.run_in_pieces(shards, manifest, output)
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        pieces.run_in_pieces(shards, manifest, output)
     return results.read_result(spark, output, "perf")
 
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listed shards as one typed usage table that keeps input order."""
-    shards, manifest, output = _job_arguments(spark, data_dir)
-    ingest.run_load(shards, manifest, output)
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        ingest.run_load(shards, manifest, output)
     return ingest.read_loaded_usage(spark, output)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run that writes no result: each month's records and dropped lines, or why it is refused."""
-    shards, manifest, output = _job_arguments(spark, data_dir)
-    results.run_results(shards, manifest, output, results=[])
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        results.run_results(shards, manifest, output, results=[])
     return read_load_report(spark, output)
 
 
@@ -121,12 +124,15 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def _job_arguments(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, str]:
-    shards = restore_shards(read_shard_lines(spark, data_dir))
-    return shards, read_shard_manifest(spark, data_dir), new_folder(spark, "output")
+@contextmanager
+def _job_arguments(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame, str]]:
+    """An input folder with the archived shards as files, their manifest and a new output folder."""
+    with Scratch(spark, "shards") as scratch:
+        shards = restore_shards(read_shard_lines(spark, data_dir), scratch)
+        yield shards, read_shard_manifest(spark, data_dir), new_folder(spark, "output")
 
 
 def _run_one_result(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    shards, manifest, output = _job_arguments(spark, data_dir)
-    results.run_results(shards, manifest, output, [name])
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        results.run_results(shards, manifest, output, [name])
     return results.read_result(spark, output, name)

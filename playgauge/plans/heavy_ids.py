@@ -4,30 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.session import shuffle_partitions
+
 # The heaviest ids with more rows than any phone has are treated apart. An id beyond that list may
 # be left to one task as long as it has no more rows than a task usually handles.
 PHONE_ROWS = 10_000
 MAX_LISTED_IDS = 1_000
 TASK_ROWS = 1_000_000
 
+# A task holds the hash tables of all steps at once, and is a third faster while they stay small.
+_ROWS_PER_PARTITION = 50_000
+_MAX_TASKS_PER_CORE = 12
+
 
-def per_user(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_user(
+    rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], census: DataFrame | None = None
+) -> DataFrame:
     """The same as ``reduce(rows)``, for a chain of aggregates that all group by ``tdid``.
 
     Run as written, each aggregate combines rows and shuffles by its own keys. That spreads even a
     placeholder id over the cluster, but costs a shuffle per step. Partitioning by user first costs
     one shuffle in all, but would hand that id to one task. So the ids are counted first, and the
-    heavy ones take the first way and all others the second.
+    heavy ones take the first way and all others the second. They are counted in ``census`` if that
+    is given: a table that contains ``rows`` and is cheaper to read.
     """
-    counts = rows.groupBy("tdid").count().filter(F.col("count") > PHONE_ROWS)
-    heavy = dict(counts.orderBy(F.desc("count")).take(MAX_LISTED_IDS))
-    if not heavy:
-        return reduce(rows.repartition("tdid"))
-    if len(heavy) == MAX_LISTED_IDS and min(heavy.values()) > TASK_ROWS:
+    heavy, row_count = _count_ids(rows if census is None else census)
+    if len(heavy) >= MAX_LISTED_IDS and min(heavy.values()) > TASK_ROWS:
         return reduce(rows)
+    partitions = _partition_count(rows.sparkSession, row_count)
+    if not heavy:
+        return reduce(rows.repartition(partitions, "tdid"))
     is_heavy = F.col("tdid").isNull() | F.col("tdid").isin(sorted(heavy.keys() - {None}))
-    ordinary = rows.filter(~is_heavy).repartition("tdid")
+    ordinary = rows.filter(~is_heavy).repartition(partitions, "tdid")
     return reduce(ordinary).unionByName(reduce(rows.filter(is_heavy)))
+
+
+def _partition_count(spark: SparkSession, row_count: int) -> int:
+    waves = _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(row_count // _ROWS_PER_PARTITION + 1, max(waves, shuffle_partitions(spark)))
+
+
+def _count_ids(rows: DataFrame) -> tuple[dict[str | None, int], int]:
+    """The number of rows of each of the heaviest ids, and that of all ids together."""
+    is_total = F.grouping("id") == 1
+    counts = (
+        rows.groupBy("tdid")
+        .count()
+        .withColumn("id", F.when(F.col("count") > PHONE_ROWS, F.struct("tdid")))
+        .rollup("id")
+        .agg(F.sum("count").alias("rows"), is_total.alias("is_total"))
+        .filter(F.col("id").isNotNull() | F.col("is_total"))
+        .orderBy(F.desc("rows"))
+        .take(MAX_LISTED_IDS + 1)
+    )
+    heavy = {row.id.tdid: row.rows for row in counts if not row.is_total}
+    return heavy, max((row.rows for row in counts), default=0)

@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class Scratch:
-    """A new folder for tables that are needed only inside one ``with`` block."""
+    """A new folder for what is needed only inside one ``with`` block, and removed after it."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._folder = new_folder(spark, purpose)
@@ -49,9 +49,19 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._files.remove(self._folder)
 
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def new_empty_folder(self) -> str:
+        """A new, empty folder in the folder."""
+        path = self.new_path()
+        self._files.make_folder(path)
+        return path
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return a frame that reads the stored copy."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, self.new_path())
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,14 +10,14 @@ from playgauge.functions.csv_fields import line_defect, split_fields
 from playgauge.functions.usage import known
 from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import broadcast_if_small, lookup
-from playgauge.plans.scratch import materialize, new_folder
+from playgauge.plans.scratch import Scratch, materialize
 from playgauge.session import shuffle_partitions
 from playgauge.sources.delivery import shard_status
 
 
-def restore_shards(lines: DataFrame) -> str:
+def restore_shards(lines: DataFrame, scratch: Scratch) -> str:
     """Write archived lines to a new input folder, a long shard in several parts, and return it."""
-    folder, line = new_folder(lines.sparkSession, "shards"), F.col("line")
+    folder, line = scratch.new_path(), F.col("line")
     # Readers strip this mark at the start of a file, where any line may come to stand.
     shielded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     (
@@ -65,9 +65,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _file_summaries(lines: DataFrame) -> DataFrame:
+    filled_no = F.when(F.col("line") != "", F.col("line_no"))
     return aggregate_by(
-        lines.filter(F.col("line") != ""),
+        lines,
         ["path"],
-        F.count("*").alias("line_num"),
-        F.min_by("line", "line_no").alias("first_line"),
+        F.count(filled_no).alias("line_num"),
+        F.min_by("line", filled_no).alias("first_line"),
     ).withColumn("width", F.array_size(split_fields(F.col("first_line"))).cast("long"))

@@ -16,7 +16,7 @@ from playgauge.plans.ranking import close_gaps
 from playgauge.plans.scratch import Scratch, materialize
 from playgauge.schema import FIELD_NAMES
 from playgauge.sources.delivery import Shard, inspect_shards
-from playgauge.sources.manifest import Entry, manifest_entries
+from playgauge.sources.manifest import Entry, manifest_entries, month_manifest
 from playgauge.sources.monthly import read_monthly_csv, write_monthly_csv
 from playgauge.sources.shards import read_shards
 
@@ -73,6 +73,25 @@ def load_months(
     return Load(parsed.records, parsed.dropped, report_months(shards, parsed.counts.collect()))
 
 
+def load_month(
+    spark: SparkSession,
+    folder: str,
+    date: str | int,
+    headered: Sequence[str] = (),
+    headerless: Sequence[str] = (),
+) -> DataFrame:
+    """One month's usage records from its two lists of shard names, for use in a notebook.
+
+    Raises ``ValueError`` if there are no shards or the month is refused.
+    """
+    manifest = month_manifest(spark, date, headered, headerless)
+    with Scratch(spark, "load") as scratch:
+        load = load_months(folder, manifest, [str(date)], scratch)
+        if not load.months:
+            raise ValueError(f"month {date} refused: {load.report[0].problem}")
+        return materialize(load.records, "month")
+
+
 def report_months(
     shards: Sequence[Shard], counts: Sequence[tuple[str, int, int]]
 ) -> list[MonthReport]:

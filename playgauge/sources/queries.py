@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import is_game
-from playgauge.plans.scratch import materialize, new_folder
+from playgauge.plans.scratch import Scratch, materialize, new_folder
 from playgauge.schema import USAGE_SCHEMA
 from playgauge.sources import archive, monthly
 from playgauge.sources.loading import scan_shards
@@ -49,5 +49,6 @@ def write_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scan_listed(spark: SparkSession, data_dir: str, has_header: bool) -> DataFrame:
     entries = manifest_entries(read_shard_manifest(spark, data_dir))
     names = [entry.path for entry in entries if entry.has_header == has_header]
-    folder = archive.restore_shards(read_shard_lines(spark, data_dir))
-    return scan_shards(spark, folder, names, has_header)
+    with Scratch(spark, "shards") as scratch:
+        folder = archive.restore_shards(read_shard_lines(spark, data_dir), scratch)
+        return scan_shards(spark, folder, names, has_header)

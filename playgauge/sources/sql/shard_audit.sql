@@ -17,4 +17,6 @@ SELECT path, date, has_header, position,
     END AS status,
     coalesce(line_num, 0) AS line_num, len(names) AS field_num,
     count(date) OVER (PARTITION BY path) AS times_listed
-FROM shard_manifest FULL JOIN files USING (path)
+FROM shard_manifest
+FULL JOIN (SELECT DISTINCT path FROM shard_lines) USING (path)
+LEFT JOIN files USING (path)

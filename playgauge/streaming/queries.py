@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playgauge.plans.scratch import new_folder
+from playgauge.plans.scratch import Scratch, new_folder
 from playgauge.sources.archive import restore_shards
 from playgauge.sources.tables import (
     read_late_usage,
@@ -16,14 +16,16 @@ from playgauge.streaming.catalog import LiveCatalog
 from playgauge.streaming.counters import LateArrivals, LivePerformance
 from playgauge.streaming.features import LiveUserFeatures
 from playgauge.streaming.ingest import ShardIngest
-from playgauge.streaming.replay import new_landing_folder, replay_files, replay_table
+from playgauge.streaming.replay import replay_files, replay_table
 
 
 def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the shards as they land, and sum up the usage table by month and shard."""
-    landing, manifest = new_landing_folder(spark), read_shard_manifest(spark, data_dir)
-    job = ShardIngest(spark, new_folder(spark, "shard-ingest"), landing, manifest)
-    replay_files(job, job.arrivals(), restore_shards(read_shard_lines(spark, data_dir)), landing)
+    lines, manifest = read_shard_lines(spark, data_dir), read_shard_manifest(spark, data_dir)
+    with Scratch(spark, "replay") as scratch:
+        waiting, landing = restore_shards(lines, scratch), scratch.new_empty_folder()
+        job = ShardIngest(spark, new_folder(spark, "shard-ingest"), landing, manifest)
+        replay_files(job, job.arrivals(), waiting, landing)
     return job.summary()
 
 

@@ -74,8 +74,8 @@ def test_a_rerun_replaces_only_its_own_months_and_results(spark, job, tmp_path):
     )
 
 
-def test_results_of_one_load_equal_their_definitions(spark, small_data, tmp_path):
-    shards = restore_shards(read_shard_lines(spark, small_data))
+def test_results_of_one_load_equal_their_definitions(spark, small_data, scratch, tmp_path):
+    shards = restore_shards(read_shard_lines(spark, small_data), scratch)
     results.run_results(shards, read_shard_manifest(spark, small_data), str(tmp_path))
     definitions = ["performance", "mau", "coverage", "game_demand", "category_demand", "catalog"]
     for name, definition in zip(results.RESULTS, definitions, strict=True):

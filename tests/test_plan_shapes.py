@@ -79,10 +79,10 @@ def test_groups_are_cut_down_before_the_shuffle(usage, plan_of, operator):
 def test_a_heavy_id_is_not_left_to_one_task(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     user = F.when(F.col("id") % 3 == 0, "shared").otherwise((F.col("id") % 999).cast("string"))
-    rows = spark.range(60_000).withColumn("tdid", user)
+    rows = spark.range(600_000).withColumn("tdid", user)
     placed = per_user(rows, lambda part: part.distinct().withColumn("task", F.spark_partition_id()))
     loads = [load for _, load in placed.groupBy("task").count().collect()]
-    assert sum(loads) == 60_000 and max(loads) < 10_000
+    assert sum(loads) == 600_000 and max(loads) < 100_000
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, plan_of):

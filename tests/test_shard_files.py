@@ -7,7 +7,13 @@ import pytest
 from playgauge.jobs.ingest import read_loaded_usage, read_quarantine, run_load
 from playgauge.sources import manifest as manifests
 from playgauge.sources.delivery import inspect_shards
-from playgauge.sources.loading import MonthReport, load_months, read_load_report, scan_shards
+from playgauge.sources.loading import (
+    MonthReport,
+    load_month,
+    load_months,
+    read_load_report,
+    scan_shards,
+)
 from playgauge.sources.manifest import Entry, manifest_entries, month_manifest, read_manifest
 from tests.support import HEADER, assert_same_rows, shard_line, write_shards
 
@@ -38,7 +44,7 @@ def test_input_order_and_line_numbers_survive_splitting_files(spark, configure,
     assert_same_rows(read_load_report(spark, output), [("20170131", "loaded", 3, 900, 2, None)])
 
 
-def test_shards_may_be_compressed_in_parts_or_from_windows(spark, scratch, tmp_path):
+def test_shards_may_be_compressed_in_parts_or_from_windows(spark, tmp_path):
     parts = {
         "parts/part-0": [""],
         "parts/part-99999": [HEADER, shard_line("u3")],
@@ -49,11 +55,9 @@ def test_shards_may_be_compressed_in_parts_or_from_windows(spark, scratch, tmp_p
     write_shards(folder, parts)
     (folder / "windows.csv_1").write_text(f"{HEADER}\r\n{shard_line('u1')}\r\n", "utf-8-sig")
     (folder / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{shard_line('u2')}".encode()))
-    manifest = month_manifest(
-        spark, "m", ["windows.csv_1", "packed.csv.gz", "parts"], ["odd [name] 100%+*.csv_1"]
-    )
+    headered, headerless = ["windows.csv_1", "packed.csv.gz", "parts"], ["odd [name] 100%+*.csv_1"]
 
-    records = load_months(str(folder), manifest, None, scratch).records
+    records = load_month(spark, str(folder), "m", headered, headerless)
 
     assert users_in_order(records) == ["u1", "u2", "u3", "u4", "tdid", "u5"]
     assert records.filter("tdid = 'u1'").first().appHash == "#game"
@@ -76,6 +80,12 @@ def test_one_bad_shard_refuses_its_month_and_no_other(spark, scratch, tmp_path,
     assert problem in caplog.text
 
 
+@pytest.mark.parametrize(("names", "message"), [([], "no shards"), (["lost"], "lost: absent")])
+def test_a_single_month_without_its_shards_is_an_error(spark, tmp_path, names, message):
+    with pytest.raises(ValueError, match=message):
+        load_month(spark, str(tmp_path), "m", names)
+
+
 def test_a_month_is_loaded_from_its_own_files_alone(spark, scratch, tmp_path):
     # Opening the second shard would fail, as it is not compressed at all.
     folder = write_shards(tmp_path, {"a": [shard_line("u1")], "b.gz": ["not gzip"]})

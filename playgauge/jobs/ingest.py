@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.ranking import close_gaps
 from playgauge.plans.scratch import Scratch
-from playgauge.schema import LOADED_USAGE_SCHEMA, QUARANTINE_SCHEMA
-from playgauge.sources.loading import MonthReport, load_months, write_load_report
+from playgauge.schema import LOADED_USAGE_SCHEMA
+from playgauge.sources.loading import MonthReport, load_months, write_findings
 from playgauge.sources.monthly import read_monthly_table, write_monthly_table
 from playgauge.sources.tables import USAGE_TABLE
 
@@ -29,8 +29,7 @@ def run_load(
         usage = close_gaps(load.records, ["date"], "seq")
         writes = [
             lambda: write_monthly_table(usage, f"{output_folder}/{USAGE_TABLE}", load.months),
-            lambda: write_monthly_table(load.dropped, f"{output_folder}/quarantine", load.months),
-            lambda: write_load_report(spark, load.report, output_folder),
+            lambda: write_findings(load.report, load.dropped, output_folder),
         ]
         run_together(spark, writes)
     return load.report
@@ -39,8 +38,3 @@ def run_load(
 def read_loaded_usage(spark: SparkSession, output_folder: str) -> DataFrame:
     """The usage table that ``run_load`` keeps. Every operator accepts it."""
     return read_monthly_table(spark, f"{output_folder}/{USAGE_TABLE}", LOADED_USAGE_SCHEMA)
-
-
-def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The lines that ``run_load`` dropped, with their file, line number and reason."""
-    return read_monthly_table(spark, f"{output_folder}/quarantine", QUARANTINE_SCHEMA)

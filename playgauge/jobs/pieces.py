@@ -18,6 +18,7 @@ from playgauge.jobs.results import write_result
 from playgauge.operators.performance import game_performance
 from playgauge.plans.joins import local_table
 from playgauge.plans.scratch import Scratch
+from playgauge.schema import QUARANTINE_SCHEMA
 from playgauge.sources import loading
 from playgauge.sources.delivery import inspect_shards
 from playgauge.sources.manifest import Entry, manifest_entries
@@ -32,11 +33,12 @@ def by_list(entry: Entry) -> str:
     return "headered" if entry.has_header else "headerless"
 
 
-def partial_performance(records: DataFrame) -> DataFrame:
-    """The mergeable summary of one piece."""
+def store_piece(records: DataFrame, output_folder: str, piece: str, months: Sequence[str]) -> None:
+    """Replace the given months of a piece by the mergeable summary of its records."""
     counts = is_game() & known("pkgName")
     listing = [F.when(counts, F.col(name)).alias(name) for name in ("type_code", "pkgName")]
-    return records.groupBy("date", "tdid", *listing).agg(F.max("is_active").alias("is_active"))
+    summary = records.groupBy("date", "tdid", *listing).agg(F.max("is_active").alias("is_active"))
+    write_monthly_table(summary, f"{output_folder}/pieces/{piece}", months)
 
 
 def merge_pieces(
@@ -68,15 +70,15 @@ def run_in_pieces(
     for shard in accepted:
         pieces[piece_of(shard.entry)].append(shard)
 
-    counts = []
-    for piece, members in pieces.items():
-        with Scratch(spark, "piece") as scratch:
-            parsed = read_shards(spark, members, scratch)
-            summary = partial_performance(parsed.records)
-            write_monthly_table(summary, f"{output_folder}/pieces/{piece}", accepted_months)
-            counts += parsed.counts.collect()
+    counts, dropped = [], local_table(spark, [], QUARANTINE_SCHEMA)
+    with Scratch(spark, "dropped") as all_pieces:
+        for piece, members in pieces.items():
+            with Scratch(spark, "piece") as this_piece:
+                parsed = read_shards(spark, members, this_piece)
+                store_piece(parsed.records, output_folder, piece, accepted_months)
+                counts += parsed.counts.collect()
+                dropped = dropped.unionByName(all_pieces.save(parsed.dropped))
+        report = loading.report_months(shards, counts)
+        loading.write_findings(report, dropped, output_folder)
     merge_pieces(spark, output_folder, list(pieces), accepted_months)
-
-    report = loading.report_months(shards, counts)
-    loading.write_load_report(spark, report, output_folder)
     return report

@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge import schema
 from playgauge.operators import audiences, demand, performance, profiles
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.plans.scratch import Scratch
-from playgauge.schema import CATALOG_SCHEMA, PERFORMANCE_SCHEMA
-from playgauge.sources.loading import MonthReport, load_months, write_load_report
+from playgauge.sources.loading import MonthReport, load_months, write_findings
 from playgauge.sources.monthly import read_monthly_csv, write_monthly_csv
 
 
@@ -30,23 +30,14 @@ def _statistics_layout(key: str, statistics: Sequence[str]) -> Layout:
     return Layout(f"{key} string, {columns}, date string", (key,))
 
 
-def _rate_layout(count: str, rate: str) -> Layout:
-    columns = f"{count} bigint, user_num bigint, {rate} double"
-    return Layout(f"type_code string, pkgName string, {columns}, date string", _BY_LISTING)
-
-
-_BY_LISTING = ("type_code", "pkgName")
-
 # The results, each under the name of its output folder.
 RESULTS = {
-    "perf": Layout(PERFORMANCE_SCHEMA, _BY_LISTING),
-    "mau": _rate_layout("active_num", "mau"),
-    "cover": _rate_layout("cover_num", "coverage"),
+    "perf": Layout(schema.PERFORMANCE_SCHEMA, ("type_code", "pkgName")),
+    "mau": Layout(schema.MAU_SCHEMA, ("type_code", "pkgName")),
+    "cover": Layout(schema.COVERAGE_SCHEMA, ("type_code", "pkgName")),
     "gamedemand": _statistics_layout("pkgName", demand.GAME_DEMAND_COLUMNS),
-    "demand_category": _statistics_layout(
-        "type_code", demand.PROFILE_COLUMNS + demand.SHARE_COLUMNS
-    ),
-    "index": Layout(CATALOG_SCHEMA, (*_BY_LISTING, "appHash", "type")),
+    "demand_category": _statistics_layout("type_code", demand.CATEGORY_DEMAND_COLUMNS),
+    "index": Layout(schema.CATALOG_SCHEMA, ("type_code", "pkgName", "appHash", "type")),
 }
 
 
@@ -60,18 +51,23 @@ def run_results(
     """Load the given months, or all, once, and write each result to ``<output>/<result>/``.
 
     Only the loaded months of the chosen results are replaced. A refused month keeps whatever was
-    written for it before. The returned report is also stored under ``load_report/``.
+    written for it before. The returned report is stored too, and so are the dropped lines.
     """
-    if unknown := sorted(set(results) - set(RESULTS)):
+    wanted = set(results)
+    if unknown := sorted(wanted - RESULTS.keys()):
         raise ValueError(f"unknown results {unknown}; choose from {list(RESULTS)}")
     spark = manifest.sparkSession
     with Scratch(spark, "results") as scratch:
         load = load_months(input_folder, manifest, months, scratch)
+        tables = {
+            **_rate_tables(load.records, wanted, scratch),
+            **_demand_tables(load.records, wanted, scratch),
+            "index": audiences.game_catalog(load.records),
+        }
         writes = [
-            partial(write_result, table, output_folder, name, load.months)
-            for name, table in _compute(load.records, set(results), scratch).items()
+            partial(write_result, tables[name], output_folder, name, load.months) for name in wanted
         ]
-        writes.append(partial(write_load_report, spark, load.report, output_folder))
+        writes.append(partial(write_findings, load.report, load.dropped, output_folder))
         run_together(spark, writes)
     return load.report
 
@@ -106,22 +102,30 @@ def result_shapes(
     )
 
 
-def _compute(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
-    """The wanted results. A table that several of them derive from is computed once and stored."""
-    builders = {
-        "perf": partial(performance.game_performance, usage),
-        "mau": partial(performance.game_mau, usage),
-        "cover": partial(performance.game_coverage, usage),
-        "index": partial(audiences.game_catalog, usage),
+def _rate_tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
+    """The three rate tables. If several are wanted, users are counted once for all of them."""
+    wanted = wanted & {"perf", "mau", "cover"}
+    if wanted == {"mau"}:
+        return {"mau": performance.game_mau(usage)}
+    rates = performance.game_performance(usage)
+    if len(wanted) > 1:
+        rates = scratch.save(rates)
+    return {
+        "perf": rates,
+        "mau": performance.active_part(rates),
+        "cover": performance.coverage_part(rates),
+    }
+
+
+def _demand_tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
+    """The two demand tables. If both are wanted, users are profiled once for both."""
+    wanted = wanted & {"gamedemand", "demand_category"}
+    if not wanted:
+        return {}
+    gamers = profiles.gamer_profiles(usage)
+    if len(wanted) > 1:
+        gamers = scratch.save(gamers)
+    return {
+        "gamedemand": demand.game_demand(usage, gamers),
+        "demand_category": demand.category_demand(usage, gamers),
     }
-    if len(wanted & {"perf", "mau", "cover"}) > 1:
-        rates = scratch.save(performance.game_performance(usage))
-        builders["perf"] = lambda: rates
-        builders["mau"] = partial(performance.active_part, rates)
-        builders["cover"] = partial(performance.coverage_part, rates)
-    gamers = None
-    if wanted >= {"gamedemand", "demand_category"}:
-        gamers = scratch.save(profiles.gamer_profiles(usage))
-    builders["gamedemand"] = partial(demand.game_demand, usage, gamers)
-    builders["demand_category"] = partial(demand.category_demand, usage, gamers)
-    return {name: builders[name]() for name in RESULTS if name in wanted}

@@ -36,6 +36,7 @@ SHARE_STEM = {"type_ratio": "type_ratio"}
 GAME_DEMAND_COLUMNS = tuple(f"g_{stem}_{kind}" for stem in FEATURE_STEMS.values() for kind in "mv")
 PROFILE_COLUMNS = tuple(name.removeprefix("g_") for name in GAME_DEMAND_COLUMNS)
 SHARE_COLUMNS = ("type_ratio_m", "type_ratio_v")
+CATEGORY_DEMAND_COLUMNS = PROFILE_COLUMNS + SHARE_COLUMNS
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # Correlations closer to zero than this are rounding noise.
 _NO_CORRELATION = 1e-9
@@ -60,7 +61,7 @@ def category_demand(usage: DataFrame, gamers: DataFrame | None = None) -> DataFr
         category_members(usage, gamers)
         .groupBy(*CATEGORY)
         .agg(*means_and_variances(FEATURE_STEMS | SHARE_STEM))
-        .select("type_code", *PROFILE_COLUMNS, *SHARE_COLUMNS, "date")
+        .select("type_code", *CATEGORY_DEMAND_COLUMNS, "date")
     )
 
 
@@ -103,7 +104,7 @@ def game_month_panel(usage: DataFrame) -> DataFrame:
     panel = panel.join(game_demand(usage, gamers), list(GAME), "left")
     panel = lookup(panel, category_demand(usage, gamers), CATEGORY, "left")
     return panel.select(
-        *performance.columns, "type", *GAME_DEMAND_COLUMNS, *PROFILE_COLUMNS, *SHARE_COLUMNS
+        *performance.columns, "type", *GAME_DEMAND_COLUMNS, *CATEGORY_DEMAND_COLUMNS
     )
 
 

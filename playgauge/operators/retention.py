@@ -30,7 +30,7 @@ def panel_histories(usage: DataFrame, months: Months) -> DataFrame:
     return (
         usage.withColumn("month", months.position())
         .groupBy("tdid")
-        .agg(months.collect().alias("present"))
+        .agg(months.set_of().alias("present"))
     )
 
 
@@ -40,7 +40,7 @@ def game_histories(usage: DataFrame, months: Months) -> DataFrame:
         game_rows(usage, "tdid", "pkgName")
         .withColumn("month", months.position())
         .groupBy("tdid", "pkgName")
-        .agg(months.collect().alias("held"), months.collect(F.col("is_active")).alias("played"))
+        .agg(months.set_of().alias("held"), months.set_of(F.col("is_active")).alias("played"))
     )
 
 

@@ -47,7 +47,7 @@ class Months:
         """Every month, as an array."""
         return F.lit(list(range(len(self)))).cast("array<int>")
 
-    def collect(self, where: Column | None = None) -> Column:
+    def set_of(self, where: Column | None = None) -> Column:
         """Aggregate: the sorted distinct values of ``month``, optionally of some rows only.
 
         The state is one bit per month, so this combines before the shuffle as cheaply as a sum.

@@ -22,6 +22,13 @@ PERFORMANCE_SCHEMA = (
     "type_code string, pkgName string, active_num bigint, cover_num bigint, user_num bigint, "
     "mau double, coverage double, date string"
 )
+MAU_SCHEMA = (
+    "type_code string, pkgName string, active_num bigint, user_num bigint, mau double, date string"
+)
+COVERAGE_SCHEMA = (
+    "type_code string, pkgName string, cover_num bigint, user_num bigint, coverage double, "
+    "date string"
+)
 
 # Keys of the monthly tables. A listing is one package under one category code.
 USER = ("date", "tdid")

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from playgauge.plans.joins import local_table
 from playgauge.plans.ranking import close_gaps
 from playgauge.plans.scratch import Scratch, materialize
-from playgauge.schema import FIELD_NAMES
+from playgauge.schema import FIELD_NAMES, QUARANTINE_SCHEMA
 from playgauge.sources.delivery import Shard, inspect_shards
 from playgauge.sources.manifest import Entry, manifest_entries, month_manifest
-from playgauge.sources.monthly import read_monthly_csv, write_monthly_csv
+from playgauge.sources.monthly import (
+    read_monthly_csv,
+    read_monthly_table,
+    write_monthly_csv,
+    write_monthly_table,
+)
 from playgauge.sources.shards import read_shards
 
 logger = logging.getLogger(__name__)
@@ -117,14 +122,21 @@ def report_months(
     return report
 
 
-def write_load_report(spark: SparkSession, report: Sequence[MonthReport], output: str) -> None:
-    """Keep each month's latest report under ``load_report/``, beside the results."""
-    write_monthly_csv(local_table(spark, report, REPORT_SCHEMA), f"{output}/load_report")
+def write_findings(report: Sequence[MonthReport], dropped: DataFrame, output_folder: str) -> None:
+    """Keep a load's report under ``load_report/`` and its dropped lines under ``quarantine/``."""
+    table = local_table(dropped.sparkSession, report, REPORT_SCHEMA)
+    write_monthly_csv(table, f"{output_folder}/load_report")
+    write_monthly_table(dropped, f"{output_folder}/quarantine", accepted_months(report))
+
+
+def read_load_report(spark: SparkSession, output_folder: str) -> DataFrame:
+    """How the latest load of each month went."""
+    return read_monthly_csv(spark, f"{output_folder}/load_report", REPORT_SCHEMA)
 
 
-def read_load_report(spark: SparkSession, output: str) -> DataFrame:
-    """The reports that ``write_load_report`` has kept."""
-    return read_monthly_csv(spark, f"{output}/load_report", REPORT_SCHEMA)
+def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The lines that the latest load of each month dropped, with file, line number and reason."""
+    return read_monthly_table(spark, f"{output_folder}/quarantine", QUARANTINE_SCHEMA)
 
 
 def scan_shards(

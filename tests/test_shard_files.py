@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from playgauge.jobs.ingest import read_loaded_usage, read_quarantine, run_load
+from playgauge.jobs.ingest import read_loaded_usage, run_load
 from playgauge.sources import manifest as manifests
 from playgauge.sources.delivery import inspect_shards
 from playgauge.sources.loading import (
@@ -12,6 +12,7 @@ from playgauge.sources.loading import (
     load_month,
     load_months,
     read_load_report,
+    read_quarantine,
     scan_shards,
 )
 from playgauge.sources.manifest import Entry, manifest_entries, month_manifest, read_manifest

@@ -53,16 +53,19 @@ class FileSystem:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def touch(self, path: str) -> None:
-        self._system.create(self._path(path)).close()
+        """Create an empty file. It is an error if it exists."""
+        self._system.create(self._path(path), False).close()
 
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     def remove(self, folder: str) -> None:
+        """Delete a folder with its content. Only ``Scratch`` does so, to the folder it made."""
         self._system.delete(self._path(folder), True)
 
     def first_line(self, path: str) -> str | None:

@@ -26,7 +26,7 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder."""
         terms = [("intercept", self.intercept), *self.weights.items()]
-        local_table(spark, terms, _SCHEMA).coalesce(1).write.parquet(folder)
+        local_table(spark, terms, _SCHEMA).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:

@@ -1,9 +1,9 @@
 """Connected components by randomized contraction.
 
-Every node merges into the neighbour with the lowest hash, and the merged graph is contracted again
-with another hash. A fixed share of the nodes goes each time whatever the shape of the graph, so
-even a long chain takes only logarithmically many steps (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+Every node merges into the nearby node with the lowest hash, and the merged graph is contracted
+again with another hash. A fixed share of the nodes goes each time whatever the shape of the graph,
+so even a long chain takes only logarithmically many steps (after Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import Scratch
 
@@ -49,18 +50,16 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
+    """For each node, the one with the lowest hash within two hops, so a star merges at once."""
     ends = [
         F.struct(F.xxhash64(F.lit(str(step)), end).alias("lot"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    nearest = links.groupBy(F.col("a").alias("follower")).agg(
-        F.min(F.least(*ends))["node"].alias("leader")
-    )
-    # Going on to the leader's own leader costs one join of nodes and saves whole steps over edges.
-    onward = _follow(nearest.toDF("node", "next"), nearest, "next")
-    return onward.select("node", "next").toDF("follower", "leader")
+    within_one_hop = aggregate_by(links, ["b"], F.min(F.least(*ends)).alias("lowest"))
+    leader = F.min("lowest")["node"].alias("leader")
+    return aggregate_by(lookup(links, within_one_hop, ["b"]), ["a"], leader)
 
 
 def _follow(rows: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
-    led = lookup(rows, leaders.withColumnRenamed("follower", end), [end], "left")
+    led = lookup(rows, leaders.withColumnRenamed("a", end), [end], "left")
     return led.withColumn(end, F.coalesce("leader", end)).drop("leader")

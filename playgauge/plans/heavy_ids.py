@@ -43,8 +43,9 @@ def per_user(
 
 
 def _partition_count(spark: SparkSession, row_count: int) -> int:
-    waves = _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return min(row_count // _ROWS_PER_PARTITION + 1, max(waves, shuffle_partitions(spark)))
+    cores = spark.sparkContext.defaultParallelism
+    most = max(_MAX_TASKS_PER_CORE * cores, shuffle_partitions(spark))
+    return min(max(row_count // _ROWS_PER_PARTITION, cores), most)
 
 
 def _count_ids(rows: DataFrame) -> tuple[dict[str | None, int], int]:

@@ -146,9 +146,6 @@ def _block_table(staged: DataFrame, files: DataFrame) -> DataFrame:
     return (
         blocks.join(files, "file_id")
         .withColumns({"shift": shift, "header_no": header_no})
-        .select(
-            *("file_id", "block", "file", "date", "path", "start", "shift", "header_no"),
-            record_num.alias("record_num"),
-            "dropped_num",
-        )
+        .withColumn("record_num", record_num)
+        .drop("positions", "width", "refusal", "holds_header", "first", "first_filled")
     )

@@ -15,18 +15,40 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from playgauge.jobs.backfill import read_progress, run_backfill
+from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.ingest import run_load
 from playgauge.jobs.pieces import run_in_pieces
+from playgauge.jobs.restatement import update_performance
 from playgauge.jobs.results import RESULTS, result_shapes, run_results
+from playgauge.jobs.user_apps import UserAppTable
+from playgauge.schema import LATE_USAGE_SCHEMA, USAGE_SCHEMA
 from playgauge.session import build_session
 from playgauge.sources.delivery import inspect_shards
 from playgauge.sources.loading import MonthReport, accepted_months
 from playgauge.sources.manifest import manifest_entries, month_manifest, read_manifest
 from playgauge.sources.monthly import write_monthly_table
+from playgauge.sources.tables import read_late_usage, read_usage
+from playgauge.streaming.catalog import LiveCatalog
+from playgauge.streaming.counters import LateArrivals, LivePerformance
+from playgauge.streaming.features import LiveUserFeatures
 from playgauge.streaming.ingest import ShardIngest
 
 Query = Callable[[SparkSession, str], DataFrame]
 _QUERY_PACKAGES = ("jobs", "sources", "operators", "graphs", "models", "streaming")
+_STREAMS = {
+    "performance": (LivePerformance, USAGE_SCHEMA),
+    "user_features": (LiveUserFeatures, USAGE_SCHEMA),
+    "catalog": (LiveCatalog, USAGE_SCHEMA),
+    "late_arrivals": (LateArrivals, LATE_USAGE_SCHEMA),
+}
+_OPTIONS = {
+    "--input": {"required": True, "help": "the folder to read files from"},
+    "--manifest": {"required": True, "help": "a Parquet table or a .csv file"},
+    "--data": {"required": True, "help": "the data folder"},
+    "--output": {"required": True, "help": "the folder to write to"},
+    "--months": {"nargs": "+", "metavar": "DATE", "help": "default: all listed months"},
+    "--every": {"help": 'keep watching at this interval, such as "5 minutes"; default: catch up'},
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -105,6 +127,26 @@ def _watch(spark: SparkSession, arguments: Namespace) -> int:
     return 0
 
 
+def _stream(spark: SparkSession, arguments: Namespace) -> int:
+    """Keep a result current while Parquet files of records land in a folder."""
+    job_class, schema = _STREAMS[arguments.name]
+    stream = spark.readStream.schema(schema).parquet(arguments.input)
+    job_class(spark, arguments.output).start(stream, arguments.every).awaitTermination()
+    return 0
+
+
+def _update(spark: SparkSession, arguments: Namespace) -> int:
+    """Bring a stored table up to date with the new months and late records of a data folder."""
+    usage, output = read_usage(spark, arguments.data), arguments.output
+    if arguments.table == "catalog_history":
+        CatalogHistory(spark, output).update(usage)
+    elif arguments.table == "user_apps":
+        UserAppTable(spark, output).update(usage, read_late_usage(spark, arguments.data))
+    else:
+        update_performance(usage, read_late_usage(spark, arguments.data), output)
+    return 0
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> int:
     """Run a named query on the tables of a data folder."""
     result = find_queries()[arguments.name](spark, arguments.data)
@@ -127,12 +169,6 @@ def _exit_status(months: Sequence[MonthReport | Row]) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="playgauge", description="Market analytics for mobile games.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    shared = {
-        "--input": {"required": True, "help": "the folder that holds the shards"},
-        "--manifest": {"required": True, "help": "a Parquet table or a .csv file"},
-        "--output": {"required": True, "help": "the folder to write to"},
-        "--months": {"nargs": "+", "metavar": "DATE", "help": "default: all listed months"},
-    }
 
     def add(run: Callable[[SparkSession, Namespace], int], *options: str) -> ArgumentParser:
         command = commands.add_parser(
@@ -143,7 +179,7 @@ def _parser() -> ArgumentParser:
         )
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **shared[option])
+            command.add_argument(option, **_OPTIONS[option])
         return command
 
     command = add(_manifest, "--manifest")
@@ -151,20 +187,22 @@ def _parser() -> ArgumentParser:
     command.add_argument("--headered", type=Path, metavar="FILE")
     command.add_argument("--headerless", type=Path, metavar="FILE")
 
+    shard_job = ("--input", "--manifest", "--output")
     add(_check, "--input", "--manifest", "--months")
-    command = add(_results, *shared)
+    command = add(_results, *shard_job, "--months")
     command.add_argument("--results", nargs="+", choices=list(RESULTS), default=list(RESULTS))
-    add(_load, *shared)
-    add(_pieces, *shared)
-    command = add(_backfill, "--input", "--manifest", "--output")
-    command.add_argument("--stop-after", type=int, metavar="MONTHS")
-    command = add(_watch, "--input", "--manifest", "--output")
-    command.add_argument("--every", help='keep watching at this interval, such as "5 minutes"')
+    add(_load, *shard_job, "--months")
+    add(_pieces, *shard_job, "--months")
+    add(_backfill, *shard_job).add_argument("--stop-after", type=int, metavar="MONTHS")
+    add(_watch, *shard_job, "--every")
+
+    add(_stream, "--input", "--output", "--every").add_argument("name", choices=list(_STREAMS))
+    command = add(_update, "--data", "--output")
+    command.add_argument("table", choices=["performance", "user_apps", "catalog_history"])
 
     queries = find_queries()
-    command = add(_query)
+    command = add(_query, "--data")
     command.add_argument("name", choices=list(queries), metavar="NAME")
-    command.add_argument("--data", required=True, help="the data folder")
     command.add_argument("--output", help="a new Parquet folder; default: show the first rows")
     command.epilog = "\n".join(f"{name:30}{query.__doc__}" for name, query in queries.items())
     return parser

@@ -27,6 +27,16 @@ class CatalogHistory:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._journal = Journal(spark, folder, _SCHEMA, by_month=False)
 
+    def update(self, usage: DataFrame) -> None:
+        """Merge in the months that are new. A first run builds all but the latest in one go."""
+        labels = Months.of(usage).labels
+        if not self._journal.revisions():
+            self.build(usage, Months(labels[:-1]))
+        reached = self._last_listed_month()
+        for date in labels:
+            if reached is None or date > reached:
+                self.merge_month(usage, date)
+
     def build(self, usage: DataFrame, months: Months) -> None:
         """Write the history of the given months afresh."""
         life = Window.partitionBy(*_PAIR).orderBy("date")
@@ -49,8 +59,8 @@ class CatalogHistory:
 
         Returns False, and changes nothing, if the history already reaches that month.
         """
-        history = self.read()
-        if not history.filter(F.col("last_date") >= date).isEmpty():
+        history, reached = self.read(), self._last_listed_month()
+        if reached is not None and date <= reached:
             return False
         listings = listing_labels(usage.filter(F.col("date") == date))
         listed = known("date")
@@ -72,3 +82,6 @@ class CatalogHistory:
     def read(self) -> DataFrame:
         """The history as of the last complete build or merge."""
         return self._journal.read_last()
+
+    def _last_listed_month(self) -> str | None:
+        return self.read().select(F.max("last_date")).first()[0]

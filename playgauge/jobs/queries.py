@@ -93,10 +93,8 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored performance table after the months with late records were recomputed."""
-    usage, folder = read_usage(spark, data_dir), new_folder(spark, "performance")
-    restatement.store_performance(usage, folder)
-    restatement.restate_performance(usage, read_late_usage(spark, data_dir), folder)
-    return restatement.read_performance(spark, folder)
+    usage, late = read_usage(spark, data_dir), read_late_usage(spark, data_dir)
+    return restatement.update_performance(usage, late, new_folder(spark, "performance"))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +106,14 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_user_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of users' apps after the late records were merged into it."""
     table = UserAppTable(spark, new_folder(spark, "user-apps"))
-    table.build(read_usage(spark, data_dir))
-    table.merge(read_late_usage(spark, data_dir))
+    table.update(read_usage(spark, data_dir), read_late_usage(spark, data_dir))
     return table.read()
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog history of the earlier months, with the latest month merged in."""
-    usage = read_usage(spark, data_dir)
-    labels = Months.of(usage).labels
     history = CatalogHistory(spark, new_folder(spark, "catalog-history"))
-    history.build(usage, Months(labels[:-1]))
-    if labels:
-        history.merge_month(usage, labels[-1])
+    history.update(read_usage(spark, data_dir))
     return history.read()
 
 

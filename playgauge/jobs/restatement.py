@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.files import FileSystem
 from playgauge.functions.usage import known
 from playgauge.operators.audiences import game_rows
 from playgauge.operators.performance import game_performance
@@ -14,6 +15,16 @@ from playgauge.schema import FIELD_NAMES, LISTING, PERFORMANCE_SCHEMA, USER
 from playgauge.sources.monthly import read_monthly_table, write_monthly_table
 
 
+def update_performance(usage: DataFrame, late: DataFrame, folder: str) -> DataFrame:
+    """Store the months that the table lacks, apply the late records, and return the table."""
+    spark = usage.sparkSession
+    FileSystem(spark, folder).make_folder(folder)
+    stored = Months.of(read_performance(spark, folder))
+    store_performance(usage.filter(~stored.contains()), folder)
+    restate_performance(usage, late, folder)
+    return read_performance(spark, folder)
+
+
 def store_performance(usage: DataFrame, folder: str) -> None:
     """Write the performance table of the loaded records, split by date."""
     write_monthly_table(game_performance(usage).withColumn("restated", F.lit(False)), folder)

@@ -29,6 +29,12 @@ class UserAppTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._journal = Journal(spark, folder, _SCHEMA)
 
+    def update(self, usage: DataFrame, late: DataFrame) -> None:
+        """Build the months of ``usage`` that are new, and merge in all late records so far."""
+        built = Months.of(self.read().filter(F.col("merge_state") != "inserted"))
+        self.build(usage.filter(~built.contains()))
+        self.merge(late)
+
     def build(self, usage: DataFrame) -> None:
         """Write the months of ``usage`` afresh."""
         self._journal.append(_one_row_per_key(usage).withColumn("merge_state", F.lit("unchanged")))

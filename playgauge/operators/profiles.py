@@ -76,7 +76,7 @@ def gamer_profiles(usage: DataFrame) -> DataFrame:
 
 
 def game_tallies(usage: DataFrame) -> DataFrame:
-    """Each user's games (``hash_num``) per category key. Half the cost of a whole profile."""
+    """Each user's games (``hash_num``) per category key. Cheaper than a whole profile."""
     return (
         keyed_records(usage)
         .groupBy(*USER, "appHash")
@@ -145,7 +145,11 @@ def user_demand_features(usage: DataFrame) -> DataFrame:
 
 
 def user_taste_diversity(usage: DataFrame) -> DataFrame:
-    """How widely each user's games spread over categories, and the user's main category."""
+    """How widely each user's games spread over categories, and the user's main category.
+
+    ``entropy`` is that of the categories' shares, and ``concentration`` the sum of their squares.
+    Games without a hash do not count.
+    """
     games = with_codes(game_tallies(usage).filter(F.col("hash_num") > 0), usage)
     count, total = F.col("hash_num"), F.sum("hash_num")
     entropy = (total * F.log(total) - F.sum(count * F.log(count))) / total

@@ -3,7 +3,20 @@
 import pytest
 
 from playgauge.cli import find_queries, main
-from tests.support import HEADER, shard_line, write_shards
+from playgauge.jobs.catalog_history import CatalogHistory
+from playgauge.jobs.restatement import read_performance
+from playgauge.jobs.user_apps import UserAppTable
+from playgauge.streaming.catalog import LiveCatalog
+from tests.odd_data import odd_tables
+from tests.support import (
+    HEADER,
+    assert_matches_definition,
+    record,
+    shard_line,
+    usage_table,
+    write_data_folder,
+    write_shards,
+)
 
 
 @pytest.fixture
@@ -52,6 +65,30 @@ def test_a_refusal_sets_the_exit_status(run, sources, tmp_path):
     assert run("backfill", *sources, "--output", tmp_path / "out") == (1, progress)
 
 
+@pytest.mark.parametrize(
+    ("table", "read", "definition"),
+    [
+        ("performance", read_performance, "restated_performance"),
+        ("user_apps", lambda *place: UserAppTable(*place).read(), "merged_user_apps"),
+        ("catalog_history", lambda *place: CatalogHistory(*place).read(), "catalog_history"),
+    ],
+)
+def test_update_picks_up_newly_loaded_months(
+    spark, run, odd_data, tmp_path, table, read, definition
+):
+    earlier = odd_tables()
+    earlier["app_usage"] = [row for row in earlier["app_usage"] if row[-1] < "7"]
+    for data_dir in (write_data_folder(tmp_path, earlier), odd_data):
+        assert run("update", table, "--data", data_dir, "--output", tmp_path / "table") == (0, [])
+    assert_matches_definition(read(spark, str(tmp_path / "table")), definition, odd_data)
+
+
+def test_stream_catches_up_with_a_folder(spark, run, tmp_path):
+    usage_table(spark, [record("m", "u1", "game")]).write.parquet(str(tmp_path / "feed"))
+    run("stream", "catalog", "--input", tmp_path / "feed", "--output", tmp_path / "job")
+    assert LiveCatalog(spark, str(tmp_path / "job")).read().first().pkgName == "game"
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

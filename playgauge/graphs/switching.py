@@ -29,7 +29,7 @@ def game_switching(usage: DataFrame) -> DataFrame:
     changes = _changes(game_histories(usage, months), months)
     members = lookup(changes, _events(changes), _EVENT)
     flows = (
-        link_sides(members, _EVENT, "pkgName", F.col("dropped"))
+        _switches(members, "pkgName")
         .groupBy(F.col("a").alias("from_pkg"), F.col("b").alias("to_pkg"))
         .agg(F.count("*").alias("switch_num"), F.count_distinct("tdid").alias("user_num"))
     )
@@ -59,7 +59,7 @@ def game_centrality(usage: DataFrame, damping: float = 0.85, hub_size: int = 64)
         members = lookup(changes, events, _EVENT)
         games = scratch.save(_game_nodes(histories, members))
 
-        is_hub = F.col("size") > hub_size
+        is_hub = F.col("drop_num") + F.col("add_num") > hub_size
         inflow = games.select("node", F.lit(1.0).alias("flow")).union(
             events.filter(is_hub).select("hub", F.lit(0.0))
         )
@@ -83,14 +83,24 @@ def _changes(histories: DataFrame, months: Months) -> DataFrame:
 
 
 def _events(changes: DataFrame) -> DataFrame:
+    dropped = F.col("dropped")
     return (
         changes.groupBy(*_EVENT)
-        .agg(F.count("*").alias("size"), F.count_if("dropped").alias("drop_num"))
-        .withColumn("add_num", F.col("size") - F.col("drop_num"))
+        .agg(F.count_if(dropped).alias("drop_num"), F.count_if(~dropped).alias("add_num"))
         .filter((F.col("drop_num") > 0) & (F.col("add_num") > 0))
     )
 
 
+def _switches(members: DataFrame, game: str) -> DataFrame:
+    """One row per switch, from the dropped game ``a`` to the added game ``b``."""
+    dropped, drop_num, add_num = F.col("dropped"), F.col("drop_num"), F.col("add_num")
+    sizes = {
+        "size": F.when(dropped, drop_num).otherwise(add_num),
+        "other_size": F.when(dropped, add_num).otherwise(drop_num),
+    }
+    return link_sides(members.withColumns(sizes), _EVENT, game, dropped)
+
+
 def _game_nodes(histories: DataFrame, members: DataFrame) -> DataFrame:
     weights = members.groupBy("pkgName").agg(
         F.sum(F.when(~F.col("dropped"), F.col("drop_num"))).alias("in_weight"),
@@ -103,7 +113,7 @@ def _game_nodes(histories: DataFrame, members: DataFrame) -> DataFrame:
 def _direct_edges(members: DataFrame) -> DataFrame:
     ends = members.withColumn("end", F.struct("node", "per_switch"))
     return (
-        link_sides(ends, _EVENT, "end", F.col("dropped"))
+        _switches(ends, "end")
         .groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("target"))
         .agg(F.sum("a.per_switch").alias("share"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from playgauge.files import FileSystem
 from playgauge.jobs.results import read_result, write_result
 from playgauge.operators.performance import game_performance, panel_size
+from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.plans.months import Months
 from playgauge.plans.scratch import Scratch
 from playgauge.sources.journal import Journal
-from playgauge.sources.loading import REPORT_SCHEMA, Load, load_months
+from playgauge.sources.loading import REPORT_SCHEMA, Load, load_months, write_findings
 
 PROGRESS_SCHEMA = (
     "date string, status string, run_no bigint, shard_num bigint, input_rows bigint, "
@@ -45,7 +47,12 @@ def run_backfill(
     for months in batched(pending[:stop_after], months_per_step):
         with Scratch(spark, "backfill") as scratch:
             load = load_months(input_folder, manifest, months, scratch)
-            write_result(game_performance(load.records), output_folder, "perf", load.months)
+            performance = game_performance(load.records)
+            writes = [
+                partial(write_result, performance, output_folder, "perf", load.months),
+                partial(write_findings, load.report, load.dropped, output_folder),
+            ]
+            run_together(spark, writes)
             written = read_result(spark, output_folder, "perf").filter(F.col("date").isin(*months))
             progress.append(_progress_rows(load, written, run_no))
     return pending[:stop_after]

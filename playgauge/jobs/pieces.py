@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.usage import is_game, known
 from playgauge.jobs.results import write_result
 from playgauge.operators.performance import game_performance
+from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.plans.scratch import Scratch
 from playgauge.schema import QUARANTINE_SCHEMA
@@ -75,10 +76,18 @@ def run_in_pieces(
         for piece, members in pieces.items():
             with Scratch(spark, "piece") as this_piece:
                 parsed = read_shards(spark, members, this_piece)
-                store_piece(parsed.records, output_folder, piece, accepted_months)
-                counts += parsed.counts.collect()
-                dropped = dropped.unionByName(all_pieces.save(parsed.dropped))
+                actions = [
+                    partial(store_piece, parsed.records, output_folder, piece, accepted_months),
+                    parsed.counts.collect,
+                    partial(all_pieces.save, parsed.dropped),
+                ]
+                _, piece_counts, piece_dropped = run_together(spark, actions)
+            counts += piece_counts
+            dropped = dropped.unionByName(piece_dropped)
         report = loading.report_months(shards, counts)
-        loading.write_findings(report, dropped, output_folder)
-    merge_pieces(spark, output_folder, list(pieces), accepted_months)
+        writes = [
+            partial(merge_pieces, spark, output_folder, list(pieces), accepted_months),
+            partial(loading.write_findings, report, dropped, output_folder),
+        ]
+        run_together(spark, writes)
     return report

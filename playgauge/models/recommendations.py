@@ -23,7 +23,8 @@ from playgauge.plans.scratch import Scratch
 
 # The chart of all games. No game category has this code.
 _OVERALL = ""
-# Adoptions are weighted in whole millionths, so their sums and ties do not depend on row order.
+# Weights are rounded up to whole millionths. Their sums and ties then do not depend on row order,
+# and even the oldest adoption counts a little.
 _WEIGHT_UNIT = 1_000_000
 _RANKS_PER_ROW = 4096
 

@@ -162,15 +162,12 @@ def demand_bootstrap_errors(usage: DataFrame, resamples: int = 200, seed: int =
     def resample(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
         values, counts = histogram.sort_values("value")[["value", "count"]].to_numpy().T
         size = int(counts.sum())
-
-        def mean_and_variance(weights: np.ndarray) -> tuple[float, float]:
-            mean = (weights / size) @ values
-            return mean, weights @ (values - mean) ** 2 / max(size - 1, 1)
-
         generator = np.random.default_rng([seed, *repr(key).encode()])
-        draws = (generator.multinomial(size, counts / size) for _ in range(resamples))
-        errors = np.std([mean_and_variance(draw) for draw in draws], axis=0, ddof=1)
-        return pd.DataFrame([(*key, size, *mean_and_variance(counts), *errors)])
+        samples = np.vstack([counts, generator.multinomial(size, counts / size, resamples)])
+        means = (samples / size * values).sum(axis=1)
+        variances = (samples * (values - means[:, None]) ** 2).sum(axis=1) / max(size - 1, 1)
+        observed, *redrawn = zip(means, variances)
+        return pd.DataFrame([(*key, size, *observed, *np.std(redrawn, axis=0, ddof=1))])
 
     schema = (
         "date string, type_code string, value_num bigint, rgame_m double, rgame_v double, "

@@ -20,14 +20,9 @@ from playgauge.session import shuffle_partitions
 BLOCK_SIZE = 256
 
 
-def block_count(block_size: int = BLOCK_SIZE) -> Column:
-    """Into how many blocks a group of ``size`` items is cut."""
-    return F.ceil(F.col("size") / block_size)
-
-
 def block_of(item: str, block_size: int = BLOCK_SIZE) -> Column:
     """The block to which an item of a group of ``size`` items belongs."""
-    return F.pmod(F.xxhash64(item), block_count(block_size))
+    return F.pmod(F.xxhash64(item), _block_count("size", block_size))
 
 
 def link_sides(
@@ -39,10 +34,11 @@ def link_sides(
 ) -> DataFrame:
     """Link each group's left items (``a``) to its right items (``b``), tile by tile.
 
-    ``members`` needs the number of items of the group in the column ``size``.
+    Each member needs the number of items on its own side (``size``) and on the other
+    (``other_size``). It is copied once per block of the other side.
     """
     own, other = F.col("own"), F.col("other")
-    tiled = _against_every_block(members, item, block_size).select(
+    tiled = _against_blocks(members, item, "other_size", block_size).select(
         *group,
         F.when(is_left, own).otherwise(other).alias("row"),
         F.when(is_left, other).otherwise(own).alias("column"),
@@ -119,7 +115,7 @@ def _pairs_within(
     members: DataFrame, group: Sequence[str], item: str, block_size: int
 ) -> DataFrame:
     own, other = F.col("own"), F.col("other")
-    tiled = _against_every_block(members.filter(F.col("size") > 1), item, block_size).select(
+    tiled = _against_blocks(members.filter(F.col("size") > 1), item, "size", block_size).select(
         *group,
         F.least(own, other).alias("row"),
         F.greatest(own, other).alias("column"),
@@ -133,11 +129,16 @@ def _pairs_within(
     )
 
 
-def _against_every_block(members: DataFrame, item: str, block_size: int) -> DataFrame:
+def _block_count(size: str, block_size: int) -> Column:
+    return F.ceil(F.col(size) / block_size)
+
+
+def _against_blocks(members: DataFrame, item: str, partners: str, block_size: int) -> DataFrame:
+    """Each member with its ``own`` block, once for every ``other`` block of its partners."""
     return members.select(
         "*",
         block_of(item, block_size).alias("own"),
-        F.explode(F.sequence(F.lit(0), block_count(block_size) - 1)).alias("other"),
+        F.explode(F.sequence(F.lit(0), _block_count(partners, block_size) - 1)).alias("other"),
     )
 
 

@@ -76,10 +76,18 @@ def test_huge_baskets_are_not_expanded(spark):
     assert_same_rows(pairs, combinations(["99997", "99998", "99999"], 2))
 
 
-def test_tiles_link_every_left_item_to_every_right_item_once(spark):
-    members = spark.range(20).select(F.lit(1).alias("event"), "id", F.lit(20).alias("size"))
-    links = link_sides(members, ["event"], "id", F.col("id") < 7, block_size=4)
-    assert_same_rows(links.select("a", "b"), product(range(7), range(7, 20)))
+@pytest.mark.parametrize(("lefts", "rights"), [(7, 13), (1, 100_000)], ids=["even", "lopsided"])
+def test_tiles_link_every_left_item_to_every_right_item_once(spark, lefts, rights):
+    is_left = F.col("id") < 0
+    members = spark.range(-lefts, rights).withColumns(
+        {
+            "event": F.lit(1),
+            "size": F.when(is_left, lefts).otherwise(rights),
+            "other_size": F.when(is_left, rights).otherwise(lefts),
+        }
+    )
+    links = link_sides(members, ["event"], "id", is_left, block_size=4)
+    assert_same_rows(links.select("a", "b"), product(range(-lefts, 0), range(rights)))
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, scratch):

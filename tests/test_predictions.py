@@ -1,5 +1,6 @@
 """The predictive models: accuracy on held-out data, and that this data does not leak in."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -107,7 +108,7 @@ def test_recommendations_equal_scoring_every_game_on_the_earlier_months(spark, r
     }
     momentum, code_sizes = Counter(), Counter(codes[game] for _, game in owned)
     for (_, game), dates in owned.items():
-        momentum[game] += 0.6 ** months[::-1].index(min(dates))
+        momentum[game] += math.ceil(0.6 ** months[::-1].index(min(dates)) * 1_000_000)
 
     found = sorted(queries.game_recommendations(spark, data_dir).collect())
     lists = grouped((row.tdid, row) for row in found)
@@ -122,7 +123,7 @@ def test_recommendations_equal_scoring_every_game_on_the_earlier_months(spark, r
             for game, code in codes.items()
             if game not in games
         }
-        best = pytest.approx(sorted(scores.values(), reverse=True)[:10], rel=1e-3)
+        best = pytest.approx(sorted(scores.values(), reverse=True)[:10], rel=1e-9)
         assert [scores[row.pkgName] for row in lists[user,]] == best
         assert [row.score for row in lists[user,]] == best
         assert [row.place for row in lists[user,]] == list(range(1, len(lists[user,]) + 1))

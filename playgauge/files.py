@@ -60,6 +60,11 @@ class FileSystem:
         """Create an empty file. It is an error if it exists."""
         self._system.create(self._path(path), False).close()
 
+    def create(self, path: str, content: bytes) -> None:
+        """Create a small file. It is an error if it exists."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(content)
+
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -58,11 +58,11 @@ def main_text(html: str) -> str:
 def _measure(elements: list[Element], blocks: list[Block]) -> None:
     """Count the text and links of the blocks under every element. Parents precede children."""
     for element in elements:
-        element.chars = element.link_chars = element.links = 0
+        element.chars = element.link_chars = 0
     for block in blocks:
-        block.owner.count(len(block.text), block.link_chars, block.links)
+        block.owner.count(len(block.text), block.link_chars)
     for element in reversed(elements[1:]):
-        element.parent.count(element.chars, element.link_chars, element.links)
+        element.parent.count(element.chars, element.link_chars)
         element.parent.holds_main |= element.holds_main
         element.parent.has_title |= element.has_title
 
@@ -126,7 +126,8 @@ def _related_siblings(
 
 
 def _is_link_list(element: Element) -> bool:
-    return element.tag not in _PARAGRAPHS and element.links > 1 and element.link_density > 0.6
+    """Whether a container is mostly links. A paragraph or a table cell of the article may be."""
+    return element.link_density > 0.6 and element.tag not in _PARAGRAPHS | {"td", "th", "tr"}
 
 
 def _is_loose_prose(block: Block, top: Element) -> bool:

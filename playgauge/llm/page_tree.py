@@ -65,16 +65,14 @@ class Element:
     has_title: bool = False
     chars: int = 0
     link_chars: int = 0
-    links: int = 0
 
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
-    def count(self, chars: int, link_chars: int, links: int) -> None:
+    def count(self, chars: int, link_chars: int) -> None:
         self.chars += chars
         self.link_chars += link_chars
-        self.links += links
 
     def lineage(self) -> Iterator[Element]:
         """The element and its ancestors, nearest first."""
@@ -90,7 +88,6 @@ class Block(NamedTuple):
     owner: Element
     text: str
     link_chars: int
-    links: int
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
@@ -122,7 +119,7 @@ class _PageParser(HTMLParser):
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._owner = self.elements[0]
-        self._link_chars = self._links = 0
+        self._link_chars = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -168,9 +165,9 @@ class _PageParser(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self._owner.has_title |= self._owner.tag == "h1"
-            self.blocks.append(Block(self._owner, text, self._link_chars, self._links))
+            self.blocks.append(Block(self._owner, text, self._link_chars))
         self._parts.clear()
-        self._link_chars = self._links = 0
+        self._link_chars = 0
 
     def _part_text(self) -> None:
         """Tags in hidden content do not part the text around it."""
@@ -209,6 +206,5 @@ class _PageParser(HTMLParser):
             element = Element(tag, outer.element, style, suspect, favoured, is_main)
             self.elements.append(element)
         is_link = tag == "a" and "href" in attributes
-        self._links += is_link and not outer.muted
         in_header = outer.in_header or "header" in (tag, attributes.get("id"), *style.split())
         return _OpenTag(tag, element, outer.muted or muted, outer.in_link or is_link, in_header)

@@ -3,19 +3,42 @@
 Plain Parquet has no transactions, and rewriting a table in place loses it if the job stops halfway.
 Here each attempt at a revision is a new folder that counts only once its marker exists. A stopped
 write is thus invisible and can be repeated, and no file is ever changed or removed.
+
+A journal that grows with every batch of a stream can be compacted. Revisions are then merged in
+tiers, so that a reader opens only logarithmically many and a row is rewritten as rarely.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playgauge.files import FileSystem, escape_glob
+from playgauge.files import FileSystem, escape_glob, partition_name
 from playgauge.plans.joins import local_table
 from playgauge.sources.monthly import restore_months
 
+_MERGED_AT_ONCE = 4
+
+
+class _Run(NamedTuple):
+    """A committed folder. It holds one revision or, after compaction, several in a row."""
+
+    first: int
+    last: int
+    attempt: str
+
+    @classmethod
+    def of(cls, marker: str) -> _Run:
+        *numbers, attempt = marker.split("-")
+        return cls(int(numbers[0]), int(numbers[-1]), attempt)
+
+    @property
+    def span(self) -> int:
+        return self.last - self.first + 1
+
 
 class Journal:
     """The revisions in one folder, each optionally split by date. One writer at a time."""
@@ -31,32 +54,43 @@ class Journal:
         self._storage = FileSystem(spark, folder)
 
     def revisions(self) -> dict[int, str]:
-        """The folders of the committed revisions, by rising number."""
-        markers = (name.split("-") for name in self._storage.names(self._markers))
-        attempts = sorted((int(number), attempt) for number, attempt in markers)
-        return {number: self._attempt_folder(number, attempt) for number, attempt in attempts}
+        """The folders to read, by rising number. Merged revisions go by the last of theirs."""
+        return {run.last: self._path(run) for run in self._current_runs()}
+
+    def append(self, rows: DataFrame, months: Sequence[str] = ()) -> int:
+        """Commit the rows as the next revision, and return its number.
 
-    def append(self, rows: DataFrame) -> None:
-        """Commit the rows as the next revision."""
-        self.commit(rows, max(self.revisions(), default=-1) + 1)
+        For ``read_latest_months`` it also replaces the given ``months`` in which it has no rows.
+        """
+        number = max(self.revisions(), default=-1) + 1
+        self._write(rows, number, number, months)
+        return number
 
     def commit(self, rows: DataFrame, number: int) -> None:
         """Commit the rows under a given number, unless that has happened before."""
-        if number in self.revisions():
+        if any(run.last == number for run in self._runs()):
             # A replayed streaming batch must still be consumed, or its state is not saved.
             rows.write.format("noop").mode("append").save()
-            return
-        attempt = uuid.uuid4().hex
-        rows.write.parquet(self._attempt_folder(number, attempt), partitionBy=self._partitions)
-        self._storage.touch(f"{self._markers}/{number}-{attempt}")
+        else:
+            self._write(rows, number, number)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace runs of one length by the ``merge`` of their rows, once enough have gathered."""
+        while True:
+            runs = self._current_runs()[-_MERGED_AT_ONCE:]
+            if len(runs) < _MERGED_AT_ONCE or runs[0].span > runs[-1].span:
+                return
+            merged = merge(self._read(list(map(self._path, runs))))
+            self._write(merged.drop("revision"), runs[0].first, runs[-1].last)
 
     def read(self) -> DataFrame:
         """The rows of all revisions, with their number in ``revision``."""
         return self._read(list(self.revisions().values()))
 
     def read_revision(self, number: int) -> DataFrame:
-        """The rows of one revision."""
-        return self._read([self.revisions()[number]]).drop("revision")
+        """The rows of one revision as it was committed."""
+        (run,) = (run for run in self._runs() if run.first == run.last == number)
+        return self._read([self._path(run)]).drop("revision")
 
     def read_last(self) -> DataFrame:
         """The table, if each revision replaces all of it."""
@@ -71,8 +105,26 @@ class Journal:
         }
         return self._read(list(latest.values())).drop("revision")
 
-    def _attempt_folder(self, number: int, attempt: str) -> str:
-        return f"{self._folder}/revision={number}/attempt={attempt}"
+    def _runs(self) -> list[_Run]:
+        return list(map(_Run.of, self._storage.names(self._markers)))
+
+    def _current_runs(self) -> list[_Run]:
+        """In order, the runs that no longer one has replaced."""
+        current = []
+        for run in sorted(self._runs(), key=lambda run: (run.first, -run.last)):
+            if not current or run.first > current[-1].last:
+                current.append(run)
+        return current
+
+    def _path(self, run: _Run) -> str:
+        return f"{self._folder}/revision={run.last}/attempt={run.attempt}"
+
+    def _write(self, rows: DataFrame, first: int, last: int, months: Sequence[str] = ()) -> None:
+        run = _Run(first, last, uuid.uuid4().hex)
+        rows.write.parquet(self._path(run), partitionBy=self._partitions)
+        for month in months:
+            self._storage.make_folder(f"{self._path(run)}/{partition_name('date', month)}")
+        self._storage.touch(f"{self._markers}/{'-'.join(map(str, run))}")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

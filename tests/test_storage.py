@@ -79,3 +79,21 @@ def test_journal_shows_only_complete_revisions(spark, tmp_path):
     assert list(journal.revisions()) == [0, 1]
     assert_same_rows(journal.read_latest_months(), rows(("old", "1"), ("new", "2")))
     assert_same_rows(journal.read_last(), rows(("new", "2")))
+
+
+def test_compaction_is_invisible_to_readers_and_to_repeated_commits(spark, tmp_path):
+    def add_up(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    journal = Journal(spark, str(tmp_path), "id bigint", by_month=False)
+    for number in range(21):
+        journal.commit(spark.range(number, number + 1, numPartitions=1), number)
+        if number == 3:
+            with stop_before_commit(), pytest.raises(InterruptedError):
+                journal.compact(add_up)
+        journal.compact(add_up)
+    journal.commit(spark.range(1000), 2)
+
+    assert list(journal.revisions()) == [15, 19, 20]
+    assert add_up(journal.read()).first().id == sum(range(21))
+    assert journal.read_revision(19).collect() == [(19,)]

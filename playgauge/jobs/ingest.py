@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.plans.concurrency import run_together
-from playgauge.plans.ranking import close_gaps
 from playgauge.plans.scratch import Scratch
 from playgauge.schema import LOADED_USAGE_SCHEMA
 from playgauge.sources.loading import MonthReport, load_months, write_findings
@@ -23,12 +22,11 @@ def run_load(
     ``seq`` numbers each month's records from 1 in input order, and dropped lines are kept under
     ``quarantine/``. Only the files of the given months are read, and only these are replaced.
     """
-    spark = manifest.sparkSession
+    spark, table = manifest.sparkSession, f"{output_folder}/{USAGE_TABLE}"
     with Scratch(spark, "load") as scratch:
         load = load_months(input_folder, manifest, months, scratch)
-        usage = close_gaps(load.records, ["date"], "seq")
         writes = [
-            lambda: write_monthly_table(usage, f"{output_folder}/{USAGE_TABLE}", load.months),
+            lambda: write_monthly_table(load.records, table, load.months),
             lambda: write_findings(load.report, load.dropped, output_folder),
         ]
         run_together(spark, writes)

@@ -1,16 +1,19 @@
-"""Running independent Spark actions side by side."""
+"""Running independent Spark actions, or requests to storage, side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+S = TypeVar("S")
 T = TypeVar("T")
 
+_STORAGE_THREADS = 8
+
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at the same time, so that one's last tasks do not idle the cluster.
@@ -20,3 +23,9 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_in_threads(request: Callable[[S], T], items: Iterable[S]) -> list[T]:
+    """The answers to many small requests, which mostly wait for storage."""
+    with ThreadPoolExecutor(_STORAGE_THREADS) as pool:
+        return list(pool.map(request, items))

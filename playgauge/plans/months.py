@@ -7,9 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# More labels than this mean that the date column does not hold months.
-MAX_MONTHS = 10_000
-
 
 @dataclass(frozen=True)
 class Months:
@@ -19,10 +16,8 @@ class Months:
 
     @classmethod
     def of(cls, table: DataFrame) -> Months:
-        rows = table.select("date").distinct().orderBy("date").limit(MAX_MONTHS + 1).collect()
-        if len(rows) > MAX_MONTHS:
-            raise ValueError(f"the date column has more than {MAX_MONTHS} different labels")
-        return cls(tuple(row.date for row in rows))
+        labels = (row.date for row in table.select("date").distinct().collect())
+        return cls(tuple(sorted(labels, key=lambda label: (label is not None, label))))
 
     def __len__(self) -> int:
         return len(self.labels)

@@ -1,6 +1,6 @@
 """Finding the listed shards in the input folder and checking each by its first line.
 
-This reads the folder listing and one line per shard, so a month is refused before any of its data
+This lists only the named shards and reads one line of each, so a month is refused before its data
 is scanned. A shard named ``N`` is the file ``N``, plain or compressed, or a folder ``N`` or
 ``path=N`` whose part files follow each other in the order of their names.
 """
@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,34 +18,28 @@ from pyspark.sql import functions as F
 
 from playgauge.files import FileSystem, escape_glob, partition_name
 from playgauge.functions.csv_fields import header_names
+from playgauge.plans.concurrency import map_in_threads
 from playgauge.plans.joins import local_table
 from playgauge.schema import FIELD_NAMES
+from playgauge.sources.first_lines import first_lines
 from playgauge.sources.manifest import Entry
 
-REFUSED_STATUSES = ("absent", "unreadable", "wrong_width")
-_PARALLEL_OPENS = 8
-
-
-class ShardFile(NamedTuple):
-    """A file of a shard. ``offset`` is the number of the shard's bytes that precede it."""
-
-    uri: str
-    offset: int
-
-    @property
-    def path(self) -> str:
-        return unquote(self.uri)
+REFUSED_STATUSES = ("absent", "hidden_name", "unreadable", "wrong_width")
+# Spark's readers pass over files whose names begin with these characters.
+_HIDING_MARKS = ("_", ".")
 
 
 class Shard(NamedTuple):
     """A manifest entry as found on storage.
 
-    ``files`` starts with the file that holds the first line, and ``width`` is that line's number
-    of fields. ``positions`` says where each of ``FIELD_NAMES`` stands in a line, -1 if nowhere.
+    ``files`` are its URIs in order. ``head`` is the one that holds the first line, and ``width`` is
+    that line's number of fields. ``positions`` says where each of ``FIELD_NAMES`` stands in a line,
+    -1 if nowhere.
     """
 
     entry: Entry
-    files: Sequence[ShardFile]
+    files: Sequence[str]
+    head: str | None
     status: str
     width: int | None
     positions: Sequence[int] | None
@@ -71,43 +64,77 @@ def shard_status(first_line: Column, has_header: Column) -> Column:
 
 
 def inspect_shards(spark: SparkSession, folder: str, entries: Sequence[Entry]) -> list[Shard]:
-    """Locate and check the shard of each entry."""
+    """Locate and check the shard of each entry.
+
+    One that is there but that Spark will not read under its name has the status ``hidden_name``.
+    """
     storage = FileSystem(spark, folder)
-    listing = _list_folder(spark, storage.absolute(folder))
+    root = storage.absolute(folder)
+    if not storage.exists(root):
+        raise FileNotFoundError(f"the input folder {folder} does not exist")
+    places = {entry.path: shard_places(entry.path) for entry in entries}
+
+    def locate(name: str) -> str | None:
+        return next((place for place in places[name] if storage.exists(f"{root}/{place}")), None)
+
+    found = dict(zip(places, map_in_threads(locate, places)))
+    listing = _list_files(spark, root, set(found.values()) - {None})
+    files = {name: listing.get(place, []) for name, place in found.items()}
+    heads = _heads(spark, files)
+    layouts = _layouts(spark, [(heads[entry.path][1], entry.has_header) for entry in entries])
 
-    def open_shard(name: str) -> tuple[list[ShardFile], str | None]:
-        files = listing.get(partition_name("path", name)) or listing.get(name, [])
-        for skipped, file in enumerate(files):
-            if first_line := storage.first_line(file.path):
-                return files[skipped:], first_line
-        return [], None
+    shards = []
+    for entry, (status, width, positions) in zip(entries, layouts):
+        name = entry.path
+        if not files[name] and (found[name] or "").rpartition("/")[2].startswith(_HIDING_MARKS):
+            status = "hidden_name"
+        shards.append(Shard(entry, files[name], heads[name][0], status, width, positions))
+    return shards
 
-    names = list({entry.path for entry in entries})
-    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
-        opened = dict(zip(names, pool.map(open_shard, names)))
-    layouts = _layouts(spark, [(opened[entry.path][1], entry.has_header) for entry in entries])
-    return [Shard(entry, opened[entry.path][0], *layout) for entry, layout in zip(entries, layouts)]
 
+def shard_places(name: str) -> list[str]:
+    """The paths within the input folder at which a shard may be, the preferred one first."""
+    is_plain = {"", ".", ".."}.isdisjoint(name.split("/"))
+    return [partition_name("path", name), *([name] if is_plain else [])]
 
-def _list_folder(spark: SparkSession, folder: str) -> dict[str, list[ShardFile]]:
-    """The files that each relative path stands for: itself or, for a folder, its parts."""
+
+def file_places(root: str, uri: str) -> list[str]:
+    """The ``shard_places`` that would take in a file: its own path, and that of its folder."""
+    path = unquote(uri).removeprefix(root).lstrip("/")
+    return [path, path.rpartition("/")[0]]
+
+
+def natural_order(name: str) -> str:
+    """A sort key that puts ``part-99999`` before ``part-100000``."""
+
+    def by_value(digits: re.Match) -> str:
+        number = digits[0].lstrip("0")
+        return f"{len(number):03}{number}"
+
+    return f"{re.sub('[0-9]+', by_value, name)} {name}"
+
+
+def _list_files(spark: SparkSession, root: str, places: set[str]) -> dict[str, list[str]]:
+    """The files that each place stands for: itself or, for a folder, its parts."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.load(escape_glob(folder)).select("_metadata.file_path", "length").collect()
-    listing: dict[str, list[ShardFile]] = defaultdict(list)
-    filled: dict[str, int] = defaultdict(int)
-    for uri, size in sorted(found, key=lambda row: _natural_order(row.file_path)):
-        name = unquote(uri).removeprefix(folder).lstrip("/")
-        for shard in (name, name.rpartition("/")[0]):
-            listing[shard].append(ShardFile(uri, filled[shard]))
-            filled[shard] += size
-    listing.pop("", None)
+    found = reader.load([escape_glob(f"{root}/{place}") for place in places])
+    uris = {uri for (uri,) in found.select("_metadata.file_path").collect()}
+    listing = defaultdict(list)
+    for uri in sorted(uris, key=natural_order):
+        for place in file_places(root, uri):
+            listing[place].append(uri)
     return listing
 
 
-def _natural_order(name: str) -> list[str | int]:
-    """A sort key that puts ``part-99999`` before ``part-100000``."""
-    pieces = re.split(r"([0-9]+)", name)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]
+def _heads(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> dict[str, tuple]:
+    """Each shard's first file that is not blank, and its first line; two nulls if there is none."""
+    lines = first_lines(spark, [parts[0] for parts in files.values() if parts])
+    blank_start = (parts for parts in files.values() if parts and parts[0] not in lines)
+    lines |= first_lines(spark, [part for parts in blank_start for part in parts[1:]])
+    return {
+        name: next(((part, lines[part]) for part in parts if part in lines), (None, None))
+        for name, parts in files.items()
+    }
 
 
 def _layouts(spark: SparkSession, heads: Sequence[tuple[str | None, bool]]) -> list[tuple]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.plans.joins import local_table
-from playgauge.plans.ranking import close_gaps
 from playgauge.plans.scratch import Scratch, materialize
 from playgauge.schema import FIELD_NAMES, QUARANTINE_SCHEMA
 from playgauge.sources.delivery import Shard, inspect_shards
@@ -75,7 +74,8 @@ def load_months(
     spark = manifest.sparkSession
     shards = inspect_shards(spark, folder, manifest_entries(manifest, months))
     parsed = read_shards(spark, accepted_shards(shards), scratch)
-    return Load(parsed.records, parsed.dropped, report_months(shards, parsed.counts.collect()))
+    report = report_months(shards, parsed.counts.collect())
+    return Load(parsed.records.drop("file_id"), parsed.dropped, report)
 
 
 def load_month(
@@ -147,7 +147,8 @@ def scan_shards(
     Headered shards are matched to the usage fields by name, headerless ones by position. An
     absent or unacceptable shard is logged and gives no rows.
     """
-    entries = [Entry("", name, has_header, 0) for name in sorted(set(names))]
+    # Each shard is a month of its own, so that its records are numbered from 1.
+    entries = [Entry(name, name, has_header, 0) for name in sorted(set(names))]
     shards = inspect_shards(spark, folder, entries)
     for shard in shards:
         if shard.refused:
@@ -155,4 +156,4 @@ def scan_shards(
     with Scratch(spark, "scan") as scratch:
         parsed = read_shards(spark, [shard for shard in shards if not shard.refused], scratch)
         rows = parsed.records.select("path", F.col("seq").alias("row_no"), *FIELD_NAMES)
-        return materialize(close_gaps(rows, ["path"], "row_no"), "scan")
+        return materialize(rows, "scan")

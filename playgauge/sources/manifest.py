@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from playgauge.plans.joins import local_table
 from playgauge.schema import MANIFEST_SCHEMA
 
-# A run plans its scan from the manifest, so it has to be a list of files and not a data table.
-MAX_ENTRIES = 100_000
-
 
 class Entry(NamedTuple):
     """One listed shard. ``order`` is its place in the month's input, counted from 0."""
@@ -53,10 +50,7 @@ def manifest_entries(manifest: DataFrame, months: Sequence[str] | None = None) -
     """
     if months is not None:
         manifest = manifest.filter(F.col("date").isin(*months))
-    ordered = manifest.orderBy("date", F.desc("has_header"), "position")
-    rows = ordered.limit(MAX_ENTRIES + 1).collect()
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"more than {MAX_ENTRIES} manifest entries; run fewer months at a time")
+    rows = sorted(manifest.collect(), key=lambda row: (row.date, not row.has_header, row.position))
     if missing := set(months or ()) - {row.date for row in rows}:
         raise ValueError(f"the manifest lists no shards for {', '.join(sorted(missing))}")
     return [

@@ -2,125 +2,142 @@
 
 All shards are read in one scan, whatever their headers, and large files are split among tasks as
 usual. The parsed lines are stored once in columns, so results never parse text again. Input order
-is restored without sorting any data: a task numbers the lines that it reads, and a small table
-with one row per file block turns these numbers into positions in the month.
+is restored without sorting or shuffling any data: a task counts the lines and the records that it
+reads, and a small table with one row per file block adds the numbers of those that come before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playgauge.files import escape_glob
 from playgauge.functions.csv_fields import field_value, line_defect, parse_flag, split_fields
 from playgauge.functions.usage import known
-from playgauge.plans.joins import broadcast_if_small, local_table
+from playgauge.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small, local_table
 from playgauge.plans.scratch import Scratch
 from playgauge.schema import FIELD_NAMES
 from playgauge.sources.delivery import Shard
 
-# seq holds a shard's place in its month above this many bits of position within the shard.
-_POSITION_BITS = 46
-
 
 @dataclass(frozen=True)
 class ParsedShards:
     """The lines of some shards, valid while the ``Scratch`` that they were parsed into is open.
 
-    ``records`` has the usage fields, ``date``, ``path`` and a ``seq`` that rises in input order
-    within each month, with gaps. ``dropped`` has the quarantine columns. ``counts`` has each
-    month's ``record_num`` and ``dropped_num``.
+    ``records`` has the usage fields, ``date``, a ``seq`` that numbers each month's records from 1
+    in input order, ``path`` and ``file_id``. ``dropped`` has the quarantine columns. ``counts`` has
+    each month's ``record_num`` and ``dropped_num``. ``files`` has the ``record_num`` of each
+    ``file_id``, and the number of its month's records ``before`` it.
     """
 
     records: DataFrame
     dropped: DataFrame
     counts: DataFrame
+    files: DataFrame
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Give each line of a text scan or stream the file and the block that it comes from."""
-    return text.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
+def shard_files(shards: Sequence[Shard]) -> list[tuple[int, Shard, str]]:
+    """Each ``file_id`` with its shard and file. A file that is listed twice has two ids."""
+    listed = ((shard, file) for shard in shards for file in shard.files)
+    return [(file_id, *pair) for file_id, pair in enumerate(listed)]
 
 
 def read_shards(spark: SparkSession, shards: Sequence[Shard], scratch: Scratch) -> ParsedShards:
-    """Scan the files of the shards, and no others, and parse them."""
-    paths = sorted({escape_glob(file.path) for shard in shards for file in shard.files})
-    return parse_shards(with_origin(spark.read.text(paths)), shards, scratch)
-
-
-def parse_shards(lines: DataFrame, shards: Sequence[Shard], scratch: Scratch) -> ParsedShards:
-    """Parse whole files of lines from ``with_origin``, once for each shard that lists them.
+    """Parse the files of shards that are given in input order, and read no other file.
 
     Empty lines count for nothing, and a short line ends in nulls. A line with broken quotes or
     more fields than its shard's first is dropped, as are all lines of a refused shard.
     """
-    files = _file_table(lines.sparkSession, shards)
-    file_num = sum(len(shard.files) for shard in shards)
-    numbered = lines.withColumn("ordinal", F.monotonically_increasing_id())
-    staged = scratch.save(_parse(numbered.join(broadcast_if_small(files, file_num), "file")))
+    files = broadcast_if_small(_file_table(spark, shards), len(shard_files(shards)))
+    lines = reduce(DataFrame.union, (_split_lines(spark, widths) for widths in _scans(shards)))
+    staged = scratch.save(_parse(lines.join(files, ["file", "width"])))
     blocks = scratch.save(_block_table(staged, files))
 
     placed = staged.join(broadcast_if_small(blocks, blocks.count()), ["file_id", "block"])
-    placed = placed.withColumn("line_no", F.col("ordinal") + F.col("shift"))
-    is_header = F.col("line_no").eqNullSafe(F.col("header_no"))
-    is_record = F.col("filled") & ~known("reason") & ~is_header
+    is_record = known("sound_no") & ~F.col("sound_no").eqNullSafe(F.col("header_no"))
+    seq = (F.col("sound_no") + F.col("seq_shift")).alias("seq")
+    line_no = (F.col("line_no") + F.col("line_shift")).alias("line_no")
+    record_num = F.sum("record_num").alias("record_num")
     return ParsedShards(
-        records=placed.filter(is_record).select(
-            *FIELD_NAMES, "date", (F.col("start") + F.col("line_no")).alias("seq"), "path"
-        ),
+        records=placed.filter(is_record).select(*FIELD_NAMES, "date", seq, "path", "file_id"),
         dropped=placed.filter(known("reason")).select(
-            "path", "file", "line_no", "line", "reason", "date"
-        ),
-        counts=blocks.groupBy("date").agg(
-            F.sum("record_num").alias("record_num"), F.sum("dropped_num").alias("dropped_num")
+            "path", "file", line_no, "line", "reason", "date"
         ),
+        counts=blocks.groupBy("date").agg(record_num, F.sum("dropped_num").alias("dropped_num")),
+        files=blocks.groupBy("file_id").agg(F.min("before").alias("before"), record_num),
+    )
+
+
+def _scans(shards: Sequence[Shard]) -> list[dict[str, int]]:
+    """The files of each scan, with the widths of their shards. Nearly always one scan is enough.
+
+    Lines must be counted before anything shuffles them, so a scan has no more files than can be
+    broadcast. A part that is also listed on its own may have a second width, in another scan.
+    """
+    scans: list[dict[str, int]] = [{}]
+    for file, width in sorted({(file, shard.width or 0) for _, shard, file in shard_files(shards)}):
+        fitting = (scan for scan in scans if file not in scan and len(scan) < MAX_BROADCAST_ROWS)
+        if (scan := next(fitting, None)) is None:
+            scans.append(scan := {})
+        scan[file] = width
+    return scans
+
+
+def _split_lines(spark: SparkSession, widths: Mapping[str, int]) -> DataFrame:
+    """Each line's fields and defect, with its task's running counts of all lines and sound ones."""
+    text = spark.read.text([escape_glob(unquote(file)) for file in widths])
+    table = local_table(spark, list(widths.items()), "file string, width int")
+    defect = F.nullif(line_defect(F.array_size("fields"), F.col("width")), F.lit("too_short"))
+    is_sound = (F.col("line") != "") & ~known("defect")
+    return (
+        text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .toDF("line", "file", "block")
+        .join(F.broadcast(table), "file")
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("defect", defect)
+        .withColumn("line_no", F.monotonically_increasing_id())
+        # The counter advances only where it is evaluated.
+        .withColumn("sound_no", F.when(is_sound, F.monotonically_increasing_id()))
     )
 
 
 def _file_table(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
-    """One row per shard and file, so that a file which is listed twice is parsed twice."""
-    listed = [(shard, file) for shard in shards for file in shard.files]
     rows = [
         (
             file_id,
-            file.uri,
+            file,
             shard.entry.date,
             shard.entry.path,
-            (shard.entry.order << _POSITION_BITS) + file.offset,
-            shard.entry.has_header and file == shard.files[0],
+            shard.entry.has_header and file == shard.head,
             shard.status if shard.refused else None,
-            shard.width,
+            shard.width or 0,
             shard.positions,
         )
-        for file_id, (shard, file) in enumerate(listed)
+        for file_id, shard, file in shard_files(shards)
     ]
     schema = (
-        "file_id int, file string, date string, path string, start bigint, holds_header boolean, "
-        "refusal string, width int, positions array<int>"
+        "file_id int, file string, date string, path string, holds_header boolean, refusal string, "
+        "width int, positions array<int>"
     )
     return local_table(spark, rows, schema)
 
 
 def _parse(lines: DataFrame) -> DataFrame:
     """The typed fields of each line and, if it is dropped, the ``reason`` and its text."""
-    filled = F.col("line") != ""
-    defect = F.nullif(line_defect(F.array_size("fields"), F.col("width")), F.lit("too_short"))
     # A loop over the fields: spelled out for each, the generated code is too long for the JIT.
     picked = F.transform("positions", lambda position: F.get("fields", position))
-    parsed = lines.withColumn("fields", split_fields(F.col("line"))).select(
+    parsed = lines.select(
         "file_id",
         "block",
-        "ordinal",
+        "line_no",
+        F.when(~known("refusal"), F.col("sound_no")).alias("sound_no"),
         "line",
-        filled.alias("filled"),
-        F.when(filled, F.coalesce("refusal", defect)).alias("reason"),
+        F.when(F.col("line") != "", F.coalesce("refusal", "defect")).alias("reason"),
         F.transform(picked, field_value).alias("values"),
     )
     columns = {name: F.col("values")[index] for index, name in enumerate(FIELD_NAMES)}
@@ -130,22 +147,29 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 def _block_table(staged: DataFrame, files: DataFrame) -> DataFrame:
-    """Per file block: the ``shift`` from task ordinals to line numbers, the header, the counts."""
-    blocks = staged.groupBy("file_id", "block").agg(
-        F.count("*").alias("line_num"),
-        F.count_if("filled").alias("filled_num"),
-        F.count("reason").alias("dropped_num"),
-        F.min("ordinal").alias("first"),
-        F.min(F.when(F.col("filled"), F.col("ordinal"))).alias("first_filled"),
-    )
-    so_far = Window.partitionBy("file_id").orderBy("block")
-    shift = F.sum("line_num").over(so_far) - F.col("line_num") - F.col("first") + 1
-    opens_file = F.sum("filled_num").over(so_far) == F.col("filled_num")
-    header_no = F.when(F.col("holds_header") & opens_file, F.col("first_filled") + shift)
-    record_num = F.col("filled_num") - F.col("dropped_num") - known("header_no").cast("long")
+    """Per file block: its header, its counts, and the shifts from a task's counts to true ones."""
+
+    def earlier(count: str, order: WindowSpec) -> Column:
+        return F.sum(count).over(order) - F.col(count)
+
+    in_file = Window.partitionBy("date", "file_id").orderBy("block")
+    in_month = Window.partitionBy("date").orderBy("file_id", "block")
+    has_header = F.col("holds_header") & (earlier("sound_num", in_file) == 0)
+    headers = known("header_no").cast("long")
     return (
-        blocks.join(files, "file_id")
-        .withColumns({"shift": shift, "header_no": header_no})
-        .withColumn("record_num", record_num)
-        .drop("positions", "width", "refusal", "holds_header", "first", "first_filled")
+        staged.groupBy("file_id", "block")
+        .agg(
+            F.count("*").alias("line_num"),
+            F.count("sound_no").alias("sound_num"),
+            F.count("reason").alias("dropped_num"),
+            F.min("line_no").alias("first_line"),
+            F.min("sound_no").alias("first_sound"),
+        )
+        .join(files.drop("refusal", "width", "positions"), "file_id")
+        .repartition("date")
+        .withColumn("line_shift", earlier("line_num", in_file) + 1 - F.col("first_line"))
+        .withColumn("header_no", F.when(has_header, F.col("first_sound")))
+        .withColumn("record_num", F.col("sound_num") - headers)
+        .withColumn("before", earlier("record_num", in_month))
+        .withColumn("seq_shift", F.col("before") + 1 - F.col("first_sound") - headers)
     )

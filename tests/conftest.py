@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "500",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
@@ -55,19 +56,25 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+def given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

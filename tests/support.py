@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -83,6 +84,21 @@ def stop_before_commit():
     return mock.patch.object(FileSystem, "touch", side_effect=InterruptedError)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the physical plan of every action that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [known.apply(index) for index in range(known.size())]
+
+    plans, before = [], max((each.executionId() for each in executions()), default=-1)
+    yield plans
+    ran = (each for each in executions() if each.executionId() > before)
+    plans += [each.physicalPlanDescription().rpartition("== Initial Plan ==")[2] for each in ran]
+
+
 def grouped(rows: Iterable[tuple]) -> dict[tuple, list]:
     """The last value of each row, listed under the values before it."""
     groups = defaultdict(list)

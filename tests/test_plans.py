@@ -139,16 +139,15 @@ def test_quantiles_from_a_histogram(spark, count_values):
 
 def test_triangular_factor_keeps_all_products(spark):
     table = np.random.default_rng(5).normal(size=(300, 3)) * [1, 1e6, 1e-3]
-    rows = local_table(spark, table.tolist(), "a double, b double, c double").repartition(4)
+    rows = local_table(spark, table.tolist(), "a double, b double, c double").repartition(20)
     r, row_count = triangular_factor(rows, rows.columns)
     assert row_count == 300
     np.testing.assert_allclose(r.T @ r, table.T @ table, rtol=1e-10)
 
 
-def test_too_many_month_labels_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(months, "MAX_MONTHS", 5)
-    with pytest.raises(ValueError, match="different labels"):
-        months.Months.of(spark.range(6).select(F.col("id").cast("string").alias("date")))
+def test_a_calendar_may_have_any_number_of_labels(spark):
+    labels = spark.range(20_000).select(F.col("id").cast("string").alias("date"))
+    assert months.Months.of(labels).labels == tuple(sorted(map(str, range(20_000))))
 
 
 def test_scratch_removes_its_own_tables_and_no_others(spark):

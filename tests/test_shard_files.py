@@ -1,11 +1,12 @@
 """Loading real files from an input folder. Their content is made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 
 from playgauge.jobs.ingest import read_loaded_usage, run_load
-from playgauge.sources import manifest as manifests
+from playgauge.sources import first_lines
 from playgauge.sources.delivery import inspect_shards
 from playgauge.sources.loading import (
     MonthReport,
@@ -16,7 +17,7 @@ from playgauge.sources.loading import (
     scan_shards,
 )
 from playgauge.sources.manifest import Entry, manifest_entries, month_manifest, read_manifest
-from tests.support import HEADER, assert_same_rows, shard_line, write_shards
+from tests.support import HEADER, assert_same_rows, executed_plans, shard_line, write_shards
 
 
 def users_in_order(records):
@@ -45,7 +46,45 @@ def test_input_order_and_line_numbers_survive_splitting_files(spark, configure,
     assert_same_rows(read_load_report(spark, output), [("20170131", "loaded", 3, 900, 2, None)])
 
 
-def test_shards_may_be_compressed_in_parts_or_from_windows(spark, tmp_path):
+def test_compressed_parts_may_have_more_lines_than_bytes(spark, tmp_path):
+    parts = [[shard_line("u0")] * 5000 + [shard_line("u1")], [shard_line("u1", code="T101")]]
+    (tmp_path / "s").mkdir()
+    for number, lines in enumerate(parts):
+        (tmp_path / f"s/part-{number}.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+
+    records = load_month(spark, str(tmp_path), "m", headerless=["s"])
+
+    assert_same_rows(records.select("seq"), zip(range(1, 5003)))
+    last = records.filter("tdid = 'u1'").select("seq", "type_code")
+    assert_same_rows(last, [(5001, "T201"), (5002, "T101")])
+
+
+def test_a_part_may_also_be_listed_alone_with_another_width(spark, tmp_path):
+    shards = {"s/0": ["tdid", "u1"], "s/1": ["tdid,pkgName", "u2,game", "u3"]}
+    records = load_month(spark, write_shards(tmp_path, shards), "m", ["s", "s/1", "s"])
+    assert_same_rows(records.select("seq", "tdid"), enumerate("u1 u3 u2 u3 u1 u3".split(), 1))
+
+
+def test_a_load_shuffles_no_records_and_lists_only_its_own_files(spark, tmp_path):
+    folder = write_shards(tmp_path / "in", {"own": [shard_line("u1")], "other": [shard_line("u2")]})
+    manifest = month_manifest(spark, "1", [], ["own"])
+    manifest = manifest.union(month_manifest(spark, "2", [], ["other"]))
+
+    with executed_plans(spark) as plans:
+        run_load(folder, manifest, str(tmp_path / "out"), ["1"])
+
+    of_records = [plan for plan in plans if "pkgName" in plan and "FileScan" in plan]
+    assert len(of_records) == 2
+    # The only sort is the one by which each writing task parts its months.
+    assert not re.search(r"\bExchange|Sort(?! \[date#\d+ ASC NULLS FIRST\])", "".join(of_records))
+    assert set(re.findall(rf"{re.escape(folder)}([^,\]]*)", "".join(plans))) == {"/own"}
+
+
+@pytest.mark.parametrize("direct_files", [0, 100], ids=["opened in tasks", "opened directly"])
+def test_shards_may_be_compressed_in_parts_or_from_windows(
+    spark, tmp_path, monkeypatch, direct_files
+):
+    monkeypatch.setattr(first_lines, "DIRECT_FILES", direct_files)
     parts = {
         "parts/part-0": [""],
         "parts/part-99999": [HEADER, shard_line("u3")],
@@ -104,9 +143,12 @@ def test_headers_are_matched_by_name_in_each_file(spark, tmp_path, caplog):
     assert "shard c skipped: absent" in caplog.text
 
 
-def test_a_file_that_spark_would_skip_is_absent_and_not_silently_empty(spark, tmp_path):
-    folder = write_shards(tmp_path, {"_hidden": [shard_line("u1")]})
-    assert inspect_shards(spark, folder, [Entry("m", "_hidden", False, 0)])[0].status == "absent"
+def test_a_file_that_spark_would_skip_is_refused_for_its_name(spark, tmp_path):
+    folder = write_shards(tmp_path, dict.fromkeys(["_t", "a/.t", "_s/0"], [shard_line("u1")]))
+    entries = [Entry("m", name, False, 0) for name in ("_t", "a/.t", "_s", "_lost", "", "..")]
+    shards = inspect_shards(spark, folder, entries)
+    assert [shard.status for shard in shards] == ["hidden_name"] * 2 + ["ok"] + ["absent"] * 3
+    assert shards[0].refused
 
 
 def test_manifest_from_csv_is_put_in_input_order(spark, tmp_path):
@@ -119,7 +161,7 @@ def test_manifest_from_csv_is_put_in_input_order(spark, tmp_path):
     ]
 
 
-def test_an_oversized_manifest_is_an_error_and_not_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(manifests, "MAX_ENTRIES", 2)
-    with pytest.raises(ValueError, match="manifest entries"):
-        manifest_entries(month_manifest(spark, "m", ["a", "b"], ["c"]))
+def test_a_manifest_may_have_any_number_of_entries(spark):
+    columns = ["'m' AS date", "string(id) AS path", "false AS has_header", "id AS position"]
+    entries = manifest_entries(spark.range(200_000).selectExpr(*columns))
+    assert entries[-1] == Entry("m", "199999", False, 199_999)

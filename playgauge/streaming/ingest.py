@@ -1,62 +1,117 @@
-"""Taking in CSV shards as they land in a folder."""
+"""Taking in CSV shards as they land in a folder.
+
+The stream reports which files have arrived, and a ledger says which of them were taken for which
+manifest entry. Whatever is listed and has arrived but is not in the ledger is read next. Rows count
+only once the ledger names them, so a stopped or repeated batch doubles nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from playgauge.files import FileSystem
 from playgauge.functions.usage import is_game
 from playgauge.plans.concurrency import run_together
+from playgauge.plans.joins import broadcast_if_small, local_table
+from playgauge.plans.ranking import first_rows
 from playgauge.plans.scratch import Scratch
-from playgauge.schema import LOADED_USAGE_SCHEMA, QUARANTINE_SCHEMA
-from playgauge.sources.delivery import Shard, inspect_shards
+from playgauge.schema import FIELD_NAMES, LOADED_USAGE_SCHEMA, QUARANTINE_SCHEMA
+from playgauge.sources import delivery
 from playgauge.sources.journal import Journal
-from playgauge.sources.manifest import manifest_entries
-from playgauge.sources.shards import parse_shards, with_origin
+from playgauge.sources.manifest import Entry, manifest_entries
+from playgauge.sources.shards import read_shards, shard_files
 from playgauge.streaming.base import StreamingJob
 
+# What identifies a manifest entry even if others are later put before it. An entry that is listed
+# again in the same list has the next ``repeat``.
+_SLOT = ["date", "path", "has_header", "repeat"]
+_SLOT_SCHEMA = "date string, path string, has_header boolean, repeat int"
+_PART_SCHEMA = f"file_id int, {_SLOT_SCHEMA}, order bigint, file string, part string, head string"
+_LEDGER_SCHEMA = (
+    f"{_PART_SCHEMA}, before bigint, record_num bigint, usage_revision bigint, "
+    "quarantine_revision bigint"
+)
+_ARRIVAL_SCHEMA = "file string, places array<string>"
+
 
 class ShardIngest(StreamingJob):
     """Appends the records of each listed shard exactly once to ``usage/``, split by date.
 
-    Shards must be listed first and then moved into the landing folder whole. Unlike in a batch
-    load, an unacceptable shard costs only its own records: its lines go to ``quarantine/``, as do
-    malformed lines.
+    Each file must be moved into the landing folder whole, but files and the parts of a shard may
+    come in any order. A file that is not listed waits in ``unlisted_files`` until the job is started
+    with a manifest that lists it. Unlike in a batch load, an unacceptable shard costs only its own
+    records: its lines go to ``quarantine/``, as do malformed lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing: str, manifest: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._landing = landing
-        self._awaited = manifest_entries(manifest)
-        self._landed: list[Shard] = []
-        self._usage = Journal(spark, f"{folder}/usage", LOADED_USAGE_SCHEMA)
+        self._landing = FileSystem(spark, landing).absolute(landing)
+        self._slots = _slots(manifest_entries(manifest))
+        self._arrived = Journal(spark, f"{folder}/arrived", _ARRIVAL_SCHEMA, by_month=False)
+        self._ledger = Journal(spark, f"{folder}/ledger", _LEDGER_SCHEMA, by_month=False)
+        self._usage = Journal(spark, f"{folder}/usage", f"{LOADED_USAGE_SCHEMA}, file_id int")
         self._quarantine = Journal(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, by_month=False)
 
     def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The lines of the files that land, as the stream to start this job with."""
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+        """The files that land, as the stream to start this job with."""
         # Moving a file keeps its time stamp, and by default a stream ignores week-old files.
-        return self.spark.readStream.options(maxFileAge="36500d", **options).text(self._landing)
+        return self.spark.readStream.load(
+            self._landing,
+            "binaryFile",
+            "path string, modificationTime timestamp, length bigint, content binary",
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=files_per_batch,
+            maxFileAge="36500d",
+        )
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Take in the files that arrived before they were listed, and then follow the stream."""
+        if self._arrived.revisions():
+            self._take_in(self._arrived.read())
+        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_origin(stream)
+        return stream.select(F.col("_metadata.file_path").alias("file"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._inspect_new_shards()
-        with Scratch(self.spark, "ingest") as scratch:
-            parsed = parse_shards(batch, self._landed, scratch)
-            commits = [
-                lambda: self._usage.commit(parsed.records, batch_id),
-                lambda: self._quarantine.commit(parsed.dropped, batch_id),
-            ]
-            run_together(self.spark, commits)
+        files = [(file, delivery.file_places(self._landing, file)) for (file,) in batch.collect()]
+        arrived = local_table(self.spark, files, _ARRIVAL_SCHEMA)
+        self._arrived.commit(arrived.coalesce(1), batch_id)
+        self._take_in(arrived)
+        for journal in (self._arrived, self._ledger):
+            journal.compact(lambda rows: rows.hint("rebalance"))
 
     def read(self) -> DataFrame:
-        return self._usage.read().drop("revision")
+        """The records so far. ``seq`` numbers those of each month from 1, in input order."""
+        listed = self._entries().select(*_SLOT, F.col("order").alias("listed"))
+        input_order = Window.partitionBy("date").orderBy(
+            F.asc_nulls_last("listed"), "order", *_SLOT, "part"
+        )
+        shift = F.sum("record_num").over(input_order) - F.col("record_num") - F.col("before")
+        parts = self._taken().join(listed, _SLOT, "left")
+        parts = parts.select("usage_revision", "file_id", shift).toDF("revision", "file_id", "shift")
+        return (
+            self._usage.read()
+            .join(broadcast_if_small(parts, self._ledger.read().count()), ["revision", "file_id"])
+            .select(*FIELD_NAMES, "date", (F.col("seq") + F.col("shift")).alias("seq"), "path")
+        )
 
     def read_quarantine(self) -> DataFrame:
         """The lines that were set aside, with their file, line number and reason."""
-        return self._quarantine.read().drop("revision")
+        lines = self._quarantine.read()
+        parts = self._taken().withColumnRenamed("quarantine_revision", "revision")
+        current = lines.join(parts, ["revision", "date", "path", "file"], "left_semi")
+        return current.select(*lines.columns).drop("revision")
+
+    def unlisted_files(self) -> DataFrame:
+        """The files that have arrived but belong to no entry of the manifest."""
+        arrived = self._arrived.read()
+        return arrived.join(self._match(arrived), "file", "left_anti").select("file")
 
     def summary(self) -> DataFrame:
         """What each shard has contributed to each month."""
@@ -72,7 +127,70 @@ class ShardIngest(StreamingJob):
             )
         )
 
-    def _inspect_new_shards(self) -> None:
-        shards = inspect_shards(self.spark, self._landing, self._awaited)
-        self._landed += [shard for shard in shards if shard.files]
-        self._awaited = [shard.entry for shard in shards if not shard.files]
+    def _entries(self) -> DataFrame:
+        rows = [
+            (*slot, entry.order, delivery.shard_places(entry.path))
+            for entry, slot in self._slots.items()
+        ]
+        return local_table(self.spark, rows, f"{_SLOT_SCHEMA}, order bigint, places array<string>")
+
+    def _match(self, arrived: DataFrame) -> DataFrame:
+        """Each arrived file once for every entry that it belongs to."""
+        place = F.explode("places").alias("place")
+        return arrived.select("file", place).join(self._entries().select(*_SLOT, place), "place")
+
+    def _taken(self) -> DataFrame:
+        """The ledger's latest row for each entry and file."""
+        return first_rows(self._ledger.read(), [*_SLOT, "file"], F.desc("revision")).drop("revision")
+
+    def _take_in(self, arrived: DataFrame) -> None:
+        if shards := self._outstanding(arrived):
+            self._append(shards)
+
+    def _outstanding(self, arrived: DataFrame) -> list[delivery.Shard]:
+        """The shards to which arrived files add something, each with only the files to be read.
+
+        A part that lands in front of those before it brings the shard's true first line. The other
+        parts are then read again, and their earlier rows no longer count.
+        """
+        ledger = self._ledger.read()
+        untaken = self._match(arrived).join(ledger, [*_SLOT, "file"], "left_anti")
+        progress = untaken.select(*_SLOT).distinct().join(ledger, _SLOT, "left")
+        taken = set(map(tuple, progress.select(*_SLOT, "file", "head").collect()))
+        slots = {row[: len(_SLOT)] for row in taken}
+        entries = [entry for entry, slot in self._slots.items() if slot in slots]
+        shards = []
+        for shard in delivery.inspect_shards(self.spark, self._landing, entries):
+            slot = self._slots[shard.entry]
+            if files := [file for file in shard.files if (*slot, file, shard.head) not in taken]:
+                shards.append(shard._replace(files=files))
+        return shards
+
+    def _append(self, shards: Sequence[delivery.Shard]) -> None:
+        def part(file_id: int, shard: delivery.Shard, file: str) -> tuple:
+            entry, name = shard.entry, delivery.natural_order(file)
+            return file_id, *self._slots[entry], entry.order, file, name, shard.head
+
+        parts = local_table(self.spark, [part(*row) for row in shard_files(shards)], _PART_SCHEMA)
+        with Scratch(self.spark, "ingest") as scratch:
+            parsed = read_shards(self.spark, shards, scratch)
+            appends = [
+                lambda: self._usage.append(parsed.records),
+                lambda: self._quarantine.append(parsed.dropped),
+            ]
+            usage, quarantine = run_together(self.spark, appends)
+            self._ledger.append(
+                parts.join(parsed.files, "file_id", "left")
+                .withColumn("usage_revision", F.lit(usage).cast("long"))
+                .withColumn("quarantine_revision", F.lit(quarantine).cast("long"))
+                .hint("rebalance")
+            )
+
+
+def _slots(entries: Sequence[Entry]) -> dict[Entry, tuple]:
+    repeats, slots = Counter(), {}
+    for entry in entries:
+        listing = entry.date, entry.path, entry.has_header
+        slots[entry] = (*listing, repeats[listing])
+        repeats[listing] += 1
+    return slots

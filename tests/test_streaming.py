@@ -1,10 +1,18 @@
 """What the streaming jobs do between batches and after failures."""
 
+import re
+from collections import defaultdict
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playgauge.operators.performance import game_performance
+from playgauge.operators.profiles import user_demand_features
+from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.schema import USAGE_SCHEMA
+from playgauge.sources.journal import Journal
 from playgauge.sources.manifest import month_manifest
 from playgauge.sources.tables import read_late_usage, read_usage
 from playgauge.streaming.catalog import LiveCatalog
@@ -15,9 +23,11 @@ from tests.support import (
     HEADER,
     assert_matches_definition,
     assert_same_rows,
+    executed_plans,
     record,
     shard_line,
     stop_before_commit,
+    usage_table,
     write_shards,
 )
 
@@ -87,6 +97,71 @@ def test_an_earlier_record_that_arrives_later_can_delete_a_user(spark, tmp_path)
     assert [row.tdid for row in features.collect()] == ["u2"]
 
 
+def test_a_batch_does_not_reread_all_earlier_ones(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 1})
+    batch_count, feed, opened = 20, str(tmp_path / "feed"), defaultdict(list)
+    users = [user for batch in range(batch_count) for user in (f"u{batch}", "regular")]
+    table = usage_table(spark, [record("m", user, "game") for user in users])
+    table.coalesce(1).write.option("maxRecordsPerFile", 2).parquet(feed)
+    stream = spark.readStream.schema(USAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+
+    def noting_read(journal, folders, read=Journal._read):
+        opened[journal].append(len(folders))
+        return read(journal, folders)
+
+    def check(job_class, operator):
+        job = job_class(spark, str(tmp_path / job_class.__name__))
+        query = job.start(stream)
+        query.awaitTermination()
+        assert query.lastProgress.batchId == batch_count - 1
+        assert_same_rows(job.read(), operator(table))
+
+    monkeypatch.setattr(Journal, "_read", noting_read)
+    jobs = {LivePerformance: game_performance, LiveUserFeatures: user_demand_features}
+    run_together(spark, [partial(check, *pair) for pair in jobs.items()])
+
+    # Without compaction the last batch would open 20 folders, and all batches together 210.
+    assert len(opened) == 3
+    assert all(max(counts) <= 7 and sum(counts) < 130 for counts in opened.values())
+
+
+def test_repeats_are_not_stored_and_cause_no_lookup(spark, tmp_path):
+    job, feed = LiveUserFeatures(spark, str(tmp_path / "job")), tmp_path / "feed"
+    deliver(job, feed, [(1, *record("m", "u1", "game")), (2, *record("m", "u1", "game"))])
+    with executed_plans(spark) as plans:
+        deliver(job, feed, [(3, *record("m", "u1", "game")), (4, *record("m", "u2", "game"))])
+    assert not re.search("FileScan.*job/apps", "".join(plans))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "job/apps")).select("seq"), [(1,), (4,)])
+
+
+def ingest(spark, tmp_path, shards, headered):
+    """Let some files land, and run the job with a new manifest until it has caught up."""
+    manifest = month_manifest(spark, "m", headered, [])
+    job = ShardIngest(spark, str(tmp_path / "job"), write_shards(tmp_path / "in", shards), manifest)
+    job.start(job.arrivals()).awaitTermination()
+    return job
+
+
+def test_parts_may_land_in_any_order(spark, tmp_path):
+    ingest(spark, tmp_path, {"s/part-1": ["u2", "u3,game"]}, ["s"])
+    ingest(spark, tmp_path, {"s/part-0": [HEADER, shard_line("u1")]}, ["s"])
+    job = ingest(spark, tmp_path, {"s/part-2": [shard_line("u4")]}, ["s"])
+    assert_same_rows(job.read().select("seq", "tdid"), enumerate(["u1", "u2", "u3", "u4"], 1))
+    assert job.read_quarantine().isEmpty()
+
+
+def test_a_file_may_land_before_it_is_listed(spark, tmp_path):
+    shards = {"early": [HEADER, shard_line("u1")], "listed": [HEADER, shard_line("u2")]}
+    job = ingest(spark, tmp_path, shards, ["listed"])
+    assert [row.file.rpartition("/")[2] for row in job.unlisted_files().collect()] == ["early"]
+
+    for _ in range(2):
+        job = ingest(spark, tmp_path, {}, ["early", "listed"])
+
+    assert_same_rows(job.read().select("seq", "tdid"), [(1, "u1"), (2, "u2")])
+    assert job.unlisted_files().isEmpty()
+
+
 def test_shards_keep_their_order_whichever_file_comes_first(spark, tmp_path, monkeypatch):
     shards = {
         "narrow": ["u4,game"],

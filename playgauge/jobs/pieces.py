@@ -13,8 +13,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.functions.usage import is_game, known
 from playgauge.jobs.results import write_result
+from playgauge.operators.audiences import condensed
 from playgauge.operators.performance import game_performance
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
@@ -36,10 +36,7 @@ def by_list(entry: Entry) -> str:
 
 def store_piece(records: DataFrame, output_folder: str, piece: str, months: Sequence[str]) -> None:
     """Replace the given months of a piece by the mergeable summary of its records."""
-    counts = is_game() & known("pkgName")
-    listing = [F.when(counts, F.col(name)).alias(name) for name in ("type_code", "pkgName")]
-    summary = records.groupBy("date", "tdid", *listing).agg(F.max("is_active").alias("is_active"))
-    write_monthly_table(summary, f"{output_folder}/pieces/{piece}", months)
+    write_monthly_table(condensed(records), f"{output_folder}/pieces/{piece}", months)
 
 
 def merge_pieces(

@@ -59,11 +59,7 @@ def run_results(
     spark = manifest.sparkSession
     with Scratch(spark, "results") as scratch:
         load = load_months(input_folder, manifest, months, scratch)
-        tables = {
-            **_rate_tables(load.records, wanted, scratch),
-            **_demand_tables(load.records, wanted, scratch),
-            "index": audiences.game_catalog(load.records),
-        }
+        tables = _tables(load.records, wanted, scratch)
         writes = [
             partial(write_result, tables[name], output_folder, name, load.months) for name in wanted
         ]
@@ -102,30 +98,26 @@ def result_shapes(
     )
 
 
-def _rate_tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
-    """The three rate tables. If several are wanted, users are counted once for all of them."""
-    wanted = wanted & {"perf", "mau", "cover"}
-    if wanted == {"mau"}:
-        return {"mau": performance.game_mau(usage)}
-    rates = performance.game_performance(usage)
-    if len(wanted) > 1:
-        rates = scratch.save(rates)
-    return {
-        "perf": rates,
-        "mau": performance.active_part(rates),
-        "cover": performance.coverage_part(rates),
-    }
+def _tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
+    """The wanted results. What several of them need is computed and stored once."""
+
+    def shared(table: DataFrame, *readers: str) -> DataFrame:
+        return scratch.save(table) if len(wanted.intersection(readers)) > 1 else table
 
+    def games_and_rates() -> tuple[DataFrame, DataFrame]:
+        games = usage
+        if len(wanted) > 1:
+            games = scratch.save(audiences.condensed(usage, "type", "appHash"))
+        return games, shared(performance.game_performance(games), "perf", "mau", "cover")
 
-def _demand_tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
-    """The two demand tables. If both are wanted, users are profiled once for both."""
-    wanted = wanted & {"gamedemand", "demand_category"}
-    if not wanted:
-        return {}
-    gamers = profiles.gamer_profiles(usage)
-    if len(wanted) > 1:
-        gamers = scratch.save(gamers)
-    return {
-        "gamedemand": demand.game_demand(usage, gamers),
-        "demand_category": demand.category_demand(usage, gamers),
+    profile = partial(shared, profiles.gamer_profiles(usage), "gamedemand", "demand_category")
+    (games, rates), gamers = run_together(usage.sparkSession, [games_and_rates, profile])
+    tables = {
+        "perf": lambda: rates,
+        "mau": lambda: performance.active_part(rates),
+        "cover": lambda: performance.coverage_part(rates),
+        "gamedemand": lambda: demand.game_demand(games, gamers),
+        "demand_category": lambda: demand.category_demand(games, gamers),
+        "index": lambda: audiences.game_catalog(games),
     }
+    return {name: tables[name]() for name in wanted}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import any_active, is_game, known
-from playgauge.schema import LISTING
+from playgauge.schema import LISTING, USER
 
 
 def game_rows(usage: DataFrame, *required: str) -> DataFrame:
@@ -14,6 +14,17 @@ def game_rows(usage: DataFrame, *required: str) -> DataFrame:
     return usage.filter(is_game() & known("date", *required))
 
 
+def condensed(usage: DataFrame, *details: str) -> DataFrame:
+    """Far fewer records with the same audiences and performance, for several results to share.
+
+    One row stays per month, user, game code, package and ``details``, with the best flag, and one
+    for all of a user's other apps.
+    """
+    fields = ["type_code", "pkgName", *details]
+    game = (F.when(is_game(), F.col(name)).alias(name) for name in fields)
+    return usage.groupBy(*USER, *game).agg(F.max("is_active").alias("is_active"))
+
+
 def catalog_rows(usage: DataFrame) -> DataFrame:
     """The catalog entry that each game record stands for, repeats included."""
     return game_rows(usage, "pkgName").select("type", "type_code", "pkgName", "appHash", "date")
@@ -26,7 +37,7 @@ def game_catalog(usage: DataFrame) -> DataFrame:
 
 def listing_labels(usage: DataFrame) -> DataFrame:
     """One row per month, game code and package, with its smallest category label as ``type``."""
-    labels = catalog_rows(usage).drop("appHash").distinct()
+    labels = game_rows(usage, "pkgName").select(*LISTING, "type").distinct()
     return labels.groupBy(*LISTING).agg(F.min("type").alias("type"))
 
 

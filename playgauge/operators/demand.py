@@ -7,6 +7,7 @@ features at all. Variances are sample variances, and nulls are skipped feature b
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,16 @@ from pyspark.sql import functions as F
 from playgauge.functions.statistics import IntegerSample, means_and_variances, welch_t
 from playgauge.functions.usage import category_key, known
 from playgauge.operators import profiles
-from playgauge.operators.audiences import category_players, game_audience, holdings, listing_labels
+from playgauge.operators.audiences import (
+    category_players,
+    condensed,
+    game_audience,
+    holdings,
+    listing_labels,
+)
 from playgauge.operators.performance import game_performance
 from playgauge.operators.profiles import FEATURES
+from playgauge.plans.concurrency import run_together
 from playgauge.plans.histograms import histogram, quantile
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import materialize
@@ -72,12 +80,12 @@ def category_profile_stats(usage: DataFrame) -> DataFrame:
 
 def category_share_stats(usage: DataFrame) -> DataFrame:
     """Mean and variance of the share that each category has among its users' games, per month."""
-    stats = (
+    return (
         profiles.category_shares(profiles.game_tallies(usage))
-        .groupBy("date", "category")
+        .groupBy(*CATEGORY)
         .agg(*means_and_variances(SHARE_STEM))
+        .select("type_code", *SHARE_COLUMNS, "date")
     )
-    return profiles.with_codes(stats, usage).select("type_code", *SHARE_COLUMNS, "date")
 
 
 def game_demand(usage: DataFrame, gamers: DataFrame | None = None) -> DataFrame:
@@ -97,12 +105,19 @@ def game_demand_distinct_users(usage: DataFrame) -> DataFrame:
 
 
 def game_month_panel(usage: DataFrame) -> DataFrame:
-    """Every performance row with its category label, its game demand and its category demand."""
-    gamers = materialize(profiles.gamer_profiles(usage), "gamers")
-    performance = game_performance(usage)
-    panel = performance.join(listing_labels(usage), list(LISTING), "left")
-    panel = panel.join(game_demand(usage, gamers), list(GAME), "left")
-    panel = lookup(panel, category_demand(usage, gamers), CATEGORY, "left")
+    """Every performance row with its category label, its game demand and its category demand.
+
+    The records are read twice: for the users' profiles, and for a condensed table of all the rest.
+    """
+    steps = [
+        partial(materialize, profiles.gamer_profiles(usage), "gamers"),
+        partial(materialize, condensed(usage, "type"), "games"),
+    ]
+    gamers, games = run_together(usage.sparkSession, steps)
+    performance = game_performance(games)
+    panel = performance.join(listing_labels(games), list(LISTING), "left")
+    panel = panel.join(game_demand(games, gamers), list(GAME), "left")
+    panel = lookup(panel, category_demand(games, gamers), CATEGORY, "left")
     return panel.select(
         *performance.columns, "type", *GAME_DEMAND_COLUMNS, *CATEGORY_DEMAND_COLUMNS
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.usage import is_game, known
 from playgauge.operators.audiences import category_players, holdings
-from playgauge.operators.performance import panel_size
+from playgauge.operators.performance import panel_size, with_month_totals
 from playgauge.plans.components import both_directions
 from playgauge.plans.joins import lookup
 from playgauge.plans.pairs import shared_users
@@ -26,7 +26,7 @@ def game_co_install(usage: DataFrame) -> DataFrame:
     """The users that two games share per month, with overlap and lift over independence."""
     pairs = audience_overlaps(usage, "date")
     expected = F.col("a_num").cast("double") * F.col("b_num") / F.col("user_num")
-    return lookup(pairs, panel_size(usage), ["date"]).select(
+    return with_month_totals(pairs, panel_size(usage)).select(
         *pairs.columns, (F.col("both_num") / expected).alias("lift")
     )
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.usage import known
 from playgauge.operators.audiences import game_rows
-from playgauge.plans.joins import lookup
 from playgauge.schema import LISTING
 
 RATE_COLUMNS = ("active_num", "cover_num", "user_num", "mau", "coverage")
@@ -47,9 +46,14 @@ def count_users(users: DataFrame, keys: Sequence[str] = LISTING) -> DataFrame:
     )
 
 
+def with_month_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join a table with one row per month. It grows with the calendar only, and is broadcast."""
+    return rows.join(F.broadcast(totals), "date")
+
+
 def with_rates(counts: DataFrame, panel: DataFrame) -> DataFrame:
     """Add the month's ``user_num`` and both rates, which are null for a month without users."""
-    return lookup(counts, panel, ["date"]).withColumns(
+    return with_month_totals(counts, panel).withColumns(
         {
             "mau": F.try_divide("active_num", "user_num"),
             "coverage": F.try_divide("cover_num", "user_num"),

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import leading
-from playgauge.functions.usage import category_key, is_game_key, known
+from playgauge.functions.usage import category_key, is_game, is_game_key, known
 from playgauge.operators.audiences import game_rows
 from playgauge.plans.grouping import aggregate_by, window_by
 from playgauge.plans.heavy_ids import per_user
-from playgauge.plans.joins import lookup
 from playgauge.plans.ranking import first_rows
 from playgauge.schema import USER
 
@@ -57,7 +56,7 @@ def user_profiles(usage: DataFrame) -> DataFrame:
 
     ``game_mix`` maps the key of each of the user's game categories to their games in it.
     """
-    return per_user(keyed_records(usage), profile_records)
+    return profile_records(keyed_records(usage))
 
 
 def keep_gamers(profiles: DataFrame) -> DataFrame:
@@ -76,13 +75,12 @@ def gamer_profiles(usage: DataFrame) -> DataFrame:
 
 
 def game_tallies(usage: DataFrame) -> DataFrame:
-    """Each user's games (``hash_num``) per category key. Cheaper than a whole profile."""
+    """Each user's games (``hash_num``) per ``type_code``. Cheaper than a whole profile."""
+    first_code = F.min_by(F.when(is_game(), F.col("type_code")), "seq").alias("type_code")
     return (
-        keyed_records(usage)
-        .groupBy(*USER, "appHash")
-        .agg(F.min_by("category", "seq").alias("category"))
-        .filter(is_game_key())
-        .groupBy(*USER, "category")
+        aggregate_by(usage.filter(known(*USER)), [*USER, "appHash"], first_code)
+        .filter(known("type_code"))
+        .groupBy(*USER, "type_code")
         .agg(F.count("appHash").alias("hash_num"))
     )
 
@@ -98,12 +96,6 @@ def category_shares(games: DataFrame) -> DataFrame:
     ).withColumn("type_ratio", F.try_divide("hash_num", "game_num"))
 
 
-def with_codes(rows: DataFrame, usage: DataFrame) -> DataFrame:
-    """Turn the ``category`` key of game rows back into ``type_code``."""
-    codes = game_rows(usage).select("type_code").distinct().withColumn("category", category_key())
-    return lookup(rows, codes, ["category"]).drop("category")
-
-
 def user_app_profile(usage: DataFrame) -> DataFrame:
     """Each user's distinct apps and categories per month, over all apps."""
     return user_profiles(usage).select("tdid", "app_num", "app_type_num", "date")
@@ -121,14 +113,14 @@ def user_game_profile(usage: DataFrame) -> DataFrame:
 
 def user_category_games(usage: DataFrame) -> DataFrame:
     """Each user's distinct games per month and category."""
-    return with_codes(game_tallies(usage), usage).select(
+    return game_tallies(usage).select(
         "tdid", "type_code", F.col("hash_num").alias("game_num_pertype"), "date"
     )
 
 
 def user_category_share(usage: DataFrame) -> DataFrame:
     """Each category's share of a user's games, per month."""
-    return with_codes(category_shares(game_tallies(usage)), usage).select(
+    return category_shares(game_tallies(usage)).select(
         "tdid",
         "game_type_num",
         "game_num",
@@ -150,7 +142,7 @@ def user_taste_diversity(usage: DataFrame) -> DataFrame:
     ``entropy`` is that of the categories' shares, and ``concentration`` the sum of their squares.
     Games without a hash do not count.
     """
-    games = with_codes(game_tallies(usage).filter(F.col("hash_num") > 0), usage)
+    games = game_tallies(usage).filter(F.col("hash_num") > 0)
     count, total = F.col("hash_num"), F.sum("hash_num")
     entropy = (total * F.log(total) - F.sum(count * F.log(count))) / total
     return aggregate_by(

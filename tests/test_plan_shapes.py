@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from playgauge.operators import demand, market, overlap, performance, profiles, quality, retention
 from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.joins import lookup
-from playgauge.sources.tables import read_usage
+from playgauge.sources.tables import USAGE_TABLE, read_usage
+from tests.support import executed_plans
+
+
+@pytest.fixture(scope="module")
+def skewed_data(spark, small_data, tmp_path_factory):
+    """A data folder in which one id holds most of the rows."""
+    folder, usage = tmp_path_factory.mktemp("skewed"), read_usage(spark, small_data)
+    heavy = usage.withColumn("tdid", F.explode(F.lit(["shared"] * 4)))
+    usage.union(heavy).write.parquet(str(folder / USAGE_TABLE))
+    return str(folder)
 
 
 @pytest.fixture
-def usage(spark, small_data, configure):
+def usage(spark, skewed_data, configure):
     """A table that the planner must treat as too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    return read_usage(spark, small_data)
+    return read_usage(spark, skewed_data)
 
 
 @pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 500})
-
+def plan_of(capsys):
     def explain(table):
         table.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
@@ -48,10 +56,32 @@ def plan_of(capsys, configure):
         overlap.nongame_affinity,
     ],
 )
-def test_no_python_no_forced_broadcast_and_no_single_task(usage, plan_of, operator):
+def test_no_python_no_single_task_and_no_broadcast_but_of_months(usage, plan_of, operator):
     plan = plan_of(operator(usage))
     assert "Exchange hashpartitioning" in plan
-    assert not re.search("Python|Pandas|Arrow|Cartesian|Broadcast|SinglePartition", plan)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+    assert len(re.findall(r"BroadcastHashJoin \[date#\d+\]", plan)) == plan.count("BroadcastHash")
+
+
+@pytest.mark.parametrize("operator", [performance.game_performance, profiles.user_category_share])
+def test_no_large_table_is_shuffled_for_a_join_on_a_month_or_a_code(usage, plan_of, operator):
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(operator(usage)))
+
+
+@pytest.mark.parametrize(
+    ("operator", "scans"),
+    [
+        (profiles.user_demand_features, 1),
+        (profiles.user_category_share, 1),
+        (demand.category_demand, 2),
+        (demand.game_demand, 2),
+        (demand.game_month_panel, 2),
+    ],
+)
+def test_scans_of_the_records_in_all_jobs_together(spark, usage, operator, scans):
+    with executed_plans(spark) as plans:
+        operator(usage).write.format("noop").mode("append").save()
+    assert sum(plan.count(USAGE_TABLE) for plan in plans) == scans
 
 
 def test_filters_and_columns_reach_the_scan(usage, plan_of):
@@ -61,9 +91,9 @@ def test_filters_and_columns_reach_the_scan(usage, plan_of):
     assert "appHash" not in plan
 
 
-def test_features_need_one_shuffle_and_no_sort(usage, plan_of):
+def test_features_are_combined_before_each_shuffle_and_never_sorted(usage, plan_of):
     plan = plan_of(profiles.user_demand_features(usage))
-    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert plan.count("Exchange") == len(re.findall(r"Exchange .*\n.*functions=\[partial_", plan))
     assert not re.search("Sort|Window|collect_", plan)
 
 

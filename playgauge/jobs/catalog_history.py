@@ -9,6 +9,7 @@ from playgauge.functions.usage import known
 from playgauge.operators.audiences import listing_labels
 from playgauge.plans.months import Months
 from playgauge.sources.journal import Journal
+from playgauge.sources.versions import changes_since_last_update
 
 _PAIR = ["pkgName", "type_code"]
 _SCHEMA = (
@@ -25,16 +26,25 @@ class CatalogHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
         self._journal = Journal(spark, folder, _SCHEMA, by_month=False)
 
     def update(self, usage: DataFrame) -> None:
-        """Merge in the months that are new. A first run builds all but the latest in one go."""
-        labels = Months.of(usage).labels
-        if not self._journal.revisions():
-            self.build(usage, Months(labels[:-1]))
-        reached = self._last_listed_month()
-        for date in labels:
-            if reached is None or date > reached:
+        """Make the history equal to one that is built from ``usage`` afresh.
+
+        Months that follow all known ones are merged in, and only they are read. If an earlier month
+        was loaded late, loaded again or removed, runs anywhere may change, and all are rebuilt.
+        """
+        with changes_since_last_update(self._folder, usage) as changes:
+            due = changes.stale.labels
+            if not due:
+                return
+            reached = max([*changes.covered.labels, self._last_listed_month() or ""])
+            if not changes.covered or due[0] <= reached:
+                labels = Months.of(usage).labels
+                self.build(usage, Months(labels[:-1]))
+                due = labels[-1:]
+            for date in due:
                 self.merge_month(usage, date)
 
     def build(self, usage: DataFrame, months: Months) -> None:

@@ -94,7 +94,9 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored performance table after the months with late records were recomputed."""
     usage, late = read_usage(spark, data_dir), read_late_usage(spark, data_dir)
-    return restatement.update_performance(usage, late, new_folder(spark, "performance"))
+    folder = new_folder(spark, "performance")
+    restatement.update_performance(usage, late.limit(0), folder)
+    return restatement.update_performance(usage, late, folder)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:

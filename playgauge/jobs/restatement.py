@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.files import FileSystem
 from playgauge.functions.usage import known
 from playgauge.operators.audiences import game_rows
-from playgauge.operators.performance import game_performance
-from playgauge.plans.joins import lookup
+from playgauge.operators.performance import game_performance, with_month_totals
 from playgauge.plans.months import Months
 from playgauge.schema import FIELD_NAMES, LISTING, PERFORMANCE_SCHEMA, USER
 from playgauge.sources.monthly import read_monthly_table, write_monthly_table
+from playgauge.sources.versions import changes_since_last_update
 
 
 def update_performance(usage: DataFrame, late: DataFrame, folder: str) -> DataFrame:
-    """Store the months that the table lacks, apply the late records, and return the table."""
+    """Make the table equal to one that is built afresh, and return it.
+
+    ``late`` holds all late records so far. Only the months whose loaded or late records have
+    changed since the last update are computed and replaced.
+    """
     spark = usage.sparkSession
     FileSystem(spark, folder).make_folder(folder)
-    stored = Months.of(read_performance(spark, folder))
-    store_performance(usage.filter(~stored.contains()), folder)
-    restate_performance(usage, late, folder)
+    with changes_since_last_update(folder, usage, late) as changes:
+        restated = restate_performance(usage, late.filter(changes.stale.contains()), folder)
+        others = [month for month in changes.stale.labels if month not in restated]
+        store_performance(usage.filter(F.col("date").isin(others)), folder, others)
     return read_performance(spark, folder)
 
 
-def store_performance(usage: DataFrame, folder: str) -> None:
-    """Write the performance table of the loaded records, split by date."""
-    write_monthly_table(game_performance(usage).withColumn("restated", F.lit(False)), folder)
+def store_performance(usage: DataFrame, folder: str, months: Sequence[str] = ()) -> None:
+    """Write the performance of the loaded records by date, and empty the other ``months``."""
+    performance = game_performance(usage).withColumn("restated", F.lit(False))
+    write_monthly_table(performance, folder, months)
 
 
 def restate_performance(usage: DataFrame, late: DataFrame, folder: str) -> tuple[str, ...]:
@@ -70,7 +78,7 @@ def restatement_impact(usage: DataFrame, late: DataFrame) -> DataFrame:
         .agg(*before_and_after("active", "played_late"), *before_and_after("cover", "seen_late"))
         .filter("active_after > active_before OR cover_after > cover_before")
     )
-    return lookup(gains, panel, ["date"]).select(
+    return with_month_totals(gains, panel).select(
         *gains.columns,
         change("active").alias("mau_change"),
         change("cover").alias("coverage_change"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from playgauge.functions.usage import known
 from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.months import Months
 from playgauge.sources.journal import Journal
+from playgauge.sources.versions import changes_since_last_update
 
 _KEY = ["date", "tdid", "pkgName"]
 _FIRST_RECORD = ["seq", "type_code", "appHash"]
@@ -27,17 +30,23 @@ class UserAppTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
         self._journal = Journal(spark, folder, _SCHEMA)
 
     def update(self, usage: DataFrame, late: DataFrame) -> None:
-        """Build the months of ``usage`` that are new, and merge in all late records so far."""
-        built = Months.of(self.read().filter(F.col("merge_state") != "inserted"))
-        self.build(usage.filter(~built.contains()))
-        self.merge(late)
-
-    def build(self, usage: DataFrame) -> None:
-        """Write the months of ``usage`` afresh."""
-        self._journal.append(_one_row_per_key(usage).withColumn("merge_state", F.lit("unchanged")))
+        """Make the table equal to one built from ``usage`` and all late records so far.
+
+        Only the months whose loaded or late records have changed since the last update are redone.
+        """
+        with changes_since_last_update(self._folder, usage, late) as changes:
+            if stale := changes.stale:
+                self.build(usage.filter(stale.contains()), stale.labels)
+                self.merge(late.filter(stale.contains()))
+
+    def build(self, usage: DataFrame, months: Sequence[str] = ()) -> None:
+        """Write the months of ``usage`` afresh, and empty the other ``months``."""
+        rows = _one_row_per_key(usage).withColumn("merge_state", F.lit("unchanged"))
+        self._journal.append(rows, months)
 
     def merge(self, late: DataFrame) -> None:
         """Update known keys and insert new ones, rewriting only the months concerned.

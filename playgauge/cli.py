@@ -113,7 +113,9 @@ def _pieces(spark: SparkSession, arguments: Namespace) -> int:
 def _backfill(spark: SparkSession, arguments: Namespace) -> int:
     """Write game performance for all months that earlier runs have not settled."""
     manifest, output = read_manifest(spark, arguments.manifest), arguments.output
-    settled = run_backfill(arguments.input, manifest, output, stop_after=arguments.stop_after)
+    settled = run_backfill(
+        arguments.input, manifest, output, arguments.months_per_step, arguments.stop_after
+    )
     progress = sorted(row for row in read_progress(spark, output).collect() if row.date in settled)
     _print_rows(progress)
     return _exit_status(progress)
@@ -124,6 +126,7 @@ def _watch(spark: SparkSession, arguments: Namespace) -> int:
     manifest = read_manifest(spark, arguments.manifest)
     job = ShardIngest(spark, arguments.output, arguments.input, manifest)
     job.start(job.arrivals(), arguments.every).awaitTermination()
+    _print_rows((row.file, "unlisted") for row in job.unlisted_files().toLocalIterator())
     return 0
 
 
@@ -136,7 +139,7 @@ def _stream(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def _update(spark: SparkSession, arguments: Namespace) -> int:
-    """Bring a stored table up to date with the new months and late records of a data folder."""
+    """Bring a stored table up to date with the loaded months and late records of a data folder."""
     usage, output = read_usage(spark, arguments.data), arguments.output
     if arguments.table == "catalog_history":
         CatalogHistory(spark, output).update(usage)
@@ -193,7 +196,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--results", nargs="+", choices=list(RESULTS), default=list(RESULTS))
     add(_load, *shard_job, "--months")
     add(_pieces, *shard_job, "--months")
-    add(_backfill, *shard_job).add_argument("--stop-after", type=int, metavar="MONTHS")
+    command = add(_backfill, *shard_job)
+    command.add_argument("--stop-after", type=int, metavar="MONTHS")
+    command.add_argument("--months-per-step", type=int, default=1, metavar="MONTHS")
     add(_watch, *shard_job, "--every")
 
     add(_stream, "--input", "--output", "--every").add_argument("name", choices=list(_STREAMS))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 from itertools import batched
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.files import FileSystem
-from playgauge.jobs.results import read_result, write_result
+from playgauge.jobs.results import write_result
 from playgauge.operators.performance import game_performance, panel_size
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
@@ -29,32 +30,42 @@ def run_backfill(
     input_folder: str,
     manifest: DataFrame,
     output_folder: str,
-    months_per_step: int = 12,
+    months_per_step: int = 1,
     stop_after: int | None = None,
+    steps_at_once: int = 4,
 ) -> Sequence[str]:
     """Settle the months that no earlier run has, in text order, and return them.
 
     A month is settled when it is refused or its files under ``perf/`` are complete. One that a
     stopped run left half-written is therefore written again. ``stop_after`` ends the run after
-    that many months, and ``months_per_step`` bounds the work that a failure can undo.
+    that many months.
+
+    A step loads ``months_per_step`` months and records them as soon as they are written. Several
+    steps share the cluster, and one that fails ends the run without undoing any other.
     """
     spark = manifest.sparkSession
     progress = _progress(spark, output_folder)
     pending = Months.of(manifest.join(progress.read(), "date", "left_anti")).labels
     if not pending:
         return ()
-    run_no = _register_run(spark, output_folder)
-    for months in batched(pending[:stop_after], months_per_step):
+    run_no, one_writer = _register_run(spark, output_folder), Lock()
+
+    def settle(months: Sequence[str]) -> None:
         with Scratch(spark, "backfill") as scratch:
             load = load_months(input_folder, manifest, months, scratch)
-            performance = game_performance(load.records)
+            performance = scratch.save(game_performance(load.records))
+            settled = _progress_rows(load, performance, run_no).collect()
             writes = [
                 partial(write_result, performance, output_folder, "perf", load.months),
                 partial(write_findings, load.report, load.dropped, output_folder),
             ]
-            run_together(spark, writes)
-            written = read_result(spark, output_folder, "perf").filter(F.col("date").isin(*months))
-            progress.append(_progress_rows(load, written, run_no))
+            # Jobs that write into one folder at once would clear each other's temporary files.
+            with one_writer:
+                run_together(spark, writes)
+                progress.append(local_table(spark, settled, PROGRESS_SCHEMA))
+
+    for steps in batched(batched(pending[:stop_after], months_per_step), steps_at_once):
+        run_together(spark, [partial(settle, months) for months in steps])
     return pending[:stop_after]
 
 
@@ -75,16 +86,16 @@ def _register_run(spark: SparkSession, output_folder: str) -> int:
     return run_no
 
 
-def _progress_rows(load: Load, written: DataFrame, run_no: int) -> DataFrame:
+def _progress_rows(load: Load, performance: DataFrame, run_no: int) -> DataFrame:
     done = F.col("status") == "loaded"
 
     def if_done(count: str) -> Column:
         return F.when(done, F.coalesce(count, F.lit(0)))
 
     return (
-        local_table(written.sparkSession, load.report, REPORT_SCHEMA)
+        local_table(performance.sparkSession, load.report, REPORT_SCHEMA)
         .join(panel_size(load.records), "date", "left")
-        .join(written.groupBy("date").count(), "date", "left")
+        .join(performance.groupBy("date").count(), "date", "left")
         .select(
             "date",
             F.when(done, "done").otherwise("refused").alias("status"),

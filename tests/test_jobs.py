@@ -1,11 +1,16 @@
 """What the jobs do when they are repeated, stopped or given bad arguments."""
 
+import gzip
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from playgauge.jobs import backfill, pieces, restatement, results
 from playgauge.jobs.catalog_history import CatalogHistory
+from playgauge.jobs.ingest import read_loaded_usage, run_load
 from playgauge.jobs.user_apps import UserAppTable
+from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.plans.months import Months
 from playgauge.schema import MANIFEST_SCHEMA
@@ -21,8 +26,10 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     file_states,
+    record,
     shard_line,
     stop_before_commit,
+    usage_table,
     write_shards,
 )
 
@@ -107,6 +114,25 @@ def test_backfill_resumes_and_replaces_a_half_written_month(spark, job, tmp_path
     assert file_states(output) == finished
 
 
+def test_a_failure_in_the_last_month_leaves_the_others_settled(spark, tmp_path):
+    months, output = [f"{month:02}" for month in range(1, 13)], tmp_path / "out"
+    entries = [(month, "last.gz" if month == "12" else "any", False, 0) for month in months]
+    folder = write_shards(tmp_path / "in", {"any": [shard_line("u1")]})
+    job = folder, local_table(spark, entries, MANIFEST_SCHEMA), str(output)
+    packed = gzip.compress("\n".join(shard_line(f"u{user}") for user in range(50_000)).encode())
+    # The file is cut short on purpose, well after its first line.
+    (tmp_path / "in/last.gz").write_bytes(packed[:-1000])
+
+    with pytest.raises(Exception, match="last.gz"):
+        backfill.run_backfill(*job)
+
+    assert Months.of(backfill.read_progress(spark, str(output))).labels == tuple(months[:11])
+    settled = file_states(output / "perf")
+    (tmp_path / "in/last.gz").write_bytes(packed)
+    assert backfill.run_backfill(*job) == ("12",)
+    assert file_states(output / "perf").items() > settled.items()
+
+
 def test_pieces_merge_exactly_without_the_shards(spark, job, tmp_path):
     output = str(tmp_path / "out")
     pieces.run_in_pieces(*job, months=["01", "03"], piece_of=lambda entry: entry.path)
@@ -144,6 +170,59 @@ def test_merges_may_be_stopped_split_reordered_and_repeated(spark, odd_data, tmp
     assert_matches_definition(table.read(), "merged_user_apps", odd_data)
 
 
+def update_tables(usage, late, folder):
+    """Update the three stored tables in a folder, and give the rows of each."""
+    history = CatalogHistory(usage.sparkSession, f"{folder}/history")
+    apps = UserAppTable(usage.sparkSession, f"{folder}/apps")
+    updates = [
+        partial(restatement.update_performance, usage, late, f"{folder}/performance"),
+        partial(history.update, usage),
+        partial(apps.update, usage, late),
+    ]
+    performance, _, _ = run_together(usage.sparkSession, updates)
+    return [table.collect() for table in (performance, history.read(), apps.read())]
+
+
+def test_updates_equal_fresh_builds_after_late_loads_and_reloads(spark, tmp_path):
+    def load(**apps_by_month):
+        shards = {
+            month: [f"u{user},{app},true,Puzzle,T201,1,#{app}" for user, app in enumerate(apps)]
+            for month, apps in apps_by_month.items()
+        }
+        entries = [(month, month, True, 0) for month in shards]
+        folder = write_shards(tmp_path / "in", {name: [HEADER, *shards[name]] for name in shards})
+        run_load(folder, local_table(spark, entries, MANIFEST_SCHEMA), str(tmp_path / "data"))
+        return read_loaded_usage(spark, str(tmp_path / "data"))
+
+    late, kept = usage_table(spark, [record("m3", "u9", "a")]), tmp_path / "kept"
+    update_tables(load(m0="z", m1="a", m3="a", m4="c"), late, kept)
+    untouched = file_states(kept / "performance/date=m0")
+
+    for step, months in enumerate([{"m2": "b"}, {"m1": "aa", "m3": "b", "m4": ""}]):
+        usage = load(**months)
+        updated = update_tables(usage, late, kept)
+        for rows, fresh in zip(updated, update_tables(usage, late, tmp_path / f"fresh-{step}")):
+            assert_same_rows(rows, fresh)
+
+    performance, history, _ = updated
+    assert [row.cover_num for row in performance if row.date == "m1"] == [2]
+    assert_same_rows(
+        [(row.pkgName, row.first_date, row.last_date) for row in history],
+        [("z", "m0", "m0"), ("a", "m1", "m1"), ("b", "m2", "m3")],
+    )
+    assert file_states(kept / "performance/date=m0") == untouched
+    finished = file_states(kept)
+    update_tables(usage, late, kept)
+    assert file_states(kept) == finished
+
+
+def test_a_changed_table_without_files_is_noticed(spark, tmp_path):
+    history = CatalogHistory(spark, str(tmp_path))
+    for package in ("old", "new"):
+        history.update(usage_table(spark, [record("m", "u1", package)]))
+    assert [row.pkgName for row in history.read().collect()] == ["new"]
+
+
 def test_history_merged_month_by_month_equals_the_whole(spark, odd_data, tmp_path):
     usage, history = read_usage(spark, odd_data), CatalogHistory(spark, str(tmp_path))
     months = Months.of(usage).labels

@@ -11,12 +11,12 @@ from playgauge.functions.statistics import uniform_lot
 from playgauge.functions.usage import any_active, is_game, known
 from playgauge.operators.audiences import game_rows, holdings
 from playgauge.operators.demand import category_members
-from playgauge.operators.performance import PERFORMANCE_COLUMNS
+from playgauge.operators.performance import PERFORMANCE_COLUMNS, with_month_totals
 from playgauge.operators.profiles import user_game_profile
 from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.months import Months
-from playgauge.plans.pairs import shared_users
+from playgauge.plans.pairs import pairs_within
 from playgauge.plans.ranking import top_rows
 from playgauge.plans.scratch import materialize
 from playgauge.schema import CATEGORY, GAME, LISTING, USER
@@ -36,7 +36,7 @@ def approx_game_performance(usage: DataFrame) -> DataFrame:
     )
     panel = usage.groupBy("date").agg(F.hll_sketch_estimate(_user_sketch()).alias("user_num"))
     return (
-        lookup(counts, panel, ["date"])
+        with_month_totals(counts, panel)
         .withColumn("cover_num", F.least("cover_num", "user_num"))
         .withColumn("active_num", F.when(known("active_num"), F.least("active_num", "cover_num")))
         .withColumn("mau", F.try_divide("active_num", "user_num"))
@@ -86,31 +86,25 @@ def approx_game_demand_quantiles(usage: DataFrame, accuracy: int = 1000) -> Data
 def approx_audience_overlap(
     usage: DataFrame, min_jaccard: float = 0.2, min_audience: int = 5, sketch_size: int = 256
 ) -> DataFrame:
-    """Pairs of games whose audiences overlap strongly, found from bottom-k sketches.
+    """Pairs of games whose audiences overlap strongly, found without counting every pair.
 
-    Each game is represented by its ``sketch_size`` users with the lowest hashes. All games use the
-    same hash, so overlapping audiences have overlapping sketches, and the search for pairs no
-    longer grows with the number of users. Audiences that fit in their sketch are compared exactly.
+    ``overlap_candidates`` picks likely pairs from the ``audience_sketches``, and only those are
+    scored. Audiences that fit in their sketch are compared exactly.
     """
-    held = holdings(usage).select("tdid", "pkgName", F.xxhash64("tdid").alias("lot"))
-    sizes = held.groupBy("pkgName").count().filter(F.col("count") >= min_audience)
-    sketches = materialize(
-        top_rows(held, ["pkgName"], ["lot", "tdid"], sketch_size).join(sizes, "pkgName"), "sketches"
-    )
+    sketches = materialize(audience_sketches(usage, min_audience, sketch_size), "sketches")
     # A sketch knows all of its game's users up to its horizon; a complete one has no horizon.
-    games = sketches.groupBy("pkgName", "count").agg(
-        F.struct(
-            (F.col("count") <= sketch_size).alias("complete"),
-            F.max("lot").alias("horizon"),
-            (F.col("count") / F.count("*")).alias("users_per_sample"),
-            F.col("count").alias("users"),
-        ).alias("sketch")
+    sketch = F.struct(
+        (F.col("users") == F.size("lots")).alias("complete"),
+        F.array_max("lots").alias("horizon"),
+        (F.col("users") / F.size("lots")).alias("users_per_sample"),
+        "users",
+        "lots",
     )
-    pairs = shared_users(sketches.select("tdid", "pkgName"))
+    pairs = overlap_candidates(sketches)
     for side in ("a", "b"):
-        details = games.select(F.col("pkgName").alias(f"pkg_{side}"), F.col("sketch").alias(side))
+        details = sketches.select(F.col("pkgName").alias(f"pkg_{side}"), sketch.alias(side))
         pairs = lookup(pairs, details, [f"pkg_{side}"])
-    scaled = F.col("both_num") * F.least("a", "b")["users_per_sample"]
+    scaled = F.size(F.array_intersect("a.lots", "b.lots")) * F.least("a", "b")["users_per_sample"]
     common = F.least(scaled, "a.users", "b.users")
     jaccard = common / (F.col("a.users") + F.col("b.users") - common)
     return pairs.select("pkg_a", "pkg_b", jaccard.alias("jaccard")).filter(
@@ -118,6 +112,40 @@ def approx_audience_overlap(
     )
 
 
+def audience_sketches(usage: DataFrame, min_audience: int, sketch_size: int) -> DataFrame:
+    """Each game's number of ``users`` and the lowest of their hashes (``lots``).
+
+    All games use the same hash, so overlapping audiences have overlapping sketches.
+    """
+    held = holdings(usage).select("pkgName", F.xxhash64("tdid").alias("lot"))
+    sizes = held.groupBy("pkgName").agg(F.count("*").alias("users"))
+    return (
+        top_rows(held, ["pkgName"], ["lot"], sketch_size)
+        .groupBy("pkgName")
+        .agg(F.collect_list("lot").alias("lots"))
+        .join(sizes.filter(F.col("users") >= min_audience), "pkgName")
+    )
+
+
+def overlap_candidates(sketches: DataFrame, bands: int = 128) -> DataFrame:
+    """The pairs of games that agree in a MinHash band.
+
+    A band shuffles the users anew, and a game's key is the first two of its own. An overlap of 0.3
+    gives a common key with a probability above 99.9%, or 98% if one sketch covers a far larger
+    audience. One common user never does, so an id that has nearly every game links none of them.
+    """
+    shuffled = F.transform("lots", lambda lot: F.xxhash64("band", lot))
+    keyed = materialize(
+        sketches.filter(F.size("lots") > 1)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select("pkgName", F.xxhash64(F.slice(F.sort_array(shuffled), 1, 2)).alias("key")),
+        "bands",
+    )
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
+    pairs = pairs_within(lookup(keyed, sizes, ["key"]), ["key"], "pkgName")
+    return pairs.distinct().toDF("pkg_a", "pkg_b")
+
+
 def approx_heavy_keys(usage: DataFrame, share: float = 0.01) -> DataFrame:
     """The user ids and packages that hold at least ``share`` of a month's rows.
 

@@ -65,7 +65,7 @@ def shared_users(
     """
     user = [*scope, "tdid"]
     games, followers = _split_off_anchors(holdings, scope)
-    pairs = _pairs_within(followers, user, "game", block_size).groupBy("a", "b").count()
+    pairs = pairs_within(followers, user, "game", block_size).groupBy("a", "b").count()
     for side in ("a", "b"):
         details = games.select(F.col("game").alias(side), F.struct("*").alias(f"game_{side}"))
         pairs = lookup(pairs, details, [side])
@@ -111,9 +111,10 @@ def _split_off_anchors(holdings: DataFrame, scope: Sequence[str]) -> tuple[DataF
     return games, followers.select(*user, "game", "size")
 
 
-def _pairs_within(
-    members: DataFrame, group: Sequence[str], item: str, block_size: int
+def pairs_within(
+    members: DataFrame, group: Sequence[str], item: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
+    """The pairs ``a < b`` of each group's items, tile by tile. Each needs its group's ``size``."""
     own, other = F.col("own"), F.col("other")
     tiled = _against_blocks(members.filter(F.col("size") > 1), item, "size", block_size).select(
         *group,

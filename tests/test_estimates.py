@@ -79,6 +79,21 @@ def test_audience_overlap(spark, data_dir):
     assert all(exact[pair] >= 0.1 and abs(exact[pair] - found[pair]) <= 0.1 for pair in found)
 
 
+def test_overlap_scores_few_of_the_pairs_that_share_users(spark, large_data):
+    overlaps = defined("audience_overlaps", large_data).filter("pkg_a < pkg_b")
+    sharing = overlaps.filter("least(a_num, b_num) >= 5 AND both_num >= 2").fetchall()
+    exact = {row[:2]: row[-1] for row in sharing}
+    usage = read_usage(spark, large_data)
+
+    scored = estimates.overlap_candidates(estimates.audience_sketches(usage, 5, 256)).count()
+    found = {row[:2]: row[2] for row in estimates.approx_audience_overlap(usage).collect()}
+
+    strong = {pair for pair, jaccard in exact.items() if jaccard >= 0.3}
+    assert len(strong & found.keys()) >= 0.95 * len(strong) > 0
+    assert all(exact[pair] >= 0.1 and abs(exact[pair] - found[pair]) <= 0.1 for pair in found)
+    assert scored < len(exact) / 3
+
+
 def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
     spans = {"a": (0, 6000), "b": (2000, 8000), "c": (7500, 9000), "d": (7500, 8000), "e": (0, 20)}
     records = [record("m", f"u{user}", game) for game in spans for user in range(*spans[game])]
@@ -131,3 +146,16 @@ def test_bootstrap_errors(spark, data_dir):
             theory = np.sqrt(np.array([second, fourth - second**2]) / len(values))
             near_theory.append(row[5:] == pytest.approx(theory, rel=0.25))
     assert sum(near_theory) >= 0.95 * len(near_theory)
+
+
+def test_bootstrap_errors_of_a_large_category_match_theory(spark):
+    app_counts = [1 + user % 7 for user in range(350)]
+    records = [
+        record("m", f"u{user}", f"app{app}", code="T101" if app else "T201")
+        for user, count in enumerate(app_counts)
+        for app in range(count)
+    ]
+    (row,) = estimates.demand_bootstrap_errors(usage_table(spark, records)).collect()
+    ratios = 1 / np.array(app_counts)
+    theory = np.sqrt([ratios.var() / 350, np.square(ratios - ratios.mean()).var() / 350])
+    assert row[5:] == pytest.approx(theory, rel=0.2)

@@ -20,6 +20,7 @@ from playgauge.plans.joins import lookup
 from playgauge.plans.months import Months
 from playgauge.plans.ranking import rank_all, top_rows
 from playgauge.plans.scratch import Scratch
+from playgauge.session import shuffle_partitions
 
 # The chart of all games. No game category has this code.
 _OVERALL = ""
@@ -78,11 +79,14 @@ class Recommender:
         """Each user's best games among those that they have never had."""
         # However the user's own games lie in a chart, this depth holds enough others.
         depth = F.col("game_num") + places
-        first = F.col("first_rank")
-        readings = self.tastes.withColumn(
-            "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
-        ).withColumn(
-            "rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth)))
+        first, tasks = F.col("first_rank"), shuffle_partitions(self.tastes.sparkSession)
+        stretches = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))
+        ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
+        readings = (
+            self.tastes.withColumn("first_rank", F.explode(stretches))
+            # An id that has nearly every game reads a chart in stretches on many tasks.
+            .repartition(tasks, "tdid", "chart", "first_rank")
+            .withColumn("rank", F.explode(ranks))
         )
         scores = (
             lookup(readings, self.charts, ["chart", "rank"])

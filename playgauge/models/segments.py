@@ -19,7 +19,8 @@ from playgauge.plans.least_squares import RANK_TOLERANCE, column_scales, triangu
 from playgauge.plans.scratch import Scratch
 
 _MODEL_SCHEMA = "means array<double>, scales array<double>, centres array<array<double>>"
-_MAX_ITERATIONS = 100
+# A trial fit gets this far. The best of the trials then goes on until it has settled.
+_TRIAL_STEPS = 100
 
 
 def complete_features(usage: DataFrame) -> DataFrame:
@@ -108,22 +109,24 @@ class Segmentation:
         return F.array(*((x - mean) / scale for x, mean, scale in scaling))
 
     def _settled(self, profiles: DataFrame, segments: int) -> Segmentation:
-        """Make each centre the mean of its users, and refill any segment that came out empty."""
+        """Make each centre the mean of its users, and refill any segment that came out empty.
+
+        Every step that changes a centre lowers the total squared distance, so this comes to an end.
+        """
         model, users = self, F.col("count")
         mean = F.array(
             *(F.sum(self._point()[axis] * users) / F.sum(users) for axis in range(len(FEATURES)))
         )
         outlier = F.max(F.struct("distance", self._point()))
-        for _ in range(_MAX_ITERATIONS):
+        while True:
             found = sorted(model.assign(profiles).groupBy("segment").agg(mean, outlier).collect())
             centres = [centre for _, centre, _ in found]
             distance, farthest = max(row[2] for row in found)
             if len(centres) < segments and distance > RANK_TOLERANCE:
                 centres.append(farthest)
             if len(centres) == len(model.centres) and np.allclose(centres, model.centres, rtol=0):
-                break
+                return model
             model = replace(model, centres=centres)
-        return model
 
 
 def _inputs() -> list[Column]:
@@ -133,7 +136,7 @@ def _inputs() -> list[Column]:
 def _k_means(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
     # The block solver fails when there are fewer distinct points than centres.
     fitted = KMeans(
-        k=segments, weightCol="count", seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-10, solver="row"
+        k=segments, weightCol="count", seed=seed, maxIter=_TRIAL_STEPS, tol=1e-10, solver="row"
     ).fit(points)
     centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     return fitted.summary.trainingCost, centres

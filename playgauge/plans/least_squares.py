@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Variation below this share of a column's size is rounding noise.
 RANK_TOLERANCE = 1e-10
 
+_FOLD_SCHEMA = "r array<double>, row_count bigint"
+_MERGING_TASKS = 8
+
 
 class Factor(NamedTuple):
     """The square matrix ``r`` with ``r.T @ r == table.T @ table``, and the rows of the table."""
@@ -27,20 +30,26 @@ class Factor(NamedTuple):
 
 
 def triangular_factor(table: DataFrame, columns: Sequence[Column | str]) -> Factor:
-    """Factor non-null numeric columns. Each task folds its rows into one small square matrix."""
+    """Factor non-null numeric columns.
+
+    Each task folds its rows into one small square matrix, and a fixed number of tasks fold those,
+    so what is collected does not grow with the table.
+    """
     width = len(columns)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         r, row_count = np.zeros((width, width)), 0
         for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
+            block = batch["r"].flatten().to_numpy().reshape(-1, width)
             r = np.linalg.qr(np.vstack([r, block]), mode="r")
-            row_count += batch.num_rows
+            row_count += int(batch["row_count"].to_numpy().sum())
         yield pa.RecordBatch.from_pydict({"r": [r.ravel()], "row_count": [row_count]})
 
     named = table.select(*columns).toDF(*(f"x{index}" for index in range(width)))
-    numbers = named.select(*(F.col(name).cast("double") for name in named.columns))
-    parts = numbers.mapInArrow(fold, "r array<double>, row_count bigint").collect()
+    row = F.array(*(F.col(name).cast("double") for name in named.columns))
+    rows = named.select(row.alias("r"), F.lit(1).alias("row_count"))
+    per_task = rows.mapInArrow(fold, _FOLD_SCHEMA)
+    parts = per_task.repartition(_MERGING_TASKS).mapInArrow(fold, _FOLD_SCHEMA).collect()
     blocks = [np.zeros((width, width)), *(np.reshape(part.r, (width, width)) for part in parts)]
     return Factor(np.linalg.qr(np.vstack(blocks), mode="r"), sum(part.row_count for part in parts))
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playgauge.operators import baskets, demand, performance, profiles, retention
+from playgauge.operators import baskets, demand, market, overlap, performance, profiles, retention
 from playgauge.sources.tables import read_usage
 from tests.support import (
     assert_matches_definition,
@@ -46,6 +46,43 @@ def test_category_shares_add_up_to_one(usage):
     assert totals and totals == pytest.approx([1] * len(totals))
 
 
+def test_users_are_conserved_from_month_to_month(usage):
+    before = 0
+    for row in sorted(retention.panel_turnover(usage).collect()):
+        assert row.new_num + row.retained_num + row.returned_num == row.user_num
+        assert row.retained_num + row.lost_num == before
+        before = row.user_num
+
+
+def test_flows_add_up_to_audiences(usage):
+    flows = retention.game_user_flows(usage).collect()
+    sizes = {row[:2]: row.cover_num for row in retention.rolling_game_reach(usage, 1).collect()}
+    assert flows
+    for row in flows:
+        assert row.kept_num + row.installed_num + row.joined_num == sizes.get(row[:2], 0)
+
+
+def test_cohorts_only_shrink(usage):
+    cohorts = retention.game_retention_cohorts(usage).collect()
+    assert cohorts
+    for row in cohorts:
+        assert row.active_num <= row.cover_num <= row.present_num <= row.cohort_num
+        assert row.age > 0 or row.cover_num == row.cohort_num
+
+
+def test_concentration_stays_within_its_bounds(usage):
+    categories = market.category_concentration(usage).collect()
+    assert categories
+    for row in categories:
+        assert 1 / row.active_games - 1e-12 <= row.hhi <= row.top4_share <= 1
+        assert 0 <= row.gini <= 1 - 1 / row.active_games
+
+
+def test_category_overlap_is_symmetric(usage):
+    counts = {row[:3]: row[3:5] for row in overlap.category_overlap(usage).collect()}
+    assert counts and all(counts[date, b, a] == both for (date, a, b), both in counts.items())
+
+
 def test_removing_repeats_twice_changes_nothing(usage):
     once = profiles.dedup_keep_first(usage)
     assert_same_rows(profiles.dedup_keep_first(once), once)

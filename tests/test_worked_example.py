@@ -41,18 +41,84 @@ def single_user(key, *means):
     return statistics(key, *(value for mean in means for value in (mean, None)))
 
 
-@pytest.mark.parametrize(
-    ("operator", "row_count"),
-    [
-        (audiences.game_catalog, 10),
-        (audiences.category_audience, 10),
-        (audiences.game_activity, 13),
-        (audiences.game_audience, 12),
-        (profiles.user_category_share, 6),
-    ],
-)
-def test_row_counts(usage, operator, row_count):
-    assert operator(usage).count() == row_count
+def test_catalog(usage):
+    assert_same_rows(
+        audiences.game_catalog(usage).drop("date"),
+        [
+            ("Puzzle", "T201", "g.alpha", "hA"),
+            ("Puzzle", "T201", "g.delta", "hD"),
+            ("Puzzle", "T201", "g.zeta", "hZ"),
+            ("Action", "T202", "g.alpha", "hA"),
+            ("Action", "T202", "g.alpha2", "hA"),
+            ("Action", "T202", "g.beta", "hB"),
+            ("Action", "T202", "g.beta", None),
+            ("Card", "T203", "g.gamma", "hG"),
+            ("Board", "T204", "g.omega", "hO"),
+            ("Other", "XT29", "g.omega", "hO"),
+        ],
+    )
+
+
+def test_category_audience(usage):
+    users = {
+        "T201": ["u1", "u2", "u6", None],
+        "T202": ["u1", "u2", "u5"],
+        "T203": ["u4"],
+        "T204": ["u6"],
+        "XT29": ["u6"],
+    }
+    expected = [(code, user) for code in users for user in users[code]]
+    assert_same_rows(audiences.category_audience(usage).drop("date"), expected)
+
+
+def test_game_activity(usage):
+    assert_same_rows(
+        audiences.game_activity(usage).drop("date"),
+        [
+            ("g.alpha", "u1", "T201", True),
+            ("g.alpha", "u1", "T202", True),
+            ("g.alpha", "u2", "T201", False),
+            ("g.alpha", "u2", "T201", True),
+            ("g.alpha2", "u2", "T202", False),
+            ("g.beta", "u1", "T202", False),
+            ("g.beta", "u5", "T202", None),
+            ("g.delta", None, "T201", True),
+            ("g.gamma", "u4", "T203", True),
+            ("g.omega", "u6", "T204", True),
+            ("g.omega", "u6", "XT29", True),
+            ("g.zeta", "u1", "T201", True),
+            (None, "u6", "T201", True),
+        ],
+    )
+
+
+def test_game_audience_has_a_user_once_per_code(usage):
+    users = {
+        "g.alpha": ["u1", "u1", "u2"],
+        "g.alpha2": ["u2"],
+        "g.beta": ["u1", "u5"],
+        "g.delta": [None],
+        "g.gamma": ["u4"],
+        "g.omega": ["u6", "u6"],
+        "g.zeta": ["u1"],
+        None: ["u6"],
+    }
+    expected = [(game, user) for game in users for user in users[game]]
+    assert_same_rows(audiences.game_audience(usage).drop("date"), expected)
+
+
+def test_category_shares(usage):
+    assert_same_rows(
+        profiles.user_category_share(usage).drop("date"),
+        [
+            ("u1", 2, 3, "T201", 2, 2 / 3),
+            ("u1", 2, 3, "T202", 1, 1 / 3),
+            ("u2", 1, 1, "T201", 1, 1.0),
+            ("u5", 1, 0, "T202", 0, None),
+            ("u6", 2, 2, "T201", 1, 1 / 2),
+            ("u6", 2, 2, "XT29", 1, 1 / 2),
+        ],
+    )
 
 
 def test_app_profiles(usage):

@@ -20,6 +20,8 @@ _LISTS = {"ul", "ol", "dl", "blockquote", "figure"}
 _DECLARED = {"article", "main"}
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
+# The container of the title gets this much more from its own paragraphs.
+_TITLE_SHARE = 2
 _SIBLING_SHARE = 0.2
 _COMMAS = ",，、،"
 _SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)]?$""")
@@ -42,11 +44,13 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     _measure(elements, blocks)
-    scores = _scores(elements, blocks)
+    scores = _scores(elements, blocks, _ANCESTOR_SHARES)
     best = max(elements, key=scores.get)
     top = _widen(best)
 
-    kept = {top, *_related_siblings(elements, scores, top, scores[best])}
+    # Only a run of paragraphs speaks for a sibling. Comments and teasers are wrapped one by one.
+    run_scores = _scores(elements, blocks, _ANCESTOR_SHARES[:1])
+    kept = {top, *_related_siblings(elements, run_scores, top, scores[best])}
     for element in elements:
         if element.parent in kept and not _is_link_list(element):
             kept.add(element)
@@ -79,13 +83,19 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if block.owner not in dropped]
 
 
-def _scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+def _scores(
+    elements: list[Element], blocks: list[Block], shares: tuple[float, ...]
+) -> dict[Element, float]:
     points = dict.fromkeys(elements, 0.0)
+    titled = {_container(block) for block in blocks if block.owner.tag == "h1"}
     for block in blocks:
         size, commas = len(block.text), sum(map(block.text.count, _COMMAS))
         earned = (1 + commas + min(size / 100, 3)) * min(size / 25, 1)
-        for share, ancestor in zip(_ANCESTOR_SHARES, _container(block).lineage()):
+        container = _container(block)
+        for share, ancestor in zip(shares, container.lineage()):
             points[ancestor] += share * earned
+        if container in titled:
+            points[container] += _TITLE_SHARE * earned
 
     def score(element: Element, earned: float) -> float:
         return (earned + _CONTENT_BONUS * element.favoured) * (1 - element.link_density)

@@ -40,10 +40,11 @@ _MUTED_ROLES = frozenset(
 )
 # Words in a class or id that speak against an element, and for it.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion foot footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -175,7 +176,10 @@ class _PageParser(HTMLParser):
             self.end_block()
 
     def _is_headline(self, element: Element) -> bool:
-        return element.tag in HEADINGS and self._open["article"] + self._open["main"] > 0
+        return element.tag in HEADINGS and self._in_article()
+
+    def _in_article(self) -> bool:
+        return self._open["article"] + self._open["main"] > 0
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row part paragraphs."""
@@ -190,7 +194,9 @@ class _PageParser(HTMLParser):
         # These are named after their layout, their wording or a syntax, not after their purpose.
         if tag in ("html", "body", "main") or tag in HEADINGS or self._open["pre"]:
             names.clear()
-        suspect = tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
+        is_header = tag == "header" or ("header" in names and self._in_article())
+        heads_page = "header" in names and not is_header
+        suspect = tag == "form" or heads_page or not names.isdisjoint(_FURNITURE_WORDS)
         muted = (
             tag in _MUTED_TAGS
             or role in _MUTED_ROLES
@@ -206,5 +212,5 @@ class _PageParser(HTMLParser):
             element = Element(tag, outer.element, style, suspect, favoured, is_main)
             self.elements.append(element)
         is_link = tag == "a" and "href" in attributes
-        in_header = outer.in_header or "header" in (tag, attributes.get("id"), *style.split())
+        in_header = outer.in_header or is_header
         return _OpenTag(tag, element, outer.muted or muted, outer.in_link or is_link, in_header)

@@ -117,7 +117,7 @@ def test_texts_and_items_that_only_repeat_one_word():
 def test_documents_go_at_ten_words_and_others_stay_unchanged(spark):
     item = prose(0, 40).split()
     quotes = [item[:9], item[9:18], [], item[5:15], item]
-    texts = [(number, f"{prose(number + 1)} x {' '.join(each)}") for number, each in enumerate(quotes)]
+    texts = [(seed, " ".join([prose(seed), "x", *quote])) for seed, quote in enumerate(quotes, 1)]
     docs = with_clashes(texts_table(spark, [(None, None), *texts]))
     kept = decontamination.drop_contaminated(docs, benchmark_table(spark, [(1, " ".join(item))]))
     assert kept.dtypes == docs.dtypes

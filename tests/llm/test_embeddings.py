@@ -14,12 +14,15 @@ SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 
 def all_cosines(rows, threshold=0.98):
-    def unit(vector):
+    def normalised(vector):
         vector = np.array(vector or [], float)
         return vector / math.hypot(*vector) if np.isfinite(vector).all() and vector.any() else None
 
-    units = [unit(vector) for _, vector, _ in rows]
-    kinds = [None if u is None or row[2] is None else (row[2], len(u)) for row, u in zip(rows, units)]
+    units = [normalised(vector) for _, vector, _ in rows]
+    kinds = [
+        None if unit is None or label is None else (label, len(unit))
+        for (_, _, label), unit in zip(rows, units)
+    ]
 
     def are_linked(a, b):
         return kinds[a] is not None and kinds[a] == kinds[b] and units[a] @ units[b] >= threshold

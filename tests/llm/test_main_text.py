@@ -18,7 +18,8 @@ SECOND = "Fishing, salt and timber kept the town alive, though never again as ri
 ARTICLE = f"<h1>Harbour</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 TEXT = f"Harbour\n{FIRST}\nShort.\n{SECOND}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(30)) + "</ul>"
-CHATTER = "<p>Well, I, for one, think, after all, that this is, frankly, quite wrong, sorry.</p>" * 9
+CHATTER = "<p>Well, I, for one, think, after all, that this is, frankly, wrong, sorry.</p>" * 9
+TAGS = r"</?(p|a|b|br|li|td|tr|h1|div|nav|svg|form|article|script)/?>"
 
 FURNITURE = [
     f"<nav>{MENU}</nav>",
@@ -63,6 +64,13 @@ def test_layouts(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("comment_count", [1, 3, 12])
+def test_unmarked_comments_and_a_header_by_class_are_dropped(comment_count):
+    comment = "<div><b>Reader</b><p>I was there last year, and it rained every day.</p></div>"
+    header = '<div class="site-header"><h1>The Daily Paper</h1></div>'
+    assert main_text(f"{header}<div>{ARTICLE}</div><div>{comment * comment_count}</div>") == TEXT
+
+
 def test_commas_earn_points_and_links_cost_them():
     plain, listed = "word " * 18, "word, " * 15
     assert main_text(f"<div><p>{plain}</div><div><p>{listed}</div>{MENU}") == listed.strip()
@@ -90,14 +98,10 @@ def test_a_very_long_article_is_kept_whole():
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(
-        st.from_regex(r"</?(p|a|b|br|li|td|tr|h1|div|nav|svg|form|article|script)/?>", fullmatch=True)
-        | st.text("<>&#![]-/='\" \nax1", max_size=6)
-    )
-)
+@given(st.lists(st.from_regex(TAGS, fullmatch=True) | st.text("<>&#![]-/='\" \nax1", max_size=6)))
 def test_any_markup_gives_trimmed_lines(parts):
-    assert all(line == " ".join(line.split()) != "" for line in main_text("".join(parts)).splitlines())
+    lines = main_text("".join(parts)).splitlines()
+    assert all(line == " ".join(line.split()) != "" for line in lines)
 
 
 def test_generated_pages_give_exactly_their_articles(spark, medium_data):

@@ -70,7 +70,8 @@ def test_all_tokens_are_packed_tightly(spark, corpus):
 def test_pools_waste_little_and_ignore_partitioning(spark):
     generator = random.Random(0)
     rows = [(doc_id, 0, generator.randint(1, 70), "old", "old") for doc_id in range(3000)]
-    pieces = local_table(spark, rows, "doc_id int, piece int, length int, offset string, row string")
+    schema = "doc_id int, piece int, length int, offset string, row string"
+    pieces = local_table(spark, rows, schema)
     packed = packing.pack_pieces(pieces, 100, pool_size=500).collect()
     assert spare_sequences(packed, 100) <= 0.01 * len(rows)
     assert {row.row for row in packed} == {"old"}

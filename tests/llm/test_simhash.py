@@ -61,7 +61,8 @@ def test_unrelated_fingerprints_rarely_share_a_key():
 
 
 @pytest.mark.parametrize(
-    ("limit", "crowd_size", "task_links"), [(2, 1000, 10**6), (2, 1, 10**6), (3, 4, 20), (1, 1, 10**6)]
+    ("limit", "crowd_size", "task_links"),
+    [(2, 1000, 10**6), (2, 1, 10**6), (3, 4, 20), (1, 1, 10**6)],
 )
 def test_a_dense_cloud_and_a_chain_on_every_path(
     spark, scratch, monkeypatch, limit, crowd_size, task_links
@@ -78,7 +79,8 @@ def test_a_dense_cloud_and_a_chain_on_every_path(
     links = scratch.save(simhash.close_fingerprints(nodes, limit, scratch))
 
     assert all(distance(*link) <= limit for link in links.collect())
-    groups = link_all_pairs(range(len(prints)), lambda a, b: distance(prints[a], prints[b]) <= limit)
+    ids = range(len(prints))
+    groups = link_all_pairs(ids, lambda a, b: distance(prints[a], prints[b]) <= limit)
     assert_same_rows(
         components.with_component_ids(nodes, links, scratch).drop("node"),
         [(place, group) for place, (_, group) in enumerate(groups)],

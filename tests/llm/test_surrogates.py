@@ -33,8 +33,8 @@ TEXTS = {
     "story": "Maria Lopez met Dr. John F. O'Neil. Later, Maria wrote to O'Neil about Lopezville.",
     "sequel": "Mrs. Lopez and Peter Lopez-Ruiz left.",
     "foreign": "Ольга Иванова и Иван Петров, Ελένη Παππά και Νίκος Παππάς",
-    "harmless": "On 2024-05-17 at 12:30:45, v1.2.3.4.5 of a::b cost 4111111111111112 or 999.1.1.1 @ "
-    "3.14159265358979 in New York. Maria left.",
+    "harmless": "On 2024-05-17 at 12:30:45, v1.2.3.4.5 of a::b cost 4111111111111112 or 999.1.1.1 "
+    "@ 3.14159265358979 in New York. Maria left.",
     "long": f"{prose(0, 50_000)} 198.51.100.7",
 }
 
@@ -91,7 +91,8 @@ def test_look_alikes_stay(replaced):
 def test_names_keep_gender_and_coreference(replaced):
     story = r"(\w+) (\w+) met Dr\. (\w+) F\. (\w+)\. Later, \1 wrote to \4 about Lopezville\."
     maria, lopez, john, neil = re.fullmatch(story, replaced["story"]).groups()
-    peter, ruiz = re.fullmatch(rf"Mrs\. {lopez} and (\w+) (\w+) left\.", replaced["sequel"]).groups()
+    sequel = rf"Mrs\. {lopez} and (\w+) (\w+) left\."
+    peter, ruiz = re.fullmatch(sequel, replaced["sequel"]).groups()
     assert maria in set(GIVEN_NAMES["Latin", "female"]) - {"Maria"}
     assert {john, peter} <= set(GIVEN_NAMES["Latin", "male"])
     assert len({john, "John", lopez, "Lopez", neil, ruiz}) == 6 and john != peter != "Peter"
@@ -131,13 +132,15 @@ def test_the_query_changes_personal_data_and_nothing_else(spark, corpus, capsys)
     personal = re.compile(r"[\w.]+@[\w.]*\w|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+|\b\d{16}\b")
 
     def outline(row):
-        return tuple({**row.asDict(), "text": personal.sub("#", row.text or ""), "n_chars": 0}.values())
+        masked = {"text": personal.sub("#", row.text or ""), "n_chars": 0}
+        return tuple((row.asDict() | masked).values())
 
     def values(rows):
         found = {value.lower() for row in rows for value in personal.findall(row.text or "")}
         return {value for value in found if not value.isdigit() or passes_luhn(value)}
 
-    docs, result = read_table(spark, corpus, "documents"), queries.surrogate_documents(spark, corpus)
+    docs = read_table(spark, corpus, "documents")
+    result = queries.surrogate_documents(spark, corpus)
     old, new = docs.collect(), result.collect()
     assert result.dtypes == docs.dtypes
     assert_same_rows(map(outline, new), map(outline, old))

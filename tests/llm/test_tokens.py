@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from playgauge.llm import tokens
 from tests.llm.support import library_ids, odd_texts, prose, vocabulary_path
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　ab1.'é日😀<|", "  ", "'s", "'re", "the", "<|endoftext|>"]
+WHITE_SPACE = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*WHITE_SPACE, *"ab1.'é日😀<|", "  ", "'s", "'re", "the", "<|endoftext|>"]
 
 
 def new_encoder(name="byte_bpe_50k.json"):

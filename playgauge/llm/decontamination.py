@@ -80,7 +80,7 @@ def find_contamination(
     block = next(blocks)
     for following in blocks:
         searched = rows.select(digest, _search(spark, block, window).alias("found"))
-        earlier.append(materialize(searched, "hits").filter(F.size("found.spans") > 0))
+        earlier.append(materialize(searched.filter(F.size("found.spans") > 0), "hits"))
         block = following
     rows = rows.select("row", digest, F.array(_search(spark, block, window)).alias("found"))
     if earlier:

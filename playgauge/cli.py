@@ -21,6 +21,7 @@ from playgauge.jobs.pieces import run_in_pieces
 from playgauge.jobs.restatement import update_performance
 from playgauge.jobs.results import RESULTS, result_shapes, run_results
 from playgauge.jobs.user_apps import UserAppTable
+from playgauge.plans.scratch import passing_results
 from playgauge.schema import LATE_USAGE_SCHEMA, USAGE_SCHEMA
 from playgauge.session import build_session
 from playgauge.sources.delivery import inspect_shards
@@ -152,11 +153,12 @@ def _update(spark: SparkSession, arguments: Namespace) -> int:
 
 def _query(spark: SparkSession, arguments: Namespace) -> int:
     """Run a named query on the tables of a data folder."""
-    result = find_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    with passing_results(spark):
+        result = find_queries()[arguments.name](spark, arguments.data)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
     return 0
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,10 +19,11 @@ _STORAGE_THREADS = 8
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at the same time, so that one's last tasks do not idle the cluster.
 
-    They inherit the caller's job group and tags, and are cancelled with them.
+    They inherit the caller's context, job group and tags, and are cancelled with them.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
 
 

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.files import FileSystem, escape_glob
 
+_result_scratch: ContextVar[Scratch | None] = ContextVar("result_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,9 +37,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a table that stays, because a returned result reads it."""
+    if scratch := _result_scratch.get():
+        return scratch.save(rows)
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """For a block that uses up its results: what it has had to ``materialize`` is then removed."""
+    with Scratch(spark, "results") as scratch:
+        token = _result_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _result_scratch.reset(token)
+
+
 class Scratch:
     """A new folder for what is needed only inside one ``with`` block, and removed after it."""
 

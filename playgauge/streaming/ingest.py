@@ -43,9 +43,9 @@ class ShardIngest(StreamingJob):
     """Appends the records of each listed shard exactly once to ``usage/``, split by date.
 
     Each file must be moved into the landing folder whole, but files and the parts of a shard may
-    come in any order. A file that is not listed waits in ``unlisted_files`` until the job is started
-    with a manifest that lists it. Unlike in a batch load, an unacceptable shard costs only its own
-    records: its lines go to ``quarantine/``, as do malformed lines.
+    come in any order. A file that is not listed waits in ``unlisted_files`` until the job is
+    started with a manifest that lists it. Unlike in a batch load, an unacceptable shard costs only
+    its own records: its lines go to ``quarantine/``, as do malformed lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing: str, manifest: DataFrame) -> None:
@@ -93,8 +93,11 @@ class ShardIngest(StreamingJob):
             F.asc_nulls_last("listed"), "order", *_SLOT, "part"
         )
         shift = F.sum("record_num").over(input_order) - F.col("record_num") - F.col("before")
-        parts = self._taken().join(listed, _SLOT, "left")
-        parts = parts.select("usage_revision", "file_id", shift).toDF("revision", "file_id", "shift")
+        parts = (
+            self._taken()
+            .join(listed, _SLOT, "left")
+            .select(F.col("usage_revision").alias("revision"), "file_id", shift.alias("shift"))
+        )
         return (
             self._usage.read()
             .join(broadcast_if_small(parts, self._ledger.read().count()), ["revision", "file_id"])
@@ -141,7 +144,8 @@ class ShardIngest(StreamingJob):
 
     def _taken(self) -> DataFrame:
         """The ledger's latest row for each entry and file."""
-        return first_rows(self._ledger.read(), [*_SLOT, "file"], F.desc("revision")).drop("revision")
+        latest = first_rows(self._ledger.read(), [*_SLOT, "file"], F.desc("revision"))
+        return latest.drop("revision")
 
     def _take_in(self, arrived: DataFrame) -> None:
         if shards := self._outstanding(arrived):

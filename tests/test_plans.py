@@ -16,13 +16,14 @@ from playgauge.operators.profiles import row_order_sensitivity
 from playgauge.operators.quality import usage_quality_report
 from playgauge.plans import heavy_ids, months
 from playgauge.plans.components import connected_components
+from playgauge.plans.concurrency import run_together
 from playgauge.plans.fixed_point import steady_flow
 from playgauge.plans.histograms import histogram, quantile, wide_histogram
 from playgauge.plans.joins import local_table
 from playgauge.plans.least_squares import triangular_factor
 from playgauge.plans.pairs import link_sides, shared_users
 from playgauge.plans.ranking import close_gaps, rank_all
-from playgauge.plans.scratch import Scratch, materialize, shared_folder
+from playgauge.plans.scratch import Scratch, materialize, passing_results, shared_folder
 from playgauge.sources.tables import read_usage
 from tests.support import assert_matches_definition, assert_same_rows
 
@@ -150,10 +151,19 @@ def test_a_calendar_may_have_any_number_of_labels(spark):
     assert months.Months.of(labels).labels == tuple(sorted(map(str, range(20_000))))
 
 
-def test_scratch_removes_its_own_tables_and_no_others(spark):
-    def first_file(table):
-        return Path(urlsplit(table.inputFiles()[0]).path)
+def first_file(table):
+    return Path(urlsplit(table.inputFiles()[0]).path)
+
+
+def test_passing_results_are_removed_whichever_thread_made_them(spark):
+    with passing_results(spark):
+        (table,) = run_together(spark, [lambda: materialize(spark.range(3), "test")])
+        assert table.count() == 3
+    assert not first_file(table).exists()
+    assert first_file(materialize(spark.range(3), "test")).exists()
 
+
+def test_scratch_removes_its_own_tables_and_no_others(spark):
     with Scratch(spark, "test") as scratch:
         passing = first_file(scratch.save(spark.range(3)))
         lasting = first_file(materialize(spark.range(3), "test"))

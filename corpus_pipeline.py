@@ -21,7 +21,7 @@ from playgauge.llm.quality import document_statistics, fit_quality_model, keep_g
 from playgauge.llm.settings import read_table, surrogate_key, training_labels
 from playgauge.llm.simhash import drop_near_duplicates
 from playgauge.llm.surrogates import replace_personal_data
-from playgauge.plans.scratch import new_folder
+from playgauge.plans.scratch import new_folder, passing_results
 from playgauge.session import build_session
 
 
@@ -73,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         folder = f"{output}/{name}"
         if not storage.exists(folder):
             attempt = f"{output}/_{name}-{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(attempt)
+            with passing_results(spark):
+                stage(spark, docs, sf_dir).write.parquet(attempt)
             storage.move(attempt, folder)
         docs = spark.read.parquet(escape_glob(folder))
     return docs

@@ -21,12 +21,20 @@ import playgauge
 from playgauge.files import FileSystem
 from playgauge.plans.scratch import new_folder
 
-_RESULT_BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors of the session."""
+    """Make the library importable on all present and future executors of the session.
+
+    Unless the session has its own limit, this also bounds the bytes of the batches that tasks get.
+    Each batch is held several times over outside the heap, and ten thousand texts can be large.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(playgauge.__file__).parent, io.BytesIO()
@@ -72,10 +80,12 @@ def map_to_rows(
         for row in function(batches):
             rows.append(row)
             size += sum(map(sys.getsizeof, row))
-            if size >= _RESULT_BATCH_BYTES:
+            if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                 rows, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        # The worker lives on for other tasks, and Arrow would keep what this one has freed.
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(apply, schema)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from playgauge.functions.usage import is_game, known
 from playgauge.operators.demand import category_demand
 from playgauge.operators.profiles import gamer_profiles
-from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.scratch import materialize
 
 # Rates are measured as if every id had this many more ordinary apps, so that an id with three
@@ -69,7 +68,7 @@ def _device_profiles(usage: DataFrame) -> DataFrame:
     presence = records.groupBy("tdid").agg(
         F.count_distinct("date").alias("month_num"), F.count("*").alias("row_num")
     )
-    apps = per_user(records.filter(known("pkgName")), _count_apps)
+    apps = _count_apps(records.filter(known("pkgName")))
     return presence.join(apps, "tdid", "left").fillna(0)
 
 

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import leading
 from playgauge.functions.usage import category_key, is_game, is_game_key, known
-from playgauge.operators.audiences import game_rows
 from playgauge.plans.grouping import aggregate_by, window_by
-from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.ranking import first_rows
 from playgauge.schema import USER
 
@@ -48,7 +46,8 @@ def profile_records(records: DataFrame) -> DataFrame:
     counts = (count.alias(name) for name, count in _count_features(F.lit(True)).items())
     entry = F.when(is_game_key() & F.col("leads"), F.struct("category", "hash_num"))
     game_mix = F.map_from_entries(F.collect_list(entry)).alias("game_mix")
-    return aggregate_by(tallies, USER, *counts, game_mix)
+    # A user has one tally per category, so combining them before the shuffle would save nothing.
+    return aggregate_by(tallies.repartition(*USER), USER, *counts, game_mix)
 
 
 def user_profiles(usage: DataFrame) -> DataFrame:
@@ -169,16 +168,13 @@ def row_order_sensitivity(usage: DataFrame) -> DataFrame:
         **changes,
         "any_changed": F.greatest(*changes.values()),
     }
-
-    def compare(records: DataFrame) -> DataFrame:
-        choices = _deciding_categories(records).unpivot(
-            [*USER, "appHash", "per_hash"], ["first", "last"], "choice", "category"
-        )
-        findings = (flag.alias(name) for name, flag in flags.items())
-        return _tally(choices, "choice").groupBy(*USER).agg(*findings)
-
+    choices = _deciding_categories(keyed_records(usage)).unpivot(
+        [*USER, "appHash", "per_hash"], ["first", "last"], "choice", "category"
+    )
     return (
-        per_user(keyed_records(usage), compare)
+        _tally(choices, "choice")
+        .groupBy(*USER)
+        .agg(*(flag.alias(name) for name, flag in flags.items()))
         .groupBy("date")
         .agg(F.count("*").alias("user_num"), *(F.count_if(name).alias(name) for name in flags))
     )

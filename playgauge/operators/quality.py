@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.statistics import leading
 from playgauge.functions.usage import is_game, known
-from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import materialize
 from playgauge.schema import FIELD_NAMES, GAME, USER
@@ -28,7 +27,7 @@ def usage_quality_report(usage: DataFrame) -> DataFrame:
         F.count_if(is_game()).alias("game_rows"),
         *(F.count_if(~known(column)).alias(name) for name, column in _NULL_COUNTS.items()),
     )
-    users = per_user(usage.select("date", *FIELD_NAMES), _findings_per_user)
+    users = _findings_per_user(usage.select("date", *FIELD_NAMES))
     findings = users.groupBy("date").agg(
         F.sum("repeats").alias("repeated_rows"),
         F.sum("conflicts").alias("flag_conflicts"),

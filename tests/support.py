@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playgauge import schema
 from playgauge.definitions import sql_definition
@@ -86,17 +86,23 @@ def stop_before_commit():
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """After the block, the list holds the physical plan of every action that ran in it."""
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        known = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
-        return [known.apply(index) for index in range(known.size())]
-
-    plans, before = [], max((each.executionId() for each in executions()), default=-1)
-    yield plans
-    ran = (each for each in executions() if each.executionId() > before)
-    plans += [each.physicalPlanDescription().rpartition("== Initial Plan ==")[2] for each in ran]
+    """The physical plan of every table that is written, collected or counted in the block."""
+    plans, table_class = [], type(spark.range(0))
+
+    def noting(action):
+        def run(target, *arguments, **options):
+            table = target if isinstance(target, DataFrame) else target._df
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {DataFrameWriter: ("save", "parquet"), table_class: ("collect", "count", "isEmpty")}
+    with ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(owner, name, noting(getattr(owner, name))))
+        yield plans
 
 
 def grouped(rows: Iterable[tuple]) -> dict[tuple, list]:

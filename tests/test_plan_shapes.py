@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from playgauge.operators import demand, market, overlap, performance, profiles, quality, retention
-from playgauge.plans.heavy_ids import per_user
 from playgauge.plans.joins import lookup
 from playgauge.sources.tables import USAGE_TABLE, read_usage
 from tests.support import executed_plans
@@ -91,9 +90,9 @@ def test_filters_and_columns_reach_the_scan(usage, plan_of):
     assert "appHash" not in plan
 
 
-def test_features_are_combined_before_each_shuffle_and_never_sorted(usage, plan_of):
+def test_apps_are_combined_before_each_shuffle_and_never_sorted(usage, plan_of):
     plan = plan_of(profiles.user_demand_features(usage))
-    assert plan.count("Exchange") == len(re.findall(r"Exchange .*\n.*functions=\[partial_", plan))
+    assert plan.count("Exchange") == len(re.findall(r"Exchange .*\n.*HashAggregate", plan)) == 3
     assert not re.search("Sort|Window|collect_", plan)
 
 
@@ -109,10 +108,12 @@ def test_groups_are_cut_down_before_the_shuffle(usage, plan_of, operator):
 def test_a_heavy_id_is_not_left_to_one_task(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     user = F.when(F.col("id") % 3 == 0, "shared").otherwise((F.col("id") % 999).cast("string"))
-    rows = spark.range(600_000).withColumn("tdid", user)
-    placed = per_user(rows, lambda part: part.distinct().withColumn("task", F.spark_partition_id()))
-    loads = [load for _, load in placed.groupBy("task").count().collect()]
+    app = ["'m' date", "id seq", "string(id) appHash", "'game' pkgName", "'T201' type_code"]
+    rows = spark.range(600_000).withColumn("tdid", user).selectExpr("tdid", *app)
+    apps = profiles._deciding_categories(profiles.keyed_records(rows)).filter("per_hash")
+    loads = [load for _, load in apps.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 600_000 and max(loads) < 100_000
+    assert profiles.user_app_profile(rows).filter("tdid = 'shared'").first().app_num == 200_000
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, plan_of):

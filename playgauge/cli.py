@@ -19,7 +19,7 @@ from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.ingest import run_load
 from playgauge.jobs.pieces import run_in_pieces
 from playgauge.jobs.restatement import update_performance
-from playgauge.jobs.results import RESULTS, result_shapes, run_results
+from playgauge.jobs.results import RESULTS, export_result, result_shapes, run_results
 from playgauge.jobs.user_apps import UserAppTable
 from playgauge.plans.scratch import passing_results
 from playgauge.schema import LATE_USAGE_SCHEMA, USAGE_SCHEMA
@@ -98,6 +98,12 @@ def _results(spark: SparkSession, arguments: Namespace) -> int:
     return _exit_status(report)
 
 
+def _export(spark: SparkSession, arguments: Namespace) -> int:
+    """Copy a written result to one self-contained CSV file per month."""
+    export_result(spark, arguments.input, arguments.result, arguments.output)
+    return 0
+
+
 def _load(spark: SparkSession, arguments: Namespace) -> int:
     """Load the shards into a usage table that the queries can read."""
     manifest = read_manifest(spark, arguments.manifest)
@@ -196,6 +202,7 @@ def _parser() -> ArgumentParser:
     add(_check, "--input", "--manifest", "--months")
     command = add(_results, *shard_job, "--months")
     command.add_argument("--results", nargs="+", choices=list(RESULTS), default=list(RESULTS))
+    add(_export, "--input", "--output").add_argument("result", choices=list(RESULTS))
     add(_load, *shard_job, "--months")
     add(_pieces, *shard_job, "--months")
     command = add(_backfill, *shard_job)

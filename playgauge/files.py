@@ -70,7 +70,7 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def remove(self, folder: str) -> None:
-        """Delete a folder with its content. Only ``Scratch`` does so, to the folder it made."""
+        """Delete a folder with its content. Callers do so only to a folder that they made."""
         self._system.delete(self._path(folder), True)
 
     def first_line(self, path: str) -> str | None:

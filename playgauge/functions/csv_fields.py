@@ -7,6 +7,8 @@ so their lines are read as text and taken apart with these expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The text of one field, or null if it spells a missing value, quoted or not."""
-    spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    spellings = [*null_tokens, *(f'"{token}"' for token in null_tokens)]
     return F.when(~field.isin(spellings), unquote(field))
 
 

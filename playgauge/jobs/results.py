@@ -15,7 +15,7 @@ from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.plans.scratch import Scratch
 from playgauge.sources.loading import MonthReport, load_months, write_findings
-from playgauge.sources.monthly import read_monthly_csv, write_monthly_csv
+from playgauge.sources.monthly import export_monthly_files, read_monthly_csv, write_monthly_csv
 
 
 class Layout(NamedTuple):
@@ -78,6 +78,12 @@ def read_result(spark: SparkSession, output_folder: str, name: str) -> DataFrame
     return read_monthly_csv(spark, f"{output_folder}/{name}", RESULTS[name].schema)
 
 
+def export_result(spark: SparkSession, output_folder: str, name: str, target: str) -> None:
+    """Copy one written result to a new folder as single files named ``<date><name>.csv``."""
+    rows = read_result(spark, output_folder, name)
+    export_monthly_files(rows, target, f"{name}.csv", RESULTS[name].sort_by)
+
+
 def result_shapes(
     spark: SparkSession, output_folder: str, results: Sequence[str], months: Sequence[str]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playgauge.files import FileSystem, escape_glob, partition_name
@@ -33,6 +34,24 @@ def write_monthly_csv(
     _replace_months(ordered, folder, months, "csv", _CSV_DIALECT)
 
 
+def export_monthly_files(rows: DataFrame, folder: str, suffix: str, sort_by: Sequence[str]) -> None:
+    """Write each month that has rows to one sorted file ``<date><suffix>`` in a new folder.
+
+    The files keep their ``date`` column, so each can be opened alone. One task writes a whole
+    month, which suits results of the size of a catalog.
+    """
+    storage, parts = FileSystem(rows.sparkSession, folder), f"{folder}/_{uuid.uuid4().hex}"
+    if storage.exists(folder):
+        raise FileExistsError(f"{folder} already exists")
+    named = rows.withColumn("file", F.concat("date", F.lit(suffix)))
+    ordered = named.repartition("file").sortWithinPartitions("file", *sort_by)
+    ordered.write.save(parts, "csv", partitionBy="file", maxRecordsPerFile=0, **_CSV_DIALECT)
+    for month in storage.names(parts):
+        (part,) = storage.names(f"{parts}/{month}")
+        storage.move(f"{parts}/{month}/{part}", f"{folder}/{month.removeprefix('file=')}")
+    storage.remove(parts)
+
+
 def read_monthly_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read back exactly what ``write_monthly_csv`` wrote."""
     # With Spark's default null marker, quoted empty text would come back as null too.

@@ -17,13 +17,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playgauge.files import escape_glob
-from playgauge.functions.csv_fields import field_value, line_defect, parse_flag, split_fields
+from playgauge.functions.csv_fields import (
+    NULL_TOKENS,
+    field_value,
+    line_defect,
+    parse_flag,
+    split_fields,
+)
 from playgauge.functions.usage import known
 from playgauge.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small, local_table
 from playgauge.plans.scratch import Scratch
 from playgauge.schema import FIELD_NAMES
 from playgauge.sources.delivery import Shard
 
+# A session setting with further spellings of a missing value, parted by commas.
+MORE_NULL_TOKENS = "spark.playgauge.shards.moreNullTokens"
+
 
 @dataclass(frozen=True)
 class ParsedShards:
@@ -129,6 +138,7 @@ def _file_table(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """The typed fields of each line and, if it is dropped, the ``reason`` and its text."""
+    tokens = [*NULL_TOKENS, *lines.sparkSession.conf.get(MORE_NULL_TOKENS, "").split(",")]
     # A loop over the fields: spelled out for each, the generated code is too long for the JIT.
     picked = F.transform("positions", lambda position: F.get("fields", position))
     parsed = lines.select(
@@ -138,7 +148,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         F.when(~known("refusal"), F.col("sound_no")).alias("sound_no"),
         "line",
         F.when(F.col("line") != "", F.coalesce("refusal", "defect")).alias("reason"),
-        F.transform(picked, field_value).alias("values"),
+        F.transform(picked, lambda field: field_value(field, tokens)).alias("values"),
     )
     columns = {name: F.col("values")[index] for index, name in enumerate(FIELD_NAMES)}
     columns["is_active"] = parse_flag(columns["is_active"])

@@ -39,11 +39,17 @@ def sources(run, tmp_path):
     return [*manifest, "--input", write_shards(tmp_path / "in", shards)]
 
 
-def test_results_prints_what_it_wrote(run, sources, tmp_path):
+def test_results_are_reported_and_can_be_exported(run, sources, tmp_path):
     shapes = [["index", "0131", "1", "5"], ["mau", "0131", "1", "6"]]
     options = ["--output", tmp_path / "out", "--results", "mau", "index"]
     assert run("results", *sources, *options) == (0, shapes)
 
+    run("export", "mau", "--input", tmp_path / "out", "--output", tmp_path / "files")
+    (file,) = (tmp_path / "files").glob("[!.]*")
+    assert file.name == "0131mau.csv"
+    header = "type_code,pkgName,active_num,user_num,mau,date"
+    assert file.read_text().split() == [header, "T201,game,1,2,0.5,0131"]
+
 
 def test_a_loaded_folder_can_be_queried(spark, run, sources, tmp_path):
     assert run("load", *sources, "--output", tmp_path / "data") == (0, [])

@@ -17,6 +17,7 @@ from playgauge.sources.loading import (
     scan_shards,
 )
 from playgauge.sources.manifest import Entry, manifest_entries, month_manifest, read_manifest
+from playgauge.sources.shards import MORE_NULL_TOKENS
 from tests.support import HEADER, assert_same_rows, executed_plans, shard_line, write_shards
 
 
@@ -75,8 +76,7 @@ def test_a_load_shuffles_no_records_and_lists_only_its_own_files(spark, tmp_path
 
     of_records = [plan for plan in plans if "pkgName" in plan and "FileScan" in plan]
     assert len(of_records) == 2
-    # The only sort is the one by which each writing task parts its months.
-    assert not re.search(r"\bExchange|Sort(?! \[date#\d+ ASC NULLS FIRST\])", "".join(of_records))
+    assert not re.search(r"\bExchange|Sort", "".join(of_records))
     assert set(re.findall(rf"{re.escape(folder)}([^,\]]*)", "".join(plans))) == {"/own"}
 
 
@@ -103,6 +103,12 @@ def test_shards_may_be_compressed_in_parts_or_from_windows(
     assert records.filter("tdid = 'u1'").first().appHash == "#game"
 
 
+def test_more_spellings_of_missing_values_can_be_set(spark, configure, tmp_path):
+    folder = write_shards(tmp_path, {"s": map(shard_line, ["n/a", '"#N/A"', "NA", "none"])})
+    configure({MORE_NULL_TOKENS: "n/a,#N/A"})
+    assert users_in_order(load_month(spark, folder, "m", [], ["s"])) == [None] * 3 + ["none"]
+
+
 def test_one_bad_shard_refuses_its_month_and_no_other(spark, scratch, tmp_path, caplog):
     shards = {"good": [shard_line("u1")], "wide": [shard_line("u2") + ",8"], "empty": []}
     manifest = month_manifest(spark, "bad", ["empty"], ["good", "wide", "lost"]).union(

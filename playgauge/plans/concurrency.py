@@ -22,7 +22,7 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     They inherit the caller's context, job group and tags, and are cancelled with them.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        inheriting = map(inheritable_thread_target(spark), actions)
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
         futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
 

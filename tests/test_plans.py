@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, product
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -129,6 +131,17 @@ def test_a_calendar_may_have_any_number_of_labels(spark):
     assert months.Months.of(labels).labels == tuple(sorted(map(str, range(20_000))))
 
 
+def test_actions_that_run_together_keep_their_own_job_properties(spark):
+    context, both_set = spark.sparkContext, Barrier(2)
+
+    def own_value(value):
+        context.setLocalProperty("test.owner", value)
+        both_set.wait()
+        return context.getLocalProperty("test.owner")
+
+    assert run_together(spark, [partial(own_value, value) for value in "ab"]) == ["a", "b"]
+
+
 def first_file(table):
     return Path(urlsplit(table.inputFiles()[0]).path)
 

@@ -20,20 +20,22 @@ from pyspark.sql import functions as F
 
 from playgauge.llm.components import smallest_reachable, with_component_ids
 from playgauge.llm.tasks import ship_package
-from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.joins import lookup
 from playgauge.plans.ranking import rank_all
 from playgauge.plans.scratch import Scratch, materialize
+from playgauge.session import shuffle_partitions
 
 _GROUP = ["label", "width"]
 _PANEL_ROWS = 512
 _STEP_DIMENSIONS = 16
-# Bounds are loosened by far more than rounding can move them, so they never lose a pair.
-_SLACK = 1e-9
+_BLOCK_VALUES = 2_000_000
+# Bounds are kept in single precision, and loosened at every step by more than its rounding can move
+# them. So they lose no pair, and the links themselves are decided in double precision.
+_SLACK = 1e-5
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.98, block_rows: int = 4096
+    embeddings: DataFrame, threshold: float = 0.98, block_rows: int | None = None
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links`` and ``component_id``, the smallest id that it reaches.
 
@@ -43,61 +45,69 @@ def embedding_groups(
     each other. Null ids link too, but name no component.
 
     Equal vectors are compared once for all of them. A label's other vectors are cut into blocks of
-    ``block_rows``, and a task holds two blocks at a time, however large the label is.
+    ``block_rows``, and a task holds two blocks at a time, however large the label is. A block is
+    shuffled once per block within its reach, so by default blocks are as large as memory allows
+    while a large label still makes enough tiles for the cluster.
     """
-    if not -1 <= threshold <= 1 or block_rows < 1:
+    if not -1 <= threshold <= 1 or (block_rows is not None and block_rows < 1):
         raise ValueError("the threshold must be a cosine, and a block needs a row")
     spark = embeddings.sparkSession
     ship_package(spark)
-    vector = F.col("embedding").cast("array<double>").alias("vector")
-    rows = embeddings.select("vec_id", "label", vector)
-    usable = rows.filter(_is_usable())
+    rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
+    # Results find their way back to the rows by 128 bits, which spares the vectors a shuffle.
+    digest = F.array(F.xxhash64("label", "vector"), F.xxhash64("vector", "label"))
+    usable = rows.filter(_is_usable()).withColumn("digest", digest)
 
     with Scratch(spark, "embeddings") as scratch:
-        summary = F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-        distinct = aggregate_by(usable, ["label", "vector"], *summary)
+        distinct = usable.groupBy("digest", "label", "vector").agg(
+            F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+        )
         numbers = {"node": F.monotonically_increasing_id(), "width": F.size("vector")}
         nodes = scratch.save(distinct.withColumns(numbers))
-        linked = scratch.save(_compare(nodes, threshold, block_rows, scratch))
+        linked = scratch.save(_compare(nodes.drop("digest"), threshold, block_rows, scratch))
         partners = linked.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
-        n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+        n_links = (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
         groups = with_component_ids(nodes, linked, scratch).join(partners, "node", "left")
-        groups = groups.select("label", "vector", n_links.alias("n_links"), "component_id")
-        groups = materialize(groups, "groups")
+        groups = materialize(groups.select("digest", n_links, "component_id"), "groups")
 
     alone = rows.filter(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
-    grouped = lookup(usable, groups, ["label", "vector"])
-    return grouped.select("vec_id", "n_links", "component_id").union(alone)
+    grouped = lookup(usable, groups, ["digest"]).select("vec_id", "n_links", "component_id")
+    return grouped.union(alone)
 
 
 class Panel(NamedTuple):
-    """Some vectors as given and as rotated units, with the norms that remain after each step."""
+    """Some vectors as given, and as rotated unit vectors that are cut into ``steps``.
+
+    A step has a few coordinates, and in its last column the norm of all the later ones.
+    """
 
     vectors: np.ndarray
-    rotated: np.ndarray
-    suffix_norms: np.ndarray
+    steps: list[np.ndarray]
 
     @classmethod
     def of(cls, vectors: np.ndarray, axes: np.ndarray) -> Panel:
-        rotated = _units(vectors) @ axes
-        stops = range(_STEP_DIMENSIONS, len(axes) + _STEP_DIMENSIONS, _STEP_DIMENSIONS)
-        norms = [np.linalg.norm(rotated[:, stop:], axis=1) for stop in stops]
-        return cls(vectors, rotated, np.array(norms))
+        rotated, steps = _units(vectors) @ axes, []
+        for start in range(0, len(axes), _STEP_DIMENSIONS):
+            now, later = np.hsplit(rotated[:, start:], [_STEP_DIMENSIONS])
+            steps.append(np.column_stack([now, np.linalg.norm(later, axis=1)]).astype(np.float32))
+        return cls(vectors, steps)
 
 
 def surviving_vectors(left: Panel, right: Panel, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The places in both panels of the vectors whose bound with some partner never falls short."""
     rows, columns = np.arange(len(left.vectors)), np.arange(len(right.vectors))
-    products = 0.0
-    for step, (left_rest, right_rest) in enumerate(zip(left.suffix_norms, right.suffix_norms)):
-        now = slice(step * _STEP_DIMENSIONS, (step + 1) * _STEP_DIMENSIONS)
-        products += left.rotated[rows, now] @ right.rotated[columns, now].T
-        hopeful = products + np.outer(left_rest[rows], right_rest[columns]) >= threshold - _SLACK
+    products = None
+    for number, (left_step, right_step) in enumerate(zip(left.steps, right.steps), 1):
+        bounds = left_step[rows] @ right_step[columns].T
+        if products is not None:
+            bounds += products
+        hopeful = bounds >= threshold - number * _SLACK
         live_rows, live_columns = hopeful.any(1), hopeful.any(0)
         rows, columns = rows[live_rows], columns[live_columns]
         if not len(rows):
             break
-        products = products[np.ix_(live_rows, live_columns)]
+        allowance = np.outer(left_step[rows, -1], right_step[columns, -1])
+        products = bounds[np.ix_(live_rows, live_columns)] - allowance
     return rows, columns
 
 
@@ -107,30 +117,39 @@ def _is_usable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & non_zero, F.lit(False))
 
 
-def _compare(nodes: DataFrame, threshold: float, block_rows: int, scratch: Scratch) -> DataFrame:
+def _compare(
+    nodes: DataFrame, threshold: float, block_rows: int | None, scratch: Scratch
+) -> DataFrame:
     """Per tile and linked node ``a``: its ``partners`` there, and a node ``b`` that it reaches."""
-    axes = _principal_axes(nodes)
+    count, width = nodes.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(1))).first()
+    axes = _principal_axes(nodes, width)
+    if block_rows is None:
+        # With this many blocks, a label that has a third of them makes a tile for every core.
+        block_count = 3 * math.isqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism)
+        block_rows = min(max(count // block_count, _PANEL_ROWS), math.ceil(_BLOCK_VALUES / width))
 
     def first_coordinate(vectors: pa.Array) -> pa.Array:
         return pa.array(_units(_matrix(vectors, len(axes))) @ axes[:, 0])
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, axes, threshold)
+    def compare(rows: pa.Table) -> pa.Table:
+        return _compare_tile(rows, axes, threshold)
 
     lead = F.arrow_udf(first_coordinate, "double")("vector").alias("lead")
     ranked = rank_all(nodes.select(*_GROUP, "node", lead), _GROUP, ["lead", "node"], scratch)
     blocked = scratch.save(ranked.withColumn("block", F.ceil(F.col("rank") / block_rows)))
     members = nodes.join(blocked.select("node", "block"), "node")
+    tile = [*_GROUP, "first_block", "second_block"]
     return (
         lookup(members, _tiles(blocked, threshold), [*_GROUP, "block"])
-        .groupBy(*_GROUP, "first_block", "second_block")
+        # Tiles are small for their work, so adaptive execution must not merge them by size.
+        .repartition(shuffle_partitions(nodes.sparkSession), *tile)
+        .groupBy(*tile)
         .applyInArrow(compare, "a bigint, b bigint, partners bigint")
     )
 
 
-def _principal_axes(nodes: DataFrame) -> np.ndarray:
+def _principal_axes(nodes: DataFrame, width: int) -> np.ndarray:
     """Columns by falling energy over all unit vectors. Without centring, cosines are kept."""
-    width = nodes.agg(F.max("width")).first()[0] or 1
 
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))

@@ -38,7 +38,7 @@ def test_the_query(spark, corpus):
     )
 
 
-@pytest.mark.parametrize("block_rows", [37, 4096])
+@pytest.mark.parametrize("block_rows", [37, None, 4096])
 def test_clusters_at_the_threshold_chains_and_many_copies(spark, block_rows):
     generator = np.random.default_rng(0)
     scales = 0.9 ** np.arange(40)
@@ -73,6 +73,8 @@ def test_hopeless_vectors_leave_before_their_last_dimensions_are_read():
     right[7] = left[3] + 0.01
     panels = [embeddings.Panel.of(side, np.eye(64)) for side in (left, right)]
     # These would make every pair look close, if they were reached.
-    panels[0].rotated[np.arange(200) != 3, 32:] = panels[1].rotated[np.arange(200) != 7, 32:] = 1
+    for panel, linked in zip(panels, (3, 7)):
+        for step in panel.steps[2:]:
+            step[np.arange(200) != linked] = 1
     rows, columns = embeddings.surviving_vectors(*panels, 0.98)
     assert (rows.tolist(), columns.tolist()) == ([3], [7])

@@ -6,9 +6,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from playgauge.llm.markup import End, Start, tokens
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -31,8 +32,8 @@ _IMPLIED_ENDS = {
 
 # Tags and roles whose content is never part of an article.
 _MUTED_TAGS = frozenset(
-    """aside audio button canvas datalist dialog footer iframe label menu nav noembed noframes
-    noscript object script select style svg template textarea title video""".split()
+    """aside audio button canvas datalist dialog footer label menu nav noscript object select svg
+    template video""".split()
 )
 _MUTED_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
@@ -50,7 +51,6 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
 @dataclass(eq=False, slots=True)
@@ -93,12 +93,17 @@ class Block(NamedTuple):
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, beginning with a root, and the blocks, both in page order."""
-    parser = _PageParser()
-    # Python refuses to convert very long numbers. Eight digits already exceed every code point.
-    parser.feed(_LONG_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", html))
-    parser.close()
-    parser.end_block()
-    return parser.elements, parser.blocks
+    builder = _TreeBuilder()
+    for token in tokens(html):
+        match token:
+            case str():
+                builder.add_text(token)
+            case Start(tag, attributes):
+                builder.open_tag(tag, attributes)
+            case End(tag):
+                builder.close_tag(tag)
+    builder.end_block()
+    return builder.elements, builder.blocks
 
 
 class _OpenTag(NamedTuple):
@@ -111,9 +116,8 @@ class _OpenTag(NamedTuple):
     in_header: bool = False
 
 
-class _PageParser(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("", None)]
         self.blocks: list[Block] = []
         self._stack = [_OpenTag("", self.elements[0])]
@@ -123,21 +127,21 @@ class _PageParser(HTMLParser):
         self._link_chars = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while (inner := self._stack[-1].element.tag) == "p" or inner in ended:
-                self.handle_endtag(inner)
+                self.close_tag(inner)
             self._part_text()
         elif tag == "a":
-            self.handle_endtag(tag)
+            self.close_tag(tag)
         elif tag == "br":
             self._line_break()
         if tag not in _VOID_TAGS:
-            self._stack.append(self._opened(tag, {name: value or "" for name, value in attrs}))
+            self._stack.append(self._opened(tag, attributes))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._part_text()
         while self._open[tag]:
@@ -149,7 +153,7 @@ class _PageParser(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         inside = self._stack[-1]
         if inside.muted or (inside.in_header and not self._is_headline(inside.element)):
             return
@@ -159,10 +163,6 @@ class _PageParser(HTMLParser):
         if inside.in_link:
             self._link_chars += len(" ".join(data.split()))
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers take ``<![...]>`` for a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(start, report)
-
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self._owner.has_title |= self._owner.tag == "h1"
@@ -185,7 +185,7 @@ class _PageParser(HTMLParser):
         """One break is white space, and two in a row part paragraphs."""
         if self._after_break:
             self._part_text()
-        self.handle_data(" ")
+        self.add_text(" ")
         self._after_break = True
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _OpenTag:

@@ -93,6 +93,11 @@ def test_text_within_a_block(markup, text):
     assert main_text(f"<article><p>{markup}</p></article>") == text
 
 
+@pytest.mark.parametrize("ending", ["<a href='/x", "</p", "<!-- a <b>b</b>", "<script>a", "<a "])
+def test_markup_that_is_cut_off_is_dropped_however_much_there_is(ending):
+    assert main_text(f"<title>a<b</title><P title='>'>1 < 2{ending * 100_000}") == "1 < 2"
+
+
 def test_a_very_long_article_is_kept_whole():
     assert main_text(f"<div>{ARTICLE * 5000}</div>") == "\n".join([TEXT] * 5000)
 

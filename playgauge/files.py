@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -31,12 +33,9 @@ class FileSystem:
     """The file system that holds a given folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(folder).getFileSystem(configuration)
-        self._codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration)
-        self._buffered = jvm.java.io.BufferedReader
-        self._decoded = jvm.java.io.InputStreamReader
+        self._jvm, self._configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = self._class("org.apache.hadoop.fs.Path")
+        self._system = self._path(folder).getFileSystem(self._configuration)
 
     def absolute(self, path: str) -> str:
         """The path with its scheme and root, as Spark reports it."""
@@ -49,8 +48,12 @@ class FileSystem:
         """The sorted names of a folder's visible entries; none if it does not exist."""
         if not self.exists(folder):
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        # The paths cross over from the JVM as one text, since every call to it takes a round trip.
+        entries = self._system.listStatus(self._path(folder))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in found if name and not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -83,6 +86,15 @@ class FileSystem:
         stream = self._system.open(location)
         if codec := self._codecs.getCodec(location):
             stream = codec.createInputStream(stream)
-        with closing(self._buffered(self._decoded(stream, "UTF-8"))) as reader:
+        decoded = self._class("java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(self._class("java.io.BufferedReader")(decoded)) as reader:
             yield (reader.readLine() or "").removeprefix(BYTE_ORDER_MARK)
             yield from iter(reader.readLine, None)
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        factory = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._configuration)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)

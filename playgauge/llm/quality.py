@@ -8,21 +8,19 @@ is a tight cloud, while junk departs from it in many directions that no plane ca
 from __future__ import annotations
 
 import math
-import operator
 import sys
 import unicodedata
-from collections import Counter
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from playgauge.llm.tasks import map_texts
+from playgauge.llm.tasks import map_texts, stretches
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import materialize
 
@@ -56,13 +54,10 @@ _WIDTH = len(Statistics._fields)
 
 def text_statistics(text: str) -> Statistics:
     """The transformed statistics of one whole text."""
-    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    kinds = np.bincount(_character_kinds()[code_points], minlength=_SYMBOL + 1).tolist()
+    kind_counts, short_counts, hashes = zip(*map(_tally, stretches(text)))
+    kinds, words = sum(kind_counts).tolist(), np.concatenate(hashes)
     visible = len(text) - kinds[_SPACE]
-    words = text.lower().split()
-    counts = Counter(words)
     lines = list(filter(None, map(str.strip, text.splitlines())))
-    short = sum(count for word, count in counts.items() if len(word) <= 3 and word.isalpha())
     return Statistics(
         word_count=math.log1p(len(words)),
         word_length=math.log1p(visible / max(len(words), 1)),
@@ -70,10 +65,10 @@ def text_statistics(text: str) -> Statistics:
         digits=_share(kinds[_DIGIT], visible),
         punctuation=_share(kinds[_PUNCTUATION], visible),
         symbols=_share(kinds[_SYMBOL], visible),
-        short_words=_share(short, len(words)),
-        commonest_word=_share(max(counts.values(), default=1) - 1, len(words)),
-        doubled_words=_share(sum(map(operator.eq, words, words[1:])), len(words)),
-        repeated_pairs=_share(len(words[1:]) - len(set(pairwise(words))), len(words)),
+        short_words=_share(sum(short_counts), len(words)),
+        commonest_word=_share(_repeats(words).max(), len(words)),
+        doubled_words=_share(np.count_nonzero(words[1:] == words[:-1]), len(words)),
+        repeated_pairs=_share(_repeats(3 * words[1:] + words[:-1]).sum(), len(words)),
         repeated_lines=_share(len(lines) - len(set(lines)), len(lines)),
         unfinished_lines=_share(sum(line[-1] not in _SENTENCE_ENDS for line in lines), len(lines)),
     )
@@ -206,6 +201,20 @@ def _statistics(spark: SparkSession) -> Column:
     return map_texts(spark, text_statistics, "array<double>")
 
 
+def _tally(text: str) -> tuple[np.ndarray, int, np.ndarray]:
+    """The characters of each kind, the words of up to three letters, and a hash of every word."""
+    kinds = _character_kinds().take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+    words = text.lower().split()
+    short = sum(map(str.isalpha, [word for word in words if len(word) <= 3]))
+    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    return np.bincount(kinds, minlength=_SYMBOL + 1), short, hashes
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """How often each distinct value occurs again; a single 0 if there are no values."""
+    return np.unique_counts(values).counts - 1 if len(values) else np.zeros(1)
+
+
 def _share(part: int, whole: int) -> float:
     """Three phantom observations damp the shares of very short texts."""
     return math.asin(math.sqrt(part / (whole + 3)))

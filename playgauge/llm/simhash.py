@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from playgauge.llm.components import with_component_ids
 from playgauge.llm.golay import flips, fuzzy_keys
-from playgauge.llm.tasks import map_texts, ship_package
+from playgauge.llm.tasks import map_texts, ship_package, stretches
 from playgauge.plans.joins import lookup
 from playgauge.plans.scratch import Scratch, materialize
 
@@ -27,7 +27,6 @@ MAX_DISTANCE = 4
 CROWD_SIZE = 32
 
 _SEED = 42
-_HASHES_AT_ONCE = 65_535
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -36,14 +35,15 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     Words are parted by ASCII white space, and A to Z are lowered. A text with fewer words than a
     shingle is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.encode().lower().split()
-    runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(0, np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view("<i8").item()
+    lead, words, has_shingle = np.zeros(64, np.int64), [], False
+    for part in stretches(text):
+        words += part.encode().lower().split()
+        if len(words) >= shingle_words:
+            lead += _votes(words, shingle_words)
+            words, has_shingle = words[len(words) - shingle_words + 1 :], True
+    if not has_shingle:
+        lead = _votes(words, len(words))
+    return np.packbits(lead > 0).view("<i8").item()
 
 
 def near_duplicate_groups(
@@ -128,5 +128,12 @@ def _link_crowd(crowd: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _votes(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each bit, how many more of the shingles' hashes have it than lack it."""
+    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+    return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.int32) - len(hashes)
+
+
 def _distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))

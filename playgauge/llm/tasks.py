@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Callable, Iterator
@@ -23,6 +24,8 @@ from playgauge.plans.scratch import new_folder
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 << 20
+_STRETCH_CHARS = 1 << 18
+_BLANK = re.compile("[ \n]")
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -68,6 +71,15 @@ def map_texts(
     return F.arrow_udf(apply, spark_type)(whole_text(column))
 
 
+def stretches(text: str) -> Iterator[str]:
+    """A text in parts that end between words, so that only one part's words are held at a time."""
+    start = 0
+    while blank := _BLANK.search(text, start + _STRETCH_CHARS):
+        yield text[start : blank.end()]
+        start = blank.end()
+    yield text[start:]
+
+
 def map_to_rows(
     table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
 ) -> DataFrame:

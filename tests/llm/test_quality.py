@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from playgauge.llm import quality, queries
+from playgauge.llm import quality, queries, tasks
 from playgauge.plans.joins import local_table
 from tests.llm.support import (
     documents,
@@ -77,6 +77,12 @@ def test_densities_equal_those_from_explicit_inverses(model):
         assert density.log_density(points) == pytest.approx(expected)
 
 
+def test_statistics_do_not_depend_on_how_a_text_is_cut(monkeypatch):
+    whole = [quality.text_statistics(text) for _, text in EXAMPLES]
+    monkeypatch.setattr(tasks, "_STRETCH_CHARS", 50)
+    assert [quality.text_statistics(text) for _, text in EXAMPLES] == whole
+
+
 def test_the_end_of_a_long_text_counts(model):
     opening = prose(1, 300)
     texts = [opening, " ".join([opening, *(junk(4 * seed + 1) for seed in range(30))])]

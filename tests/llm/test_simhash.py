@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from playgauge.llm import components, golay, queries, simhash
+from playgauge.llm import components, golay, queries, simhash, tasks
 from playgauge.plans.joins import local_table
 from tests.llm.support import link_all_pairs, odd_texts, prose, read_rows, texts_table, with_clashes
 from tests.support import assert_same_rows
@@ -35,6 +35,12 @@ def test_groups_equal_those_from_all_pairs(spark, corpus):
     assert_same_rows(queries.simhash_groups(spark, corpus), expected)
 
 
+def test_shingles_span_the_stretches_of_a_text(monkeypatch):
+    monkeypatch.setattr(tasks, "_STRETCH_CHARS", 1)
+    for text in ["", "a b", "a  b c ", prose(0)]:
+        assert simhash.fingerprint(text) % 2**64 == plain_fingerprint(text)
+
+
 def test_the_code_is_perfect_and_words_have_one_index_or_six():
     words = np.random.default_rng(0).integers(1 << 23, size=5000)
     indices = golay.nearby_indices(words)

@@ -80,11 +80,15 @@ def drop_near_duplicates(
     )
     identified = docs.select(identity.alias("doc_id"), "text")
     groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    keepers = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("identity"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+
+    # With a plain key on both sides, one shuffle of the texts serves the grouping and the join.
+    def key(parts: Column) -> Column:
+        return F.concat_ws(":", parts.digest, parts.doc_id).alias("key")
+
+    keepers = groups.select(key(F.col("component_id"))).distinct()
+    rows = docs.select(key(identity), F.struct("*").alias("row"))
     first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    distinct = rows.groupBy("identity").agg(first)
-    return distinct.join(keepers.distinct(), "identity").select("row.*")
+    return rows.groupBy("key").agg(first).join(keepers, "key").select("row.*")
 
 
 def close_fingerprints(nodes: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:

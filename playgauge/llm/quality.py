@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from playgauge.llm.tasks import map_texts, stretches
-from playgauge.plans.joins import lookup
+from playgauge.plans.joins import MAX_BROADCAST_ROWS, lookup
 from playgauge.plans.scratch import materialize
 
 KEEP_THRESHOLD = 0.3
@@ -148,6 +148,14 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", _statistics(docs.sparkSession).alias("statistics"))
 
 
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """``fit_quality_model`` on documents. With few labels, unlabelled texts are not examined."""
+    ids = labels.select("doc_id")
+    if ids.count() <= MAX_BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return fit_quality_model(document_statistics(docs), labels)
+
+
 def fit_quality_model(
     statistics: DataFrame, labels: DataFrame, pooling: float = 0.05, ridge: float = 0.1
 ) -> QualityModel:
@@ -163,7 +171,8 @@ def fit_quality_model(
     others = [F.col("statistics")[index] for index in range(_WIDTH)]
     matrix_rows = (
         lookup(statistics.select("doc_id", "statistics"), known, ["doc_id"])
-        .select("quality", "statistics", F.posexplode("statistics").alias("index", "value"))
+        .withColumn("index", F.explode(F.lit(list(range(_WIDTH)))))
+        .withColumn("value", F.get("statistics", "index"))
         .groupBy("quality", "index")
         .agg(
             F.count("*").alias("size"),

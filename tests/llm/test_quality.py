@@ -17,7 +17,7 @@ from tests.llm.support import (
     with_clashes,
     write_corpus,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plans
 
 EXAMPLES = [(doc_id, junk(doc_id) if doc_id % 3 == 0 else prose(doc_id)) for doc_id in range(90)]
 LABELS = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in EXAMPLES]
@@ -90,6 +90,14 @@ def test_the_end_of_a_long_text_counts(model):
     assert clean > 0.9 and spoiled < 0.1
 
 
+def test_training_examines_each_text_once(spark, model):
+    with executed_plans(spark) as plans:
+        docs = texts_table(spark, [*EXAMPLES, (1000, junk(0))])
+        trained = quality.train_quality_model(docs, labels_table(spark, LABELS))
+    assert "".join(plans).count("ArrowEvalPython") == 1
+    assert trained.bad.mean == pytest.approx(model.bad.mean)
+
+
 def test_kept_rows_are_unchanged(spark, model):
     rows = [(1, prose(500)), (1, prose(500)), (None, prose(501)), (2, junk(500)), (3, None)]
     docs = with_clashes(texts_table(spark, rows))

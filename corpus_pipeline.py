@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playgauge.files import FileSystem, escape_glob
 from playgauge.llm.decontamination import drop_contaminated
 from playgauge.llm.packing import cut_pieces, pack_pieces
-from playgauge.llm.quality import document_statistics, fit_quality_model, keep_good
+from playgauge.llm.quality import keep_good, train_quality_model
 from playgauge.llm.settings import read_table, surrogate_key, training_labels
 from playgauge.llm.simhash import drop_near_duplicates
 from playgauge.llm.surrogates import replace_personal_data
@@ -27,8 +27,7 @@ from playgauge.session import build_session
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labels rejects, which include null and blank ones."""
-    model = fit_quality_model(document_statistics(docs), training_labels(spark, sf_dir))
-    return keep_good(docs, model)
+    return keep_good(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,10 +29,10 @@ from playgauge.llm.tasks import binary_array, bounds_of, ship_package, slices, u
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _LIBRARY_CALL_BYTES = 64 << 10
 _WORDS_PER_CHAIN = 64
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
 _MEMORY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 

@@ -31,9 +31,10 @@ SCHEMAS = {
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }
 # Names that the operators use inside or add, and names that need quoting.
-CLASHING_NAMES = """row number node key count blob rules found findings digest origin position weight
-    curve_index Shard slot statistics quality score n_words n_hit matches identity names mention
-    kind new_text piece length ids sequence_id offset vector width _digest _range a.b c`d""".split()
+CLASHING_NAMES = """row number node key count blob rules found findings digest origin position
+    weight curve_index Shard slot statistics quality score n_words n_hit matches identity names
+    mention kind new_text piece length ids sequence_id offset vector width _digest _range a.b
+    c`d""".split()
 
 _SYLLABLES = "ba co de fi gu la me no pi ro su ta ve wo zé".split()
 _SMALL_WORDS = "the of and a to in is it".split()

@@ -8,6 +8,7 @@ from playgauge.operators import (
     audiences,
     baskets,
     demand,
+    displacement,
     estimates,
     market,
     overlap,
@@ -221,6 +222,11 @@ def play_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.play_streaks(read_usage(spark, data_dir))
 
 
+def game_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far installing each game draws users away from the games that they already play."""
+    return displacement.game_displacement(read_usage(spark, data_dir))
+
+
 def game_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each game's installs that is still there after each number of months."""
     return retention.game_survival(read_usage(spark, data_dir))

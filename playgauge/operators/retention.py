@@ -131,7 +131,7 @@ def game_user_flows(usage: DataFrame) -> DataFrame:
     has, had, month = F.col("has"), F.col("had"), F.col("month")
     now, before = F.array_contains("present", month), F.array_contains("present", month - 1)
     return (
-        around_holdings(_histories_with_presence(usage, months), months)
+        around_holdings(histories_with_presence(usage, months), months)
         .groupBy(months.label("month").alias("date"), "pkgName")
         .agg(
             F.count_if(has & had).alias("kept_num"),
@@ -154,7 +154,7 @@ def game_retention_cohorts(usage: DataFrame) -> DataFrame:
         return F.count_if(F.array_contains(history, F.col("month")))
 
     return (
-        _histories_with_presence(usage, months)
+        histories_with_presence(usage, months)
         .withColumn("cohort", F.array_min("held"))
         .withColumn("month", F.explode(F.sequence("cohort", F.lit(months.last))))
         .groupBy(
@@ -202,7 +202,7 @@ def game_survival(usage: DataFrame) -> DataFrame:
     removed = F.array_contains("present", F.col("last") + 1)
     is_final = F.col("month_num") == length
     ages = (
-        _histories_with_presence(usage, months)
+        histories_with_presence(usage, months)
         .select("pkgName", "present", F.inline(consecutive_runs("held")))
         .filter(F.array_contains("present", F.col("first") - 1))
         .withColumn("month_num", F.explode(F.sequence(F.lit(1), length.cast("long"))))
@@ -249,5 +249,6 @@ def category_transitions(usage: DataFrame) -> DataFrame:
     return moves.withColumn("from_share", F.col("user_num") / F.sum("user_num").over(origin))
 
 
-def _histories_with_presence(usage: DataFrame, months: Months) -> DataFrame:
+def histories_with_presence(usage: DataFrame, months: Months) -> DataFrame:
+    """The ``game_histories``, each with the months in which its user is ``present``."""
     return lookup(game_histories(usage, months), panel_histories(usage, months), ["tdid"])

@@ -75,6 +75,7 @@ DEFINITIONS = {
     operators.game_user_flows: "game_user_flows",
     operators.game_retention_cohorts: "game_retention_cohorts",
     operators.play_streaks: "play_streaks",
+    operators.game_displacement: "game_displacement",
     operators.game_survival: "game_survival",
     operators.category_transitions: "category_transitions",
     operators.game_co_install: "game_co_install",

@@ -14,6 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from playgauge.functions.csv_fields import ALL_NULL_TOKENS, NULL_TOKENS, Dialect
 from playgauge.jobs.backfill import read_progress, run_backfill
 from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.ingest import run_load
@@ -49,6 +50,8 @@ _OPTIONS = {
     "--output": {"required": True, "help": "the folder to write to"},
     "--months": {"nargs": "+", "metavar": "DATE", "help": "default: all listed months"},
     "--every": {"help": 'keep watching at this interval, such as "5 minutes"; default: catch up'},
+    "--quoted-line-breaks": {"action": "store_true", "help": "let quoted fields span lines"},
+    "--all-null-tokens": {"action": "store_true", "help": "take n/a, #N/A and the like as missing"},
 }
 
 
@@ -84,7 +87,7 @@ def _manifest(spark: SparkSession, arguments: Namespace) -> int:
 def _check(spark: SparkSession, arguments: Namespace) -> int:
     """Check each listed shard by its first line, without reading the rest."""
     entries = manifest_entries(read_manifest(spark, arguments.manifest), arguments.months)
-    shards = inspect_shards(spark, arguments.input, entries)
+    shards = inspect_shards(spark, arguments.input, entries, _dialect(arguments))
     _print_rows((shard.entry.date, shard.entry.path, shard.status) for shard in shards)
     return int(any(shard.refused for shard in shards))
 
@@ -92,8 +95,8 @@ def _check(spark: SparkSession, arguments: Namespace) -> int:
 def _results(spark: SparkSession, arguments: Namespace) -> int:
     """Load the shards once and write the monthly result files."""
     manifest = read_manifest(spark, arguments.manifest)
-    output, names = arguments.output, arguments.results
-    report = run_results(arguments.input, manifest, output, names, arguments.months)
+    output, names, dialect = arguments.output, arguments.results, _dialect(arguments)
+    report = run_results(arguments.input, manifest, output, names, arguments.months, dialect)
     _print_rows(sorted(result_shapes(spark, output, names, accepted_months(report)).collect()))
     return _exit_status(report)
 
@@ -106,23 +109,20 @@ def _export(spark: SparkSession, arguments: Namespace) -> int:
 
 def _load(spark: SparkSession, arguments: Namespace) -> int:
     """Load the shards into a usage table that the queries can read."""
-    manifest = read_manifest(spark, arguments.manifest)
-    return _exit_status(run_load(arguments.input, manifest, arguments.output, arguments.months))
+    return _exit_status(run_load(*_places(spark, arguments), arguments.months, _dialect(arguments)))
 
 
 def _pieces(spark: SparkSession, arguments: Namespace) -> int:
     """Compute game performance from each list of shards separately, then merge."""
-    manifest = read_manifest(spark, arguments.manifest)
-    report = run_in_pieces(arguments.input, manifest, arguments.output, arguments.months)
-    return _exit_status(report)
+    places, dialect = _places(spark, arguments), _dialect(arguments)
+    return _exit_status(run_in_pieces(*places, arguments.months, dialect=dialect))
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> int:
     """Write game performance for all months that earlier runs have not settled."""
     manifest, output = read_manifest(spark, arguments.manifest), arguments.output
-    settled = run_backfill(
-        arguments.input, manifest, output, arguments.months_per_step, arguments.stop_after
-    )
+    steps = arguments.months_per_step, arguments.stop_after
+    settled = run_backfill(arguments.input, manifest, output, *steps, dialect=_dialect(arguments))
     progress = sorted(row for row in read_progress(spark, output).collect() if row.date in settled)
     _print_rows(progress)
     return _exit_status(progress)
@@ -131,7 +131,7 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> int:
 def _watch(spark: SparkSession, arguments: Namespace) -> int:
     """Append the records of newly landed shards to a usage table, exactly once."""
     manifest = read_manifest(spark, arguments.manifest)
-    job = ShardIngest(spark, arguments.output, arguments.input, manifest)
+    job = ShardIngest(spark, arguments.output, arguments.input, manifest, _dialect(arguments))
     job.start(job.arrivals(), arguments.every).awaitTermination()
     _print_rows((row.file, "unlisted") for row in job.unlisted_files().toLocalIterator())
     return 0
@@ -168,6 +168,15 @@ def _query(spark: SparkSession, arguments: Namespace) -> int:
     return 0
 
 
+def _places(spark: SparkSession, arguments: Namespace) -> tuple[str, DataFrame, str]:
+    return arguments.input, read_manifest(spark, arguments.manifest), arguments.output
+
+
+def _dialect(arguments: Namespace) -> Dialect:
+    tokens = ALL_NULL_TOKENS if arguments.all_null_tokens else NULL_TOKENS
+    return Dialect(arguments.quoted_line_breaks, tokens)
+
+
 def _print_rows(rows: Iterable[Sequence]) -> None:
     for row in rows:
         print(*("" if value is None else value for value in row), sep="\t")
@@ -198,8 +207,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--headered", type=Path, metavar="FILE")
     command.add_argument("--headerless", type=Path, metavar="FILE")
 
-    shard_job = ("--input", "--manifest", "--output")
-    add(_check, "--input", "--manifest", "--months")
+    delivery = ("--input", "--manifest", "--quoted-line-breaks", "--all-null-tokens")
+    shard_job = (*delivery, "--output")
+    add(_check, *delivery, "--months")
     command = add(_results, *shard_job, "--months")
     command.add_argument("--results", nargs="+", choices=list(RESULTS), default=list(RESULTS))
     add(_export, "--input", "--output").add_argument("result", choices=list(RESULTS))

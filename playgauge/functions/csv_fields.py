@@ -8,19 +8,67 @@ so their lines are read as text and taken apart with these expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spellings of a missing value in the delivered files.
 NULL_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan")
+# Those and the other spellings that spreadsheets, C libraries and data frame tools write.
+ALL_NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "n/a",
+    "nan",
+    "null",
+)
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Sound fields, and then a quoted one that is not closed yet.
+OPEN_RECORD = rf'(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+'
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+class Dialect(NamedTuple):
+    """How a delivery is written. By default every line is a record of its own."""
+
+    quoted_line_breaks: bool = False
+    null_tokens: Sequence[str] = NULL_TOKENS
+
+
+def format_record(values: Sequence[Column]) -> Column:
+    """The values as one record. Null is written as nothing and empty text as ``""``."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        # Outside quotes, a byte order mark would be lost at the start of a file.
+        return F.when(text.rlike(r'[",\r\n\uFEFF]') | (text == ""), quoted).otherwise(text)
+
+    texts = F.array(*(value.cast("string") for value in values))
+    return F.array_join(F.transform(texts, field), ",", "")
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the start of a record stops within a quoted field."""
+    return text.rlike(rf"\A{OPEN_RECORD}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line with their quotes still on; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.files import FileSystem
+from playgauge.functions.csv_fields import Dialect
 from playgauge.jobs.results import write_result
 from playgauge.operators.performance import game_performance, panel_size
 from playgauge.plans.concurrency import run_together
@@ -33,6 +34,7 @@ def run_backfill(
     months_per_step: int = 1,
     stop_after: int | None = None,
     steps_at_once: int = 4,
+    dialect: Dialect = Dialect(),
 ) -> Sequence[str]:
     """Settle the months that no earlier run has, in text order, and return them.
 
@@ -52,7 +54,7 @@ def run_backfill(
 
     def settle(months: Sequence[str]) -> None:
         with Scratch(spark, "backfill") as scratch:
-            load = load_months(input_folder, manifest, months, scratch)
+            load = load_months(input_folder, manifest, months, scratch, dialect)
             performance = scratch.save(game_performance(load.records))
             settled = _progress_rows(load, performance, run_no).collect()
             writes = [

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playgauge.functions.csv_fields import Dialect
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.scratch import Scratch
 from playgauge.schema import LOADED_USAGE_SCHEMA
@@ -15,7 +16,11 @@ from playgauge.sources.tables import USAGE_TABLE
 
 
 def run_load(
-    input_folder: str, manifest: DataFrame, output_folder: str, months: Sequence[str] | None = None
+    input_folder: str,
+    manifest: DataFrame,
+    output_folder: str,
+    months: Sequence[str] | None = None,
+    dialect: Dialect = Dialect(),
 ) -> list[MonthReport]:
     """Load the given months, or all, so that the output folder can serve as a data folder.
 
@@ -24,7 +29,7 @@ def run_load(
     """
     spark, table = manifest.sparkSession, f"{output_folder}/{USAGE_TABLE}"
     with Scratch(spark, "load") as scratch:
-        load = load_months(input_folder, manifest, months, scratch)
+        load = load_months(input_folder, manifest, months, scratch, dialect)
         writes = [
             lambda: write_monthly_table(load.records, table, load.months),
             lambda: write_findings(load.report, load.dropped, output_folder),

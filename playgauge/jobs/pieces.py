@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.functions.csv_fields import Dialect
 from playgauge.jobs.results import write_result
 from playgauge.operators.audiences import condensed
 from playgauge.operators.performance import game_performance
@@ -58,10 +59,11 @@ def run_in_pieces(
     output_folder: str,
     months: Sequence[str] | None = None,
     piece_of: Callable[[Entry], str] = by_list,
+    dialect: Dialect = Dialect(),
 ) -> list[loading.MonthReport]:
     """Summarize each piece on its own under ``pieces/``, then merge them into ``perf/``."""
     spark = manifest.sparkSession
-    shards = inspect_shards(spark, input_folder, manifest_entries(manifest, months))
+    shards = inspect_shards(spark, input_folder, manifest_entries(manifest, months), dialect)
     accepted = loading.accepted_shards(shards)
     accepted_months = sorted({shard.entry.date for shard in accepted})
     pieces = defaultdict(list)
@@ -72,7 +74,7 @@ def run_in_pieces(
     with Scratch(spark, "dropped") as all_pieces:
         for piece, members in pieces.items():
             with Scratch(spark, "piece") as this_piece:
-                parsed = read_shards(spark, members, this_piece)
+                parsed = read_shards(spark, members, this_piece, dialect)
                 actions = [
                     partial(store_piece, parsed.records, output_folder, piece, accepted_months),
                     parsed.counts.collect,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge import schema
+from playgauge.functions.csv_fields import Dialect
 from playgauge.operators import audiences, demand, performance, profiles
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
@@ -47,6 +48,7 @@ def run_results(
     output_folder: str,
     results: Sequence[str] = tuple(RESULTS),
     months: Sequence[str] | None = None,
+    dialect: Dialect = Dialect(),
 ) -> list[MonthReport]:
     """Load the given months, or all, once, and write each result to ``<output>/<result>/``.
 
@@ -58,7 +60,7 @@ def run_results(
         raise ValueError(f"unknown results {unknown}; choose from {list(RESULTS)}")
     spark = manifest.sparkSession
     with Scratch(spark, "results") as scratch:
-        load = load_months(input_folder, manifest, months, scratch)
+        load = load_months(input_folder, manifest, months, scratch, dialect)
         tables = _tables(load.records, wanted, scratch)
         writes = [
             partial(write_result, tables[name], output_folder, name, load.months) for name in wanted

@@ -17,11 +17,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.files import FileSystem, escape_glob, partition_name
-from playgauge.functions.csv_fields import header_names
+from playgauge.functions.csv_fields import Dialect, header_names
 from playgauge.plans.concurrency import map_in_threads
 from playgauge.plans.joins import local_table
 from playgauge.schema import FIELD_NAMES
-from playgauge.sources.first_lines import first_lines
+from playgauge.sources.first_lines import first_lines, first_records
 from playgauge.sources.manifest import Entry
 
 REFUSED_STATUSES = ("absent", "hidden_name", "unreadable", "wrong_width")
@@ -63,7 +63,9 @@ def shard_status(first_line: Column, has_header: Column) -> Column:
     )
 
 
-def inspect_shards(spark: SparkSession, folder: str, entries: Sequence[Entry]) -> list[Shard]:
+def inspect_shards(
+    spark: SparkSession, folder: str, entries: Sequence[Entry], dialect: Dialect = Dialect()
+) -> list[Shard]:
     """Locate and check the shard of each entry.
 
     One that is there but that Spark will not read under its name has the status ``hidden_name``.
@@ -80,7 +82,7 @@ def inspect_shards(spark: SparkSession, folder: str, entries: Sequence[Entry]) -
     found = dict(zip(places, map_in_threads(locate, places)))
     listing = _list_files(spark, root, set(found.values()) - {None})
     files = {name: listing.get(place, []) for name, place in found.items()}
-    heads = _heads(spark, files)
+    heads = _heads(spark, files, dialect)
     layouts = _layouts(spark, [(heads[entry.path][1], entry.has_header) for entry in entries])
 
     shards = []
@@ -126,11 +128,14 @@ def _list_files(spark: SparkSession, root: str, places: set[str]) -> dict[str, l
     return listing
 
 
-def _heads(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> dict[str, tuple]:
+def _heads(
+    spark: SparkSession, files: Mapping[str, Sequence[str]], dialect: Dialect
+) -> dict[str, tuple]:
     """Each shard's first file that is not blank, and its first line; two nulls if there is none."""
-    lines = first_lines(spark, [parts[0] for parts in files.values() if parts])
+    read = first_records if dialect.quoted_line_breaks else first_lines
+    lines = read(spark, [parts[0] for parts in files.values() if parts])
     blank_start = (parts for parts in files.values() if parts and parts[0] not in lines)
-    lines |= first_lines(spark, [part for parts in blank_start for part in parts[1:]])
+    lines |= read(spark, [part for parts in blank_start for part in parts[1:]])
     return {
         name: next(((part, lines[part]) for part in parts if part in lines), (None, None))
         for name, parts in files.items()

@@ -1,8 +1,9 @@
-"""The first non-empty line of each of many text files, without reading the rest of them."""
+"""The first non-empty line or record of each of many files, without reading the rest of them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from urllib.parse import unquote
 
@@ -11,11 +12,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.files import FileSystem, escape_glob
+from playgauge.functions.csv_fields import OPEN_RECORD
 from playgauge.plans.concurrency import map_in_threads
 
 # Up to this many files are opened directly, which is quicker than starting a job.
 DIRECT_FILES = 256
 
+_Batches = Iterator[pa.RecordBatch]
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": 1 << 36,
     "spark.sql.files.openCostInBytes": 1 << 36,
@@ -25,17 +28,42 @@ _ONE_FILE_PER_TASK = {
 
 def first_lines(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
     """The line for each file that has one. Files are named as in ``_metadata.file_path``."""
+
+    def first_row(batches: _Batches) -> _Batches:
+        return (batch[:1] for batch in islice(batches, 1))
+
     paths = list(map(unquote, uris))
     if len(paths) > DIRECT_FILES:
-        return _read_in_tasks(spark.newSession(), paths)
+        return _read_in_tasks(spark.newSession(), paths, first_row)
     lines = map_in_threads(FileSystem(spark, paths[0]).first_line, paths) if paths else []
     return {uri: line for uri, line in zip(uris, lines) if line}
 
 
-def _read_in_tasks(session: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch[:1] for batch in islice(batches, 1))
+def first_records(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
+    """As ``first_lines``, but read on while a quoted field is open.
+
+    Lines that lie wholly inside a field are left out, since they say nothing about the layout.
+    """
+
+    def first_record(batches: _Batches) -> _Batches:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        if (first := next(rows, None)) is None:
+            return
+        lines = [first["value"]]
+        later = (row["value"] for row in rows if '"' in row["value"].replace('""', ""))
+        is_open = re.fullmatch(OPEN_RECORD, lines[0])
+        while is_open and (line := next(later, None)):
+            lines.append(line)
+            is_open = re.fullmatch(OPEN_RECORD, f'"{line}')
+        yield pa.RecordBatch.from_pylist([{**first, "value": "\n".join(lines)}])
+
+    paths = list(map(unquote, uris))
+    return _read_in_tasks(spark.newSession(), paths, first_record) if paths else {}
+
 
+def _read_in_tasks(
+    session: SparkSession, paths: Sequence[str], pick: Callable[[_Batches], _Batches]
+) -> dict[str, str]:
     for name, value in _ONE_FILE_PER_TASK.items():
         session.conf.set(name, value)
     lines = (
@@ -43,5 +71,5 @@ def _read_in_tasks(session: SparkSession, paths: Sequence[str]) -> dict[str, str
         .filter(F.col("value") != "")
         .select("_metadata.file_block_start", "_metadata.file_path", "value")
     )
-    found = lines.mapInArrow(first_row, lines.schema).collect()
+    found = lines.mapInArrow(pick, lines.schema).collect()
     return {uri: line for _, uri, line in sorted(found, reverse=True)}

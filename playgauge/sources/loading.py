@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.functions.csv_fields import Dialect
 from playgauge.plans.joins import local_table
 from playgauge.plans.scratch import Scratch, materialize
 from playgauge.schema import FIELD_NAMES, QUARANTINE_SCHEMA
@@ -45,12 +46,19 @@ class MonthReport(NamedTuple):
 
 @dataclass(frozen=True)
 class Load:
-    """The records and dropped lines of the accepted months, and a report on every month."""
+    """The records and dropped lines of the accepted months, and a report on every month.
 
-    records: DataFrame
+    ``traced`` holds the records with the ``line_no`` at which each starts in its file.
+    """
+
+    traced: DataFrame
     dropped: DataFrame
     report: list[MonthReport]
 
+    @property
+    def records(self) -> DataFrame:
+        return self.traced.drop("line_no")
+
     @property
     def months(self) -> list[str]:
         return accepted_months(self.report)
@@ -68,22 +76,38 @@ def accepted_shards(shards: Sequence[Shard]) -> list[Shard]:
 
 
 def load_months(
-    folder: str, manifest: DataFrame, months: Sequence[str] | None, scratch: Scratch
+    folder: str,
+    manifest: DataFrame,
+    months: Sequence[str] | None,
+    scratch: Scratch,
+    dialect: Dialect = Dialect(),
 ) -> Load:
     """Parse the shards of the given months, or of all. The frames read from ``scratch``."""
     spark = manifest.sparkSession
-    shards = inspect_shards(spark, folder, manifest_entries(manifest, months))
-    parsed = read_shards(spark, accepted_shards(shards), scratch)
+    shards = inspect_shards(spark, folder, manifest_entries(manifest, months), dialect)
+    parsed = read_shards(spark, accepted_shards(shards), scratch, dialect)
     report = report_months(shards, parsed.counts.collect())
     return Load(parsed.records.drop("file_id"), parsed.dropped, report)
 
 
+def trace_records(
+    folder: str,
+    manifest: DataFrame,
+    months: Sequence[str] | None = None,
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
+    """The accepted months' records, each with its shard and the ``line_no`` at which it starts."""
+    with Scratch(manifest.sparkSession, "load") as scratch:
+        return materialize(load_months(folder, manifest, months, scratch, dialect).traced, "traced")
+
+
 def load_month(
     spark: SparkSession,
     folder: str,
     date: str | int,
     headered: Sequence[str] = (),
     headerless: Sequence[str] = (),
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """One month's usage records from its two lists of shard names, for use in a notebook.
 
@@ -91,7 +115,7 @@ def load_month(
     """
     manifest = month_manifest(spark, date, headered, headerless)
     with Scratch(spark, "load") as scratch:
-        load = load_months(folder, manifest, [str(date)], scratch)
+        load = load_months(folder, manifest, [str(date)], scratch, dialect)
         if not load.months:
             raise ValueError(f"month {date} refused: {load.report[0].problem}")
         return materialize(load.records, "month")
@@ -140,7 +164,11 @@ def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def scan_shards(
-    spark: SparkSession, folder: str, names: Sequence[str], has_header: bool
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    has_header: bool,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Read each named shard once, on its own merits, with its records numbered in ``row_no``.
 
@@ -149,11 +177,11 @@ def scan_shards(
     """
     # Each shard is a month of its own, so that its records are numbered from 1.
     entries = [Entry(name, name, has_header, 0) for name in sorted(set(names))]
-    shards = inspect_shards(spark, folder, entries)
+    shards = inspect_shards(spark, folder, entries, dialect)
     for shard in shards:
         if shard.refused:
             logger.warning("shard %s skipped: %s", shard.entry.path, shard.status)
     with Scratch(spark, "scan") as scratch:
-        parsed = read_shards(spark, [shard for shard in shards if not shard.refused], scratch)
+        parsed = read_shards(spark, accepted_shards(shards), scratch, dialect)
         rows = parsed.records.select("path", F.col("seq").alias("row_no"), *FIELD_NAMES)
         return materialize(rows, "scan")

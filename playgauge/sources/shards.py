@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playgauge.files import escape_glob
 from playgauge.functions.csv_fields import (
-    NULL_TOKENS,
+    Dialect,
     field_value,
     line_defect,
     parse_flag,
@@ -29,6 +29,7 @@ from playgauge.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small, local_
 from playgauge.plans.scratch import Scratch
 from playgauge.schema import FIELD_NAMES
 from playgauge.sources.delivery import Shard
+from playgauge.sources.multiline import join_pieces, read_records
 
 # A session setting with further spellings of a missing value, parted by commas.
 MORE_NULL_TOKENS = "spark.playgauge.shards.moreNullTokens"
@@ -39,9 +40,10 @@ class ParsedShards:
     """The lines of some shards, valid while the ``Scratch`` that they were parsed into is open.
 
     ``records`` has the usage fields, ``date``, a ``seq`` that numbers each month's records from 1
-    in input order, ``path`` and ``file_id``. ``dropped`` has the quarantine columns. ``counts`` has
-    each month's ``record_num`` and ``dropped_num``. ``files`` has the ``record_num`` of each
-    ``file_id``, and the number of its month's records ``before`` it.
+    in input order, ``path``, ``file_id`` and the ``line_no`` at which a record starts in its file.
+    ``dropped`` has the quarantine columns. ``counts`` has each month's ``record_num`` and
+    ``dropped_num``. ``files`` has the ``record_num`` of each ``file_id``, and the number of its
+    month's records ``before`` it.
     """
 
     records: DataFrame
@@ -56,15 +58,23 @@ def shard_files(shards: Sequence[Shard]) -> list[tuple[int, Shard, str]]:
     return [(file_id, *pair) for file_id, pair in enumerate(listed)]
 
 
-def read_shards(spark: SparkSession, shards: Sequence[Shard], scratch: Scratch) -> ParsedShards:
+def read_shards(
+    spark: SparkSession, shards: Sequence[Shard], scratch: Scratch, dialect: Dialect = Dialect()
+) -> ParsedShards:
     """Parse the files of shards that are given in input order, and read no other file.
 
     Empty lines count for nothing, and a short line ends in nulls. A line with broken quotes or
-    more fields than its shard's first is dropped, as are all lines of a refused shard.
+    more fields than its shard's first is dropped, as are all lines of a refused shard. Where the
+    dialect allows quoted line breaks, all lines of a record stand or fall together.
     """
     files = broadcast_if_small(_file_table(spark, shards), len(shard_files(shards)))
-    lines = reduce(DataFrame.union, (_split_lines(spark, widths) for widths in _scans(shards)))
-    staged = scratch.save(_parse(lines.join(files, ["file", "width"])))
+    scans = (_scan(spark, widths, dialect, scratch) for widths in _scans(shards))
+    lines = reduce(DataFrame.union, map(_split_lines, scans))
+    staged = scratch.save(_parse(lines.join(files, ["file", "width"]), dialect))
+    if dialect.quoted_line_breaks:
+        crossing = join_pieces(staged.filter(known("piece_of"))).join(files, "file_id")
+        mended = scratch.save(_parse(_split_lines(crossing), dialect))
+        staged = staged.filter(~known("piece_of")).unionByName(mended)
     blocks = scratch.save(_block_table(staged, files))
 
     placed = staged.join(broadcast_if_small(blocks, blocks.count()), ["file_id", "block"])
@@ -73,7 +83,9 @@ def read_shards(spark: SparkSession, shards: Sequence[Shard], scratch: Scratch)
     line_no = (F.col("line_no") + F.col("line_shift")).alias("line_no")
     record_num = F.sum("record_num").alias("record_num")
     return ParsedShards(
-        records=placed.filter(is_record).select(*FIELD_NAMES, "date", seq, "path", "file_id"),
+        records=placed.filter(is_record).select(
+            *FIELD_NAMES, "date", seq, "path", "file_id", line_no
+        ),
         dropped=placed.filter(known("reason")).select(
             "path", "file", line_no, "line", "reason", "date"
         ),
@@ -97,19 +109,33 @@ def _scans(shards: Sequence[Shard]) -> list[dict[str, int]]:
     return scans
 
 
-def _split_lines(spark: SparkSession, widths: Mapping[str, int]) -> DataFrame:
-    """Each line's fields and defect, with its task's running counts of all lines and sound ones."""
-    text = spark.read.text([escape_glob(unquote(file)) for file in widths])
+def _scan(
+    spark: SparkSession, widths: Mapping[str, int], dialect: Dialect, scratch: Scratch
+) -> DataFrame:
+    """The text of each record with its file's ``width`` and a running count of lines."""
+    paths = [escape_glob(unquote(file)) for file in widths]
+    if dialect.quoted_line_breaks:
+        lines = read_records(spark, paths, scratch)
+    else:
+        lines = spark.read.text(paths).select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.lit(1).alias("line_span"),
+            F.lit(None).cast("long").alias("piece_of"),
+        )
     table = local_table(spark, list(widths.items()), "file string, width int")
+    return lines.join(F.broadcast(table), "file")
+
+
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Each line's fields and defect, with its task's running count of sound lines."""
     defect = F.nullif(line_defect(F.array_size("fields"), F.col("width")), F.lit("too_short"))
     is_sound = (F.col("line") != "") & ~known("defect")
     return (
-        text.select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .toDF("line", "file", "block")
-        .join(F.broadcast(table), "file")
-        .withColumn("fields", split_fields(F.col("line")))
+        lines.withColumn("fields", F.when(~known("piece_of"), split_fields(F.col("line"))))
         .withColumn("defect", defect)
-        .withColumn("line_no", F.monotonically_increasing_id())
         # The counter advances only where it is evaluated.
         .withColumn("sound_no", F.when(is_sound, F.monotonically_increasing_id()))
     )
@@ -136,15 +162,17 @@ def _file_table(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """The typed fields of each line and, if it is dropped, the ``reason`` and its text."""
-    tokens = [*NULL_TOKENS, *lines.sparkSession.conf.get(MORE_NULL_TOKENS, "").split(",")]
+    tokens = [*dialect.null_tokens, *lines.sparkSession.conf.get(MORE_NULL_TOKENS, "").split(",")]
     # A loop over the fields: spelled out for each, the generated code is too long for the JIT.
     picked = F.transform("positions", lambda position: F.get("fields", position))
     parsed = lines.select(
         "file_id",
         "block",
         "line_no",
+        "line_span",
+        "piece_of",
         F.when(~known("refusal"), F.col("sound_no")).alias("sound_no"),
         "line",
         F.when(F.col("line") != "", F.coalesce("refusal", "defect")).alias("reason"),
@@ -152,7 +180,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
     columns = {name: F.col("values")[index] for index, name in enumerate(FIELD_NAMES)}
     columns["is_active"] = parse_flag(columns["is_active"])
-    columns["line"] = F.when(known("reason"), F.col("line"))
+    columns["line"] = F.when(known("reason") | known("piece_of"), F.col("line"))
     return parsed.withColumns(columns).drop("values")
 
 
@@ -169,7 +197,7 @@ def _block_table(staged: DataFrame, files: DataFrame) -> DataFrame:
     return (
         staged.groupBy("file_id", "block")
         .agg(
-            F.count("*").alias("line_num"),
+            F.sum("line_span").alias("line_num"),
             F.count("sound_no").alias("sound_num"),
             F.count("reason").alias("dropped_num"),
             F.min("line_no").alias("first_line"),

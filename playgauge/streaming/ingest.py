@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playgauge.files import FileSystem
+from playgauge.functions.csv_fields import Dialect
 from playgauge.functions.usage import is_game
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import broadcast_if_small, local_table
@@ -48,8 +49,16 @@ class ShardIngest(StreamingJob):
     its own records: its lines go to ``quarantine/``, as do malformed lines.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str, manifest: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        landing: str,
+        manifest: DataFrame,
+        dialect: Dialect = Dialect(),
+    ) -> None:
         super().__init__(spark, folder)
+        self._dialect = dialect
         self._landing = FileSystem(spark, landing).absolute(landing)
         self._slots = _slots(manifest_entries(manifest))
         self._arrived = Journal(spark, f"{folder}/arrived", _ARRIVAL_SCHEMA, by_month=False)
@@ -164,7 +173,7 @@ class ShardIngest(StreamingJob):
         slots = {row[: len(_SLOT)] for row in taken}
         entries = [entry for entry, slot in self._slots.items() if slot in slots]
         shards = []
-        for shard in delivery.inspect_shards(self.spark, self._landing, entries):
+        for shard in delivery.inspect_shards(self.spark, self._landing, entries, self._dialect):
             slot = self._slots[shard.entry]
             if files := [file for file in shard.files if (*slot, file, shard.head) not in taken]:
                 shards.append(shard._replace(files=files))
@@ -177,9 +186,9 @@ class ShardIngest(StreamingJob):
 
         parts = local_table(self.spark, [part(*row) for row in shard_files(shards)], _PART_SCHEMA)
         with Scratch(self.spark, "ingest") as scratch:
-            parsed = read_shards(self.spark, shards, scratch)
+            parsed = read_shards(self.spark, shards, scratch, self._dialect)
             appends = [
-                lambda: self._usage.append(parsed.records),
+                lambda: self._usage.append(parsed.records.drop("line_no")),
                 lambda: self._quarantine.append(parsed.dropped),
             ]
             usage, quarantine = run_together(self.spark, appends)

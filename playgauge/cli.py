@@ -19,6 +19,7 @@ from playgauge.jobs.backfill import read_progress, run_backfill
 from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.ingest import run_load
 from playgauge.jobs.pieces import run_in_pieces
+from playgauge.jobs.publishing import publish_results
 from playgauge.jobs.restatement import update_performance
 from playgauge.jobs.results import RESULTS, export_result, result_shapes, run_results
 from playgauge.jobs.user_apps import UserAppTable
@@ -101,6 +102,12 @@ def _results(spark: SparkSession, arguments: Namespace) -> int:
     return _exit_status(report)
 
 
+def _publish(spark: SparkSession, arguments: Namespace) -> int:
+    """Load the shards and write each month's six results as single, named CSV files."""
+    places, dialect = _places(spark, arguments), _dialect(arguments)
+    return _exit_status(publish_results(*places, arguments.months, dialect))
+
+
 def _export(spark: SparkSession, arguments: Namespace) -> int:
     """Copy a written result to one self-contained CSV file per month."""
     export_result(spark, arguments.input, arguments.result, arguments.output)
@@ -212,6 +219,7 @@ def _parser() -> ArgumentParser:
     add(_check, *delivery, "--months")
     command = add(_results, *shard_job, "--months")
     command.add_argument("--results", nargs="+", choices=list(RESULTS), default=list(RESULTS))
+    add(_publish, *shard_job, "--months")
     add(_export, "--input", "--output").add_argument("result", choices=list(RESULTS))
     add(_load, *shard_job, "--months")
     add(_pieces, *shard_job, "--months")

@@ -34,6 +34,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._jvm, self._configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
         self._path = self._class("org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(self._configuration)
 
@@ -72,6 +73,19 @@ class FileSystem:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file over any earlier version, in one step where the file system can."""
+        old, new = (self._system.makeQualified(self._path(path)) for path in (source, target))
+        self._system.mkdirs(new.getParent())
+        if not self._system.exists(new):
+            self.move(source, target)
+            return
+        rename = self._class("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._class("org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._system.getUri(), self._configuration).rename(old, new, options)
+
     def remove(self, folder: str) -> None:
         """Delete a folder with its content. Callers do so only to a folder that they made."""
         self._system.delete(self._path(folder), True)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playgauge.jobs import backfill, ingest, pieces, restatement, results
+from playgauge.jobs import backfill, ingest, pieces, publishing, restatement, results
 from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.user_apps import UserAppTable
 from playgauge.plans.months import Months
@@ -62,6 +62,13 @@ def job_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.result_shapes(spark, output, list(results.RESULTS), accepted_months(report))
 
 
+def job_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each month's six results as single, named CSV files, and read these back."""
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        report = publishing.publish_results(shards, manifest, output)
+    return publishing.read_published(spark, output, accepted_months(report))
+
+
 def job_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress record of a backfill that stops after half of the months and is resumed."""
     with _job_arguments(spark, data_dir) as (shards, manifest, output):

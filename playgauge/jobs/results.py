@@ -61,7 +61,7 @@ def run_results(
     spark = manifest.sparkSession
     with Scratch(spark, "results") as scratch:
         load = load_months(input_folder, manifest, months, scratch, dialect)
-        tables = _tables(load.records, wanted, scratch)
+        tables = result_tables(load.records, wanted, scratch)
         writes = [
             partial(write_result, tables[name], output_folder, name, load.months) for name in wanted
         ]
@@ -106,7 +106,7 @@ def result_shapes(
     )
 
 
-def _tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
+def result_tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, DataFrame]:
     """The wanted results. What several of them need is computed and stored once."""
 
     def shared(table: DataFrame, *readers: str) -> DataFrame:
@@ -115,7 +115,8 @@ def _tables(usage: DataFrame, wanted: set[str], scratch: Scratch) -> dict[str, D
     def games_and_rates() -> tuple[DataFrame, DataFrame]:
         games = usage
         if len(wanted) > 1:
-            games = scratch.save(audiences.condensed(usage, "type", "appHash"))
+            details = ("type", "appHash") if "index" in wanted else ()
+            games = scratch.save(audiences.condensed(usage, *details))
         return games, shared(performance.game_performance(games), "perf", "mau", "cover")
 
     profile = partial(shared, profiles.gamer_profiles(usage), "gamedemand", "demand_category")

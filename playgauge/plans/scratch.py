@@ -30,9 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """An unused path in the shared folder, or ``within`` another."""
+    return f"{within or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,8 +56,8 @@ def passing_results(spark: SparkSession) -> Iterator[None]:
 class Scratch:
     """A new folder for what is needed only inside one ``with`` block, and removed after it."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = new_folder(spark, purpose)
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None) -> None:
+        self._folder = new_folder(spark, purpose, within)
         self._files = FileSystem(spark, self._folder)
 
     def __enter__(self) -> Scratch:

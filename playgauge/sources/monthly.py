@@ -54,11 +54,14 @@ def export_monthly_files(rows: DataFrame, folder: str, suffix: str, sort_by: Seq
 
 def read_monthly_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read back exactly what ``write_monthly_csv`` wrote."""
+    return restore_months(read_csv(spark, [escape_glob(folder)], schema), schema)
+
+
+def read_csv(spark: SparkSession, patterns: Sequence[str], schema: str) -> DataFrame:
+    """Read files with a header by position. Only an empty field without quotes is null."""
     # With Spark's default null marker, quoted empty text would come back as null too.
     options = {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return restore_months(
-        spark.read.schema(schema).options(**options).csv(escape_glob(folder)), schema
-    )
+    return spark.read.schema(schema).options(**options).csv(list(patterns))
 
 
 def write_monthly_table(rows: DataFrame, folder: str, months: Sequence[str] = ()) -> None:

@@ -22,6 +22,7 @@ DEFINITIONS = {
     jobs.job_category_demand: "category_demand_from_shards",
     jobs.job_catalog: "catalog_from_shards",
     jobs.job_all_results: "result_shapes",
+    jobs.job_publish_files: "published_rows",
     jobs.job_backfill_restart: "backfill_progress",
     jobs.job_month_in_pieces: "performance_from_shards",
     jobs.load_manifest: "loaded_usage",

@@ -20,6 +20,7 @@ from playgauge.jobs.catalog_history import CatalogHistory
 from playgauge.jobs.ingest import run_load
 from playgauge.jobs.pieces import run_in_pieces
 from playgauge.jobs.publishing import publish_results
+from playgauge.jobs.refresh import StoredTables
 from playgauge.jobs.restatement import update_performance
 from playgauge.jobs.results import RESULTS, export_result, result_shapes, run_results
 from playgauge.jobs.user_apps import UserAppTable
@@ -119,6 +120,15 @@ def _load(spark: SparkSession, arguments: Namespace) -> int:
     return _exit_status(run_load(*_places(spark, arguments), arguments.months, _dialect(arguments)))
 
 
+def _refresh(spark: SparkSession, arguments: Namespace) -> int:
+    """Reload or withdraw the months whose entries changed, in the records and derived tables."""
+    shards, manifest, output = _places(spark, arguments)
+    actions = StoredTables(spark, output).refresh(shards, manifest, _dialect(arguments))
+    _print_rows(sorted(actions.items()))
+    listed = {entry.date for entry in manifest_entries(manifest)}
+    return int(any(actions[date] in ("refused", "withdrawn") for date in listed))
+
+
 def _pieces(spark: SparkSession, arguments: Namespace) -> int:
     """Compute game performance from each list of shards separately, then merge."""
     places, dialect = _places(spark, arguments), _dialect(arguments)
@@ -222,6 +232,7 @@ def _parser() -> ArgumentParser:
     add(_publish, *shard_job, "--months")
     add(_export, "--input", "--output").add_argument("result", choices=list(RESULTS))
     add(_load, *shard_job, "--months")
+    add(_refresh, *shard_job)
     add(_pieces, *shard_job, "--months")
     command = add(_backfill, *shard_job)
     command.add_argument("--stop-after", type=int, metavar="MONTHS")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.jobs import backfill, ingest, pieces, publishing, restatement, results
 from playgauge.jobs.catalog_history import CatalogHistory
+from playgauge.jobs.refresh import StoredTables
 from playgauge.jobs.user_apps import UserAppTable
 from playgauge.plans.months import Months
 from playgauge.plans.scratch import Scratch, new_folder
@@ -84,6 +85,14 @@ def job_month_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read_result(spark, output, "perf")
 
 
+def job_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each month's stored tables when the headerless lists join the manifest."""
+    with _job_arguments(spark, data_dir) as (shards, manifest, output):
+        tables = StoredTables(spark, output)
+        tables.refresh(shards, manifest.filter("has_header"))
+        return tables.report(tables.refresh(shards, manifest))
+
+
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listed shards as one typed usage table that keeps input order."""
     with _job_arguments(spark, data_dir) as (shards, manifest, output):

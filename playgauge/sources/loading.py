@@ -146,11 +146,20 @@ def report_months(
     return report
 
 
-def write_findings(report: Sequence[MonthReport], dropped: DataFrame, output_folder: str) -> None:
-    """Keep a load's report under ``load_report/`` and its dropped lines under ``quarantine/``."""
+def write_findings(
+    report: Sequence[MonthReport],
+    dropped: DataFrame,
+    output_folder: str,
+    withdrawn: Sequence[str] = (),
+) -> None:
+    """Keep a load's report under ``load_report/`` and its dropped lines under ``quarantine/``.
+
+    A refused month keeps the lines of its last accepted load, unless it is ``withdrawn``.
+    """
     table = local_table(dropped.sparkSession, report, REPORT_SCHEMA)
     write_monthly_csv(table, f"{output_folder}/load_report")
-    write_monthly_table(dropped, f"{output_folder}/quarantine", accepted_months(report))
+    replaced = [*accepted_months(report), *withdrawn]
+    write_monthly_table(dropped, f"{output_folder}/quarantine", replaced)
 
 
 def read_load_report(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -63,6 +63,16 @@ def test_other_jobs_write_their_month(run, sources, tmp_path, command, table):
     assert list((tmp_path / "out" / table).rglob("date=0131/part-*"))
 
 
+def test_refresh_says_what_became_of_each_month(run, sources, tmp_path):
+    for action in ("added", "unchanged"):
+        assert run("refresh", *sources, "--output", tmp_path / "out") == (0, [["0131", action]])
+
+
+def test_publish_writes_named_files(run, sources, tmp_path):
+    assert run("publish", *sources, "--output", tmp_path / "out") == (0, [])
+    assert (tmp_path / "out/mau/0131mau.csv").read_text().endswith("0,T201,game,1,2,0.5,0131\n")
+
+
 def test_a_refusal_sets_the_exit_status(run, sources, tmp_path):
     write_shards(tmp_path / "in", {"b.csv_2": ["too,narrow"]})
     statuses = [["0131", "a.csv_1", "ok"], ["0131", "b.csv_2", "wrong_width"]]

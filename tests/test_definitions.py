@@ -25,6 +25,7 @@ DEFINITIONS = {
     jobs.job_publish_files: "published_rows",
     jobs.job_backfill_restart: "backfill_progress",
     jobs.job_month_in_pieces: "performance_from_shards",
+    jobs.job_manifest_refresh: "refresh_report",
     jobs.load_manifest: "loaded_usage",
     jobs.load_report: "load_report",
     jobs.restate_late_months: "restated_performance",

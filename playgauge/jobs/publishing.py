@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,7 +66,7 @@ def publish_results(
 
 
 def read_published(spark: SparkSession, output_folder: str, months: Sequence[str]) -> DataFrame:
-    """The rows of the months' files with ``file`` and ``row_no``; null in columns that one lacks."""
+    """The rows of the months' files with ``file`` and ``row_no``; columns one lacks are null."""
 
     def read(name: str) -> DataFrame:
         paths = [escape_glob(f"{output_folder}/{file_name(name, month)}") for month in months]
@@ -133,4 +132,4 @@ def _columns(result: str) -> list[str]:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit(quote("+"))))
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

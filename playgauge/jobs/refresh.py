@@ -51,8 +51,8 @@ class _State(NamedTuple):
 class StoredTables:
     """The usage records and three tables derived from them, in one folder.
 
-    ``app_usage.parquet`` makes it a data folder. Beside that lie ``perf/``, ``catalog_history/`` and
-    ``user_apps/``, and ``sources/`` says what each month was loaded from.
+    ``app_usage.parquet`` makes it a data folder. Beside that lie ``perf/``, ``catalog_history/``
+    and ``user_apps/``, and ``sources/`` says what each month was loaded from.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -85,8 +85,11 @@ class StoredTables:
             current |= {date: _State("refused", listed[date]) for date in refused}
             if current != before or not self._sources.revisions():
                 known = before | current
-                changing = {date: known[date].source for date in (*load.months, *withdrawn)}
-                self._record(before | {d: _State("changing", s) for d, s in changing.items()})
+                changing = {
+                    date: known[date]._replace(status="changing")
+                    for date in (*load.months, *withdrawn)
+                }
+                self._record(before | changing)
                 self._replace(load, withdrawn, sorted(before.keys() - listed.keys()))
                 self._record(current)
         return {
@@ -121,7 +124,7 @@ class StoredTables:
             history.groupBy(F.col("last_date").alias("date")).agg(rows.alias("history_ends")),
         ]
         months = local_table(self._spark, list(actions.items()), "date string, action string")
-        return reduce(lambda left, right: left.join(right, "date", "left"), counts, months).fillna(0)
+        return reduce(partial(DataFrame.join, on="date", how="left"), counts, months).fillna(0)
 
     def _replace(self, load: Load, withdrawn: Sequence[str], unlisted: Sequence[str]) -> None:
         spark, folder, months = self._spark, self._folder, [*load.months, *withdrawn]

@@ -66,7 +66,7 @@ def _installs_and_cases(usage: DataFrame) -> DataFrame:
 
 
 def _exposures(cases: DataFrame, installs: DataFrame) -> DataFrame:
-    """Per installer and month: the ``cases`` with controls, those ``kept``, and the ``expected``."""
+    """Per installer and month: the ``cases`` with controls, those ``kept`` and ``expected``."""
     installers = installs.select(*_USER_MONTH).distinct().withColumn("installs", F.lit(True))
     marked = lookup(cases, installers, _USER_MONTH, "left")
     controls = (

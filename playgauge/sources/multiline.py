@@ -33,7 +33,7 @@ MAX_RECORD_BYTES = 1 << 28
 # end of a record from an earlier block, its whole records, and the start of one that goes on.
 _HEAD, _BODY, _TAIL, _PARTS = range(4)
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
-_SCHEMA = "line string, file string, block bigint, line_no bigint, line_span bigint, piece_of bigint"
+_SCHEMA = "line string, file string, block long, line_no long, line_span long, piece_of long"
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:

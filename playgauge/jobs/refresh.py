@@ -25,6 +25,7 @@ from playgauge.sources.journal import Journal
 from playgauge.sources.loading import Load, MonthReport, load_months, write_findings
 from playgauge.sources.manifest import manifest_entries
 from playgauge.sources.monthly import write_monthly_table
+from playgauge.sources.shards import null_tokens
 from playgauge.sources.tables import USAGE_TABLE
 
 _SOURCES_SCHEMA = (
@@ -161,5 +162,5 @@ def _listed_sources(manifest: DataFrame, dialect: Dialect) -> dict[str, _Source]
     entries = defaultdict(list)
     for entry in manifest_entries(manifest):
         entries[entry.date].append((entry.path, entry.has_header))
-    reading = dialect.quoted_line_breaks, sorted(dialect.null_tokens)
+    reading = dialect.quoted_line_breaks, null_tokens(manifest.sparkSession, dialect)
     return {date: _Source(listed, *reading) for date, listed in entries.items()}

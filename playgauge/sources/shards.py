@@ -58,6 +58,11 @@ def shard_files(shards: Sequence[Shard]) -> list[tuple[int, Shard, str]]:
     return [(file_id, *pair) for file_id, pair in enumerate(listed)]
 
 
+def null_tokens(spark: SparkSession, dialect: Dialect) -> list[str]:
+    """The spellings of a missing value: those of the dialect, and those that the session adds."""
+    return sorted({*dialect.null_tokens, *spark.conf.get(MORE_NULL_TOKENS, "").split(",")})
+
+
 def read_shards(
     spark: SparkSession, shards: Sequence[Shard], scratch: Scratch, dialect: Dialect = Dialect()
 ) -> ParsedShards:
@@ -164,7 +169,7 @@ def _file_table(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
 
 def _parse(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """The typed fields of each line and, if it is dropped, the ``reason`` and its text."""
-    tokens = [*dialect.null_tokens, *lines.sparkSession.conf.get(MORE_NULL_TOKENS, "").split(",")]
+    tokens = null_tokens(lines.sparkSession, dialect)
     # A loop over the fields: spelled out for each, the generated code is too long for the JIT.
     picked = F.transform("positions", lambda position: F.get("fields", position))
     parsed = lines.select(

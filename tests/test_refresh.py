@@ -9,6 +9,7 @@ from playgauge.jobs.user_apps import UserAppTable
 from playgauge.plans.joins import local_table
 from playgauge.schema import MANIFEST_SCHEMA
 from playgauge.sources.loading import read_load_report, read_quarantine
+from playgauge.sources.shards import MORE_NULL_TOKENS
 from tests.support import assert_same_rows, file_states, shard_line, write_shards
 
 SHARDS = {
@@ -77,6 +78,14 @@ def test_corrections_touch_only_their_months_and_equal_a_fresh_build(spark, refr
     assert file_states(output) == settled
 
 
+def test_a_new_spelling_of_null_reloads_the_months(spark, refresh, configure, tmp_path):
+    tables = StoredTables(spark, str(tmp_path / "out"))
+    refresh(tables, m1="a")
+    configure({MORE_NULL_TOKENS: "u1"})
+    assert refresh(tables, m1="a") == {"m1": "reloaded"}
+    assert tables.records().first().tdid is None
+
+
 def test_a_stopped_run_is_undone_if_the_manifest_is_changed_back(spark, refresh, tmp_path):
     tables, fresh = (StoredTables(spark, str(tmp_path / name)) for name in ("out", "fresh"))
     refresh(tables, m1="a")

@@ -12,6 +12,7 @@ from playgauge.operators.profiles import user_demand_features
 from playgauge.plans.concurrency import run_together
 from playgauge.plans.joins import local_table
 from playgauge.schema import USAGE_SCHEMA
+from playgauge.session import STATE_ON_DISK
 from playgauge.sources.journal import Journal
 from playgauge.sources.manifest import month_manifest
 from playgauge.sources.tables import read_late_usage, read_usage
@@ -134,6 +135,19 @@ def test_repeats_are_not_stored_and_cause_no_lookup(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "job/apps")).select("seq"), [(1,), (4,)])
 
 
+def test_the_state_of_the_features_stays_off_the_heap_by_default(spark, configure, tmp_path):
+    configure(STATE_ON_DISK)
+    for name in STATE_ON_DISK:
+        spark.conf.unset(name)
+    job, feed = LiveUserFeatures(spark, str(tmp_path / "job")), str(tmp_path / "feed")
+    usage_table(spark, [record("m", "u1", "game")]).write.parquet(feed)
+    query = job.start(spark.readStream.schema(USAGE_SCHEMA).parquet(feed))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+    assert job.read().count() == 1
+
+
 def ingest(spark, tmp_path, shards, headered):
     """Let some files land, and run the job with a new manifest until it has caught up."""
     manifest = month_manifest(spark, "m", headered, [])

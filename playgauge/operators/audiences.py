@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import any_active, is_game, known
+from playgauge.plans.gathering import per_user
 from playgauge.schema import LISTING, USER
 
 
@@ -22,7 +23,10 @@ def condensed(usage: DataFrame, *details: str) -> DataFrame:
     """
     fields = ["type_code", "pkgName", *details]
     game = (F.when(is_game(), F.col(name)).alias(name) for name in fields)
-    return usage.groupBy(*USER, *game).agg(F.max("is_active").alias("is_active"))
+    return per_user(
+        usage.select(*USER, *game, "is_active"),
+        lambda rows: rows.groupBy(*USER, *fields).agg(F.max("is_active").alias("is_active")),
+    )
 
 
 def catalog_rows(usage: DataFrame) -> DataFrame:
@@ -55,15 +59,15 @@ def game_audience(usage: DataFrame, distinct_users: bool = False) -> DataFrame:
     """Each game's users per month: once per category code, or once with ``distinct_users``."""
     columns = ["pkgName", "tdid", "date"]
     identity = columns if distinct_users else [*columns, "type_code"]
-    return game_rows(usage).select(*identity).distinct().select(*columns)
+    members = per_user(game_rows(usage), lambda rows: rows.select(*identity).distinct())
+    return members.select(*columns)
 
 
 def category_players(usage: DataFrame) -> DataFrame:
     """One row per month, user and game category, and whether the user ``played`` any of it."""
-    return (
-        game_rows(usage, "tdid")
-        .groupBy("date", "tdid", "type_code")
-        .agg(any_active().alias("played"))
+    return per_user(
+        game_rows(usage, "tdid"),
+        lambda rows: rows.groupBy(*USER, "type_code").agg(any_active().alias("played")),
     )
 
 

@@ -165,13 +165,18 @@ def row_order_sensitivity(usage: DataFrame) -> DataFrame:
         **changes,
         "any_changed": F.greatest(*changes.values()),
     }
-    choices = _deciding_categories(keyed_records(usage)).unpivot(
-        [*USER, "appHash", "per_hash"], ["first", "last"], "choice", "category"
-    )
+
+    def flag_users(records: DataFrame) -> DataFrame:
+        # After ``unpivot``, Spark would no longer know how the rows are partitioned.
+        both = F.create_map(F.lit("first"), "first", F.lit("last"), "last")
+        choices = _deciding_categories(records).select(
+            *USER, "appHash", "per_hash", F.explode(both).alias("choice", "category")
+        )
+        users = _tally(choices, "choice").groupBy(*USER)
+        return users.agg(*(flag.alias(name) for name, flag in flags.items()))
+
     return (
-        _tally(choices, "choice")
-        .groupBy(*USER)
-        .agg(*(flag.alias(name) for name, flag in flags.items()))
+        per_user(keyed_records(usage), flag_users)
         .groupBy("date")
         .agg(F.count("*").alias("user_num"), *(F.count_if(name).alias(name) for name in flags))
     )

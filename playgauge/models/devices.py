@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.usage import is_game, known
 from playgauge.operators.demand import category_demand
 from playgauge.operators.profiles import gamer_profiles
+from playgauge.plans.gathering import per_user
 from playgauge.plans.scratch import materialize
 
 # Rates are measured as if every id had this many more ordinary apps, so that an id with three
@@ -31,7 +32,7 @@ def unusual_devices(usage: DataFrame, threshold: float = 4.0) -> DataFrame:
     ``score`` is the length of the vector of these excesses, ``main_signal`` names the largest, and
     ``is_unusual`` says whether the score reaches ``threshold``.
     """
-    devices = materialize(_device_profiles(usage), "devices")
+    devices = materialize(per_user(usage, _device_profiles), "devices")
     signals = _signals()
     quantiles = devices.select(
         *(F.percentile_approx(signal, [0.5, _UPPER_QUANTILE]) for signal in signals.values())

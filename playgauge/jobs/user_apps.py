@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.usage import known
+from playgauge.plans.gathering import per_user
 from playgauge.plans.grouping import aggregate_by
 from playgauge.plans.months import Months
 from playgauge.sources.journal import Journal
@@ -46,7 +47,7 @@ class UserAppTable:
     def build(self, usage: DataFrame, months: Sequence[str] = ()) -> None:
         """Write the months of ``usage`` afresh, and empty the other ``months``."""
         rows = _one_row_per_key(usage).withColumn("merge_state", F.lit("unchanged"))
-        self._journal.append(rows, months)
+        self._journal.append(_by_user(rows), months)
 
     def merge(self, late: DataFrame) -> None:
         """Update known keys and insert new ones, rewriting only the months concerned.
@@ -54,7 +55,7 @@ class UserAppTable:
         A merge is all or nothing, and merging the same records again changes nothing.
         """
         stored = self._journal.read_latest_months().filter(Months.of(late).contains())
-        matched = stored.alias("old").join(_one_row_per_key(late).alias("new"), _KEY, "full")
+        matched = _side_by_side(stored, _one_row_per_key(late))
 
         state = F.coalesce("old.merge_state", F.lit("inserted"))
         only_late = state == "inserted"
@@ -72,7 +73,7 @@ class UserAppTable:
             is_active.alias("is_active"),
             F.when(updated, "updated").otherwise(state).alias("merge_state"),
         )
-        self._journal.append(merged)
+        self._journal.append(_by_user(merged))
 
     def read(self) -> DataFrame:
         """The table as of the last complete build or merge."""
@@ -80,9 +81,27 @@ class UserAppTable:
 
 
 def _one_row_per_key(records: DataFrame) -> DataFrame:
-    return aggregate_by(
+    return _aggregate_keys(
         records.filter(known(*_KEY)),
-        _KEY,
         F.min(F.struct(*_FIRST_RECORD)).alias("first"),
         F.max("is_active").alias("is_active"),
     ).select(*_KEY, "first.*", "is_active")
+
+
+def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each key of either table, with its row or null in the structs ``old`` and ``new``."""
+    is_old, row = known("merge_state"), F.struct(*_FIRST_RECORD, "is_active", "merge_state")
+    return _aggregate_keys(
+        old.unionByName(new, allowMissingColumns=True),
+        F.max(F.when(is_old, row)).alias("old"),
+        F.max(F.when(~is_old, row)).alias("new"),
+    )
+
+
+def _aggregate_keys(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    return per_user(rows, lambda part: aggregate_by(part, _KEY, *aggregates))
+
+
+def _by_user(rows: DataFrame) -> DataFrame:
+    """Keep a user's rows together, so that the id compresses in files and in the next shuffle."""
+    return rows.sortWithinPartitions("date", "tdid")

@@ -28,7 +28,7 @@ FEATURES = (*COUNT_FEATURES, "ratio_game", "ratio_game_type")
 
 def dedup_keep_first(usage: DataFrame) -> DataFrame:
     """The first record of each month, user, package and hash. Nulls equal each other."""
-    return first_rows(usage, [*USER, "pkgName", "appHash"], "seq")
+    return per_user(usage, lambda rows: first_rows(rows, [*USER, "pkgName", "appHash"], "seq"))
 
 
 def keyed_records(usage: DataFrame) -> DataFrame:
